@@ -25,5 +25,6 @@ def write_listing_csv(df: DataFrame, path: str, order: list[str], index_name: st
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("lineSep", "\n")
+        .option("emptyValue", "")
         .csv(path)
     )

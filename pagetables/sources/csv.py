@@ -27,8 +27,7 @@ RUN_FILE_PATTERN = r"^postings_list[0-9]+\.csv$"
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: ``file_path`` and its whole text."""
     return (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("csv_text"))
     )
 

@@ -22,7 +22,7 @@ def captured_pages(search_pages: DataFrame, detail_pages: DataFrame) -> DataFram
 def read_page_folder(spark, path: str, source: str = "saved") -> DataFrame:
     """Saved HTML files under ``path`` as pages: one row per file, the file
     path as address and the file time as capture time."""
-    return spark.read.option("wholetext", True).text(path).select(
+    return spark.read.text(path, wholetext=True).select(
         F.lit(source).alias("source"),
         F.xxhash64(F.col("_metadata.file_path")).alias("page_id"),
         F.col("_metadata.file_path").alias("url"),
