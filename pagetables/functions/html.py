@@ -1,8 +1,8 @@
 """Per-page HTML helper used inside Arrow batches.
 
 Spark has no HTML parser (its ``xpath`` functions need well-formed XML), so each
-page is parsed here, once, by the standard library tokenizer plus a small
-element stack.  The stack applies the parts of HTML tree building that matter
+page is parsed here, once: a single regular expression splits it into tags,
+text and comments, and a small element stack builds the tree.  The stack applies the parts of HTML tree building that matter
 for captured pages:
 
 * void elements never take children;
@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -41,41 +41,56 @@ CLOSES_P = frozenset(
         "section table ul"
     ).split()
 )
+# Start tags that close an open sibling: (tags closed, unless one of these is
+# met first).
+_IMPLIED_END = {
+    "li": (("li",), ("ul", "ol", "menu", "table")),
+    "dt": (("dt", "dd"), ("dl", "table")),
+    "dd": (("dt", "dd"), ("dl", "table")),
+    "td": (("td", "th"), ("tr", "table")),
+    "th": (("td", "th"), ("tr", "table")),
+    "tr": (("tr",), ("table",)),
+    "option": (("option",), ("select", "datalist")),
+}
 # Elements whose content is raw text rather than markup.
 RAW_TEXT_ELEMENTS = frozenset(("script", "style"))
 # ASCII whitespace as HTML defines it.
 ASCII_SPACES = " \t\n\r\f"
 
-_INCOMPLETE_TAIL = re.compile(r"<[A-Za-z/!?][^>]*\Z")
-
 
 class Node:
-    """An element: tag, attributes, parent and children (nodes or text strings)."""
+    """An element: tag, attributes, parent and children (nodes or text strings).
+
+    Attributes are kept as written and parsed on first use, since most
+    elements of a page are never asked for theirs.
+    """
 
-    __slots__ = ("tag", "attrs", "parent", "children")
+    __slots__ = ("tag", "_raw", "_attrs", "parent", "children", "_doc", "_index", "_end")
 
-    def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
+    def __init__(self, tag: str, raw_attrs: str, parent: "Node | None", doc: list, index: int):
         self.tag = tag
-        self.attrs = attrs
+        self._raw = raw_attrs
+        self._attrs = None
         self.parent = parent
         self.children: list = []
+        self._doc = doc  # every element of the page in document order
+        self._index = index
+        self._end = index  # index of the last descendant, set when closed
+
+    @property
+    def attrs(self) -> dict:
+        if self._attrs is None:
+            self._attrs = _attributes(self._raw)
+        return self._attrs
 
     @property
     def classes(self) -> list[str]:
         value = self.attrs.get("class")
         return value.split() if value else []
 
-    def iter_elements(self):
+    def iter_elements(self) -> list["Node"]:
         """Descendant elements in document order (the node itself excluded)."""
-        stack = [iter(self.children)]
-        while stack:
-            for child in stack[-1]:
-                if isinstance(child, Node):
-                    yield child
-                    stack.append(iter(child.children))
-                    break
-            else:
-                stack.pop()
+        return self._doc[self._index + 1 : self._end + 1]
 
     def texts(self) -> list[str]:
         """Text nodes of the subtree in document order."""
@@ -95,15 +110,18 @@ class Node:
         return sep.join(self.texts())
 
 
-class _TreeBuilder(HTMLParser):
+class TreeBuilder:
+    """Builds the element tree from tokens: start and end tags, text, breaks."""
+
     def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None)
+        self.elements: list[Node] = []
+        self.root = Node("#document", "", None, self.elements, -1)
         self.stack = [self.root]
         self.pending: list[str] = []
 
     # text nodes -------------------------------------------------------
-    def _flush(self):
+    def flush(self):
+        """End the current text node (at a tag, a comment or the end)."""
         if not self.pending:
             return
         data = "".join(self.pending)
@@ -114,22 +132,10 @@ class _TreeBuilder(HTMLParser):
             data = "\n" if "\n" in data else " "
         self.stack[-1].children.append(data)
 
-    def handle_data(self, data):
+    def text(self, data: str):
         if data:
             self.pending.append(data)
 
-    def handle_comment(self, data):
-        self._flush()
-
-    def handle_decl(self, decl):
-        self._flush()
-
-    def handle_pi(self, data):
-        self._flush()
-
-    def unknown_decl(self, data):
-        self._flush()
-
     # elements ---------------------------------------------------------
     def _close_to(self, tags, boundary=()):
         """Pop up to and including the nearest open tag in ``tags``, unless a
@@ -137,52 +143,121 @@ class _TreeBuilder(HTMLParser):
         for i in range(len(self.stack) - 1, 0, -1):
             tag = self.stack[i].tag
             if tag in tags:
-                del self.stack[i:]
+                self._pop(i)
                 return
             if tag in boundary:
                 return
 
-    def handle_starttag(self, tag, attrs):
-        self._flush()
+    def _pop(self, i: int):
+        last = len(self.elements) - 1
+        for node in self.stack[i:]:
+            node._end = last
+        del self.stack[i:]
+
+    def finish(self):
+        self.flush()
+        self._pop(0)
+
+    def start(self, tag: str, raw_attrs: str):
+        self.flush()
         if tag in CLOSES_P:
             self._close_to(("p",), ("button", "table", "html", "td", "th"))
-        if tag == "li":
-            self._close_to(("li",), ("ul", "ol", "menu", "table"))
-        elif tag in ("dt", "dd"):
-            self._close_to(("dt", "dd"), ("dl", "table"))
-        elif tag in ("td", "th"):
-            self._close_to(("td", "th"), ("tr", "table"))
-        elif tag == "tr":
-            self._close_to(("tr",), ("table",))
-        elif tag == "option":
-            self._close_to(("option",), ("select", "datalist"))
-        values: dict = {}
-        for name, value in attrs:
-            if name not in values:
-                values[name] = "" if value is None else value
-        node = Node(tag, values, self.stack[-1])
+        implied = _IMPLIED_END.get(tag)
+        if implied is not None:
+            self._close_to(*implied)
+        node = Node(tag, raw_attrs, self.stack[-1], self.elements, len(self.elements))
+        self.elements.append(node)
         self.stack[-1].children.append(node)
         if tag not in VOID_ELEMENTS:
             self.stack.append(node)
 
-    def handle_startendtag(self, tag, attrs):
-        # A self-closing flag on a non-void element is ignored, as in HTML.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
-        self._flush()
+    def end(self, tag: str):
+        self.flush()
         self._close_to((tag,))
 
 
+# One token: comment, declaration, processing instruction, end tag, start tag
+# (attribute values may hold '>' inside quotes) or a start tag with unbalanced
+# quotes, which ends at the next '>'.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<![^>]*(?:>|\Z)"
+    r"|<\?[^>]*(?:>|\Z)"
+    r"|</([A-Za-z][^\s/>]*)[^>]*>"
+    r"|</>"
+    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<([A-Za-z][^\s/>]*)([^>]*)>",
+    re.S,
+)
+_TAG_OPEN = re.compile(r"<[A-Za-z/!?]")
+_ATTR = re.compile(r"""([^\s/>"'=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_RAW_END = {t: re.compile(r"</" + t + r"[\s/>]", re.I) for t in RAW_TEXT_ELEMENTS}
+
+
+def _attributes(text: str) -> dict:
+    attrs: dict = {}
+    if not text or text.isspace():
+        return attrs
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name in attrs:
+            continue
+        value = m.group(2)
+        if value is None:
+            value = m.group(3)
+        if value is None:
+            value = m.group(4)
+        if not value:
+            attrs[name] = ""
+        else:
+            attrs[name] = unescape(value) if "&" in value else value
+    return attrs
+
+
+def _text(builder: TreeBuilder, data: str) -> None:
+    builder.text(unescape(data) if "&" in data else data)
+
+
+def tokenize(html: str, builder: TreeBuilder) -> None:
+    """Feed the tokens of ``html`` to ``builder``."""
+    pos = 0
+    search = _TOKEN.search
+    while True:
+        m = search(html, pos)
+        if m is None:
+            break
+        begin = m.start()
+        if begin > pos:
+            _text(builder, html[pos:begin])
+        pos = m.end()
+        end_name = m.group(1)
+        if end_name is not None:
+            builder.end(end_name.lower())
+            continue
+        start_name = m.group(2) or m.group(4)
+        if start_name is None:
+            builder.flush()  # comment or declaration: ends the text node
+            continue
+        tag = start_name.lower()
+        builder.start(tag, m.group(3) if m.group(2) else m.group(5))
+        if tag in RAW_TEXT_ELEMENTS:
+            close = _RAW_END[tag].search(html, pos)
+            stop = close.start() if close else len(html)
+            builder.text(html[pos:stop])
+            pos = stop
+    tail = html[pos:]
+    if tail:
+        cut = _TAG_OPEN.search(tail)
+        _text(builder, tail[: cut.start()] if cut else tail)  # drop an incomplete tag
+
+
 def parse(html: str | None) -> Node | None:
     """Parse one page into its element tree; ``None`` stays ``None``."""
     if html is None:
         return None
-    html = _INCOMPLETE_TAIL.sub("", html)
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    builder._flush()
+    builder = TreeBuilder()
+    tokenize(html, builder)
+    builder.finish()
     return builder.root
 
 
@@ -327,22 +402,45 @@ def extract_cards(html: str | None):
     return None, cards
 
 
+def first_by_tag(node: Node, tags) -> dict:
+    """The first descendant of each tag in ``tags``, in one pass."""
+    wanted = set(tags)
+    found: dict = {}
+    for el in node.iter_elements():
+        if el.tag in wanted and el.tag not in found:
+            found[el.tag] = el
+            if len(found) == len(wanted):
+                break
+    return found
+
+
+_INFO_TAGS = ("h3", "h4", "span", "time")
+
+
 def _card_fields(item: Node):
     missing = (None, None, None, None, None)
-    anchor = find(item, "a")
+    anchor = None
+    info = None
+    for el in item.iter_elements():
+        if anchor is None and el.tag == "a":
+            anchor = el
+        if info is None and el.tag == "div" and CARD_INFO_CLASS in el.classes:
+            info = el
+        if anchor is not None and info is not None:
+            break
     if anchor is None or "href" not in anchor.attrs:
         return missing + ("no_link",)
     link = anchor.attrs["href"]
-    info = find(item, "div", CARD_INFO_CLASS)
     if info is None:
         return (link, None, None, None, None, "no_info")
+    first = first_by_tag(info, _INFO_TAGS)
     fields = []
     for tag, error in (("h3", "no_title"), ("h4", "no_company"), ("span", "no_location")):
-        node = find(info, tag)
+        node = first.get(tag)
         if node is None:
             return (link, None, None, None, None, error)
         fields.append(node.text())
-    time = find(info, "time")
+    time = first.get("time")
     if time is None or "datetime" not in time.attrs:
         return (link, None, None, None, None, "no_date")
     return (link, *fields, time.attrs["datetime"], None)

@@ -301,3 +301,83 @@ def csv_roundtrip_listings(spark: SparkSession, root: str, path: str | None = No
     types = {"batch_id": "bigint", "page_id": "bigint", "pos": "int"}
     rows = csv_source.scan_listing_csv(files, LISTING_COLUMNS, types, index_name="_row")
     return rows.select(*LISTING_COLUMNS)
+
+
+# data-quality reports --------------------------------------------------
+
+# Shapes of listing-date text, tested in this order.
+DATE_SHAPES = [
+    ("iso_date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("iso_datetime", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}.*$"),
+    ("day_month_year", r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"),
+]
+
+
+def _date_shape(c):
+    shape = F.when(c.isNull(), F.lit("null")).when(c == "", F.lit("blank"))
+    for name, pattern in DATE_SHAPES:
+        shape = shape.when(c.rlike(pattern), F.lit(name))
+    return shape.otherwise(F.lit("other"))
+
+
+_SHAPE_SQL = (
+    "CASE WHEN listing_date IS NULL THEN 'null' WHEN listing_date = '' THEN 'blank' "
+    + " ".join(f"WHEN regexp_matches(listing_date, '{p}') THEN '{n}'" for n, p in DATE_SHAPES)
+    + " ELSE 'other' END"
+)
+
+LISTING_DATE_FORMATS_SQL = f"""
+SELECT batch_id, {_SHAPE_SQL} AS shape, count(*) AS cards, count({_PARSED_DATE_SQL}) AS parsed
+FROM {_DISTINCT_CARDS} GROUP BY batch_id, shape"""
+
+
+def listing_date_formats(spark: SparkSession, root: str) -> DataFrame:
+    """Card rows per run and date-text shape, with how many parse as ISO dates."""
+    cards = _cards(spark, root)
+    return cards.groupBy("batch_id", _date_shape(F.col("listing_date")).alias("shape")).agg(
+        F.count("*").alias("cards"), F.count(parse_date("listing_date")).alias("parsed")
+    )
+
+
+_FOLDED = ["job_title", "company_name", "location"]
+
+KEY_VARIANTS_SQL = f"""
+SELECT lower(trim(job_title, {_WS})) AS job_title_folded,
+       lower(trim(company_name, {_WS})) AS company_folded,
+       lower(trim(location, {_WS})) AS location_folded, listing_date,
+       count(DISTINCT ({_KEYS})) AS keys, count(*) AS rows
+FROM listing_batches
+GROUP BY job_title_folded, company_folded, location_folded, listing_date
+HAVING count(DISTINCT ({_KEYS})) >= 2"""
+
+
+def key_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that collide after case folding and stripping whitespace."""
+    rows = _listings(spark, root)
+    folded = [F.lower(strip(c)).alias(n) for c, n in
+              zip(_FOLDED, ["job_title_folded", "company_folded", "location_folded"])]
+    return (
+        rows.groupBy(*folded, "listing_date")
+        .agg(F.count_distinct(F.struct(*KEY)).alias("keys"), F.count("*").alias("rows"))
+        .where(F.col("keys") >= 2)
+    )
+
+
+# A card link without its query string or fragment.
+CANONICAL_LINK_PATTERN = r"[?#].*$"
+
+LINK_VARIANTS_SQL = f"""
+SELECT regexp_replace(link, '{CANONICAL_LINK_PATTERN}', '') AS canonical_link,
+       count(DISTINCT link) AS variants, count(*) AS rows
+FROM listing_batches GROUP BY canonical_link HAVING count(DISTINCT link) >= 2"""
+
+
+def link_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical links seen under more than one exact link string."""
+    rows = _listings(spark, root)
+    canonical = F.regexp_replace("link", CANONICAL_LINK_PATTERN, "").alias("canonical_link")
+    return (
+        rows.groupBy(canonical)
+        .agg(F.count_distinct("link").alias("variants"), F.count("*").alias("rows"))
+        .where(F.col("variants") >= 2)
+    )

@@ -22,6 +22,9 @@ CASES = {
     "extract_file_number": (L.extract_file_number, L.EXTRACT_FILE_NUMBER_SQL),
     "next_sequence_number": (L.next_sequence_number, L.NEXT_SEQUENCE_NUMBER_SQL),
     "csv_roundtrip_listings": (L.csv_roundtrip_listings, L.CSV_ROUNDTRIP_LISTINGS_SQL),
+    "listing_date_formats": (L.listing_date_formats, L.LISTING_DATE_FORMATS_SQL),
+    "key_variants": (L.key_variants, L.KEY_VARIANTS_SQL),
+    "link_variants": (L.link_variants, L.LINK_VARIANTS_SQL),
     "format_listing_date": (P.format_listing_date, P.FORMAT_LISTING_DATE_SQL),
     "duplicate_members": (P.duplicate_members, P.DUPLICATE_MEMBERS_SQL),
     "key_uniqueness_audit": (P.key_uniqueness_audit, P.KEY_UNIQUENESS_AUDIT_SQL),
