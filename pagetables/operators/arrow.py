@@ -74,13 +74,21 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df
 
 
+# Input rows handed to the helper at a time; bounds the Python objects alive
+# for one slice of pages whatever Arrow batch size the session uses.
+SLICE_ROWS = 64
+
+
 def map_rows(df: DataFrame, fn, schema: T.StructType) -> DataFrame:
-    """Apply ``fn(batch) -> dict of columns`` to every Arrow batch of ``df``."""
+    """Apply ``fn(batch) -> dict of columns`` to every Arrow batch of ``df``,
+    one slice of at most ``SLICE_ROWS`` input rows at a time."""
     ship_package(df.sparkSession)
     target = arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_pydict(fn(batch), schema=target)
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                piece = batch.slice(start, SLICE_ROWS)
+                yield pa.RecordBatch.from_pydict(fn(piece), schema=target)
 
     return df.mapInArrow(run, schema)

@@ -33,13 +33,20 @@ def pending_listings(listings: DataFrame, stored: DataFrame, key: list[str] = KE
 
 def pick_page_per_url(pages: DataFrame) -> DataFrame:
     """One usable page per address: the lowest ``page_id`` among fetches with
-    HTML, its fetch time, and the number of fetches of the address."""
-    usable = F.when(F.col("html").isNotNull(), F.struct("page_id", "fetched_at"))
+    HTML, its fetch time, and the number of fetches of the address.
+
+    All three are fixed-width aggregates, so Spark hash-aggregates them with
+    partial aggregation and no sort.
+    """
+    usable_id = F.when(F.col("html").isNotNull(), F.col("page_id"))
     return (
         pages.groupBy("url")
-        .agg(F.min(usable).alias("_first"), F.count("*").alias("fetches"))
-        .where(F.col("_first").isNotNull())
-        .select("url", "_first.page_id", "_first.fetched_at", "fetches")
+        .agg(
+            F.min(usable_id).alias("page_id"),
+            F.min_by("fetched_at", usable_id).alias("fetched_at"),
+            F.count("*").alias("fetches"),
+        )
+        .where(F.col("page_id").isNotNull())
     )
 
 

@@ -12,10 +12,13 @@ def write_runs(cards: DataFrame, path: str, fmt: str = "parquet") -> None:
 
     Dynamic partition overwrite replaces exactly the runs present in
     ``cards``; a replay of a run replaces that run and leaves every other run
-    untouched.
+    untouched.  Rows are rebalanced on ``batch_id`` first, so each run is
+    written by few tasks (few files), while adaptive execution splits a run
+    that holds a large share of the rows across several tasks.
     """
     (
-        cards.write.mode("overwrite")
+        cards.hint("rebalance", "batch_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .format(fmt)
