@@ -23,6 +23,7 @@ versions, captures are fixed in a work table before being appended.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from dataclasses import dataclass
 
@@ -334,21 +335,32 @@ ROUND_CAPTURES = struct(
 )
 
 
+def _month_range(month: str):
+    """UTC start of the month ``yyyy-MM`` and of the month after it."""
+    year, mon = (int(x) for x in month.split("-"))
+    start = datetime.datetime(year, mon, 1, tzinfo=datetime.timezone.utc)
+    nxt = datetime.datetime(year + mon // 12, mon % 12 + 1, 1, tzinfo=datetime.timezone.utc)
+    return F.lit(start), F.lit(nxt)
+
+
 def run_collect_rounds(spark: SparkSession, tables_root: str, layout: Layout) -> DataFrame:
     """Collect in rounds, one per calendar month (UTC) of fetched pages.
 
     Round k runs collection with the pages fetched in the k-th month against
     the store as it stands after the earlier rounds; its captures are appended
-    before the next round starts.  Finished rounds leave a marker, so a
-    restart resumes at the first unfinished round.
+    before the next round starts.  A round's captures are fixed in its own
+    folder before they enter the store as a named part, and finished rounds
+    leave a marker: a restart resumes at the first unfinished round, reusing
+    its fixed captures, and a replayed round replaces its part of the store.
     """
     zone = spark.conf.get("spark.sql.session.timeZone")
     utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz"))
-    pages = read_table(spark, tables_root, "detail_pages").withColumn(
-        "_month", F.date_format(utc_wall, "yyyy-MM")
-    )
+    pages = read_table(spark, tables_root, "detail_pages")
     # One value per calendar month present: a short list, not table data.
-    months = [r[0] for r in pages.select("_month").distinct().orderBy("_month").collect()]
+    months = [
+        r[0] for r in pages.select(F.date_format(utc_wall, "yyyy-MM").alias("m"))
+        .distinct().orderBy("m").collect()
+    ]
     listings_path = f"{layout.root}/rounds/_listings"
     if not session.exists(spark, listings_path + "/_SUCCESS"):
         kept = dedup.keep_first(read_table(spark, tables_root, "listing_batches").select(*LISTING_COLUMNS))
@@ -360,10 +372,12 @@ def run_collect_rounds(spark: SparkSession, tables_root: str, layout: Layout) ->
         marker = f"{layout.root}/rounds/_done/r{k:04d}"
         if session.exists(spark, marker):
             continue
-        month_pages = pages.where(F.col("_month") == F.lit(month)).drop("_month")
-        _, captures = captures_for(listings, store.read(spark), month_pages)
-        captures.withColumn("round", F.lit(k)).write.mode("overwrite").parquet(out)
-        store.append(spark.read.schema(CAPTURES).parquet(out))
+        if not session.exists(spark, out + "/_SUCCESS"):
+            start, end = _month_range(month)
+            month_pages = pages.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
+            _, captures = captures_for(listings, store.read(spark), month_pages)
+            captures.withColumn("round", F.lit(k)).write.mode("overwrite").parquet(out)
+        store.put(spark.read.schema(CAPTURES).parquet(out), f"round-{k:04d}")
         session.touch(spark, marker)
     return spark.read.schema(ROUND_CAPTURES).parquet(f"{layout.root}/rounds/r*")
 

@@ -32,12 +32,18 @@ class RawStore:
         paths = self.locations(spark)
         if not paths:
             return spark.createDataFrame([], RAW_POSTINGS)
-        return spark.read.schema(RAW_POSTINGS).parquet(*paths)
+        return spark.read.schema(RAW_POSTINGS).option("recursiveFileLookup", "true").parquet(*paths)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows (store columns, by name) as new files."""
         rows.select(*RAW_POSTINGS.fieldNames()).write.mode("append").parquet(self.append_dir)
 
+    def put(self, rows: DataFrame, part: str) -> None:
+        """Store rows as the named part of the store; writing the same part
+        again replaces it, so a replayed step cannot add its rows twice."""
+        target = f"{self.append_dir}/{part}"
+        rows.select(*RAW_POSTINGS.fieldNames()).write.mode("overwrite").parquet(target)
+
     def compact(self, spark: SparkSession, target: str, file_rows: int = 200_000) -> DataFrame:
         """Rewrite the whole store, without deduplication, as a few large files
         (about ``file_rows`` postings each) in a new location, and read it back.

@@ -128,3 +128,24 @@ def test_monthly_rounds(spark):
     ordered = [by_round[k] for k in sorted(by_round)]
     for earlier, later in zip(ordered, ordered[1:]):
         assert max(earlier) < min(later)
+
+
+def test_monthly_rounds_resume_after_a_crash(spark):
+    """Round 1 fixed and stored but not marked done, as when a run stops right
+    after storing it: the resumed run must equal an uninterrupted run."""
+    root = data_dir("sf0.01")
+    clean = rows_of(stages.collect_rounds_until_settled(spark, root))
+    layout = _layout(spark, "t-rounds-crash")
+    kept = listings.dedup_keep_first(spark, root)
+    kept.write.parquet(f"{layout.root}/rounds/_listings")
+    detail = spark.read.parquet(os.path.join(root, "detail_pages.parquet"))
+    month = detail.select(F.min(F.date_format("fetched_at", "yyyy-MM"))).first()[0]
+    start, end = stages._month_range(month)
+    pages_1 = detail.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
+    store = layout.store(root)
+    _, captures = stages.captures_for(
+        spark.read.schema(LISTING).parquet(f"{layout.root}/rounds/_listings"), store.read(spark), pages_1
+    )
+    captures.withColumn("round", F.lit(1)).write.parquet(f"{layout.root}/rounds/r0001")
+    store.put(spark.read.schema(stages.CAPTURES).parquet(f"{layout.root}/rounds/r0001"), "round-0001")
+    assert rows_of(stages.run_collect_rounds(spark, root, layout)) == clean
