@@ -219,7 +219,10 @@ def _text(builder: TreeBuilder, data: str) -> None:
 
 
 def tokenize(html: str, builder: TreeBuilder) -> None:
-    """Feed the tokens of ``html`` to ``builder``."""
+    """Feed the tokens of ``html`` to ``builder``.  Line ends are normalized to
+    LF first, as HTML input is."""
+    if "\r" in html:
+        html = html.replace("\r\n", "\n").replace("\r", "\n")
     pos = 0
     search = _TOKEN.search
     while True:

@@ -15,6 +15,7 @@ All outputs live under one output root::
     raw_store/             captures appended to the raw store
     compacted/v=N          compacted raw store
     parsed/postings/v=N    parsed postings; parsed/bullets, rejects/descriptions
+    reports/collect/v=N    pending listings counted by each collection
     work/                  single-use tables that fix an input before a write
 
 A stage never overwrites what it reads: history and parsed outputs are new
@@ -34,8 +35,7 @@ from pagetables import session
 from pagetables.functions.dates import format_listing_date
 from pagetables.operators import dedup, extract, joins, merge, numbering
 from pagetables.schemas import (
-    BULLET_LISTS, CARD_REJECTS, KEY, LISTING, LISTING_COLUMNS, ORDER, PARSED_POSTINGS,
-    RAW_POSTINGS, struct,
+    BULLET_LISTS, KEY, LISTING, LISTING_COLUMNS, ORDER, PARSED_POSTINGS, struct,
 )
 from pagetables.sinks import batches as run_sink
 from pagetables.sinks import publish
@@ -191,8 +191,8 @@ def run_collect_stage(
         listings, store.read(spark), read_table(spark, tables_root, "detail_pages")
     )
     fixed = fix(captures, layout.work("captures"))
-    report = pending.agg(F.count("*").alias("pending"))
-    report.write.mode("errorifexists").parquet(layout.work("pending-report"))
+    # The collection report: how many kept listings were still pending.
+    snapshots.write_version(pending.agg(F.count("*").alias("pending")), f"{layout.reports}/collect")
     store.append(fixed)
     target = snapshots.version_path(layout.compacted, snapshots.next_version(spark, layout.compacted))
     compacted = store.compact(spark, target)

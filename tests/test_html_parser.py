@@ -120,3 +120,7 @@ def test_selectors():
 def test_whitespace_only_text_nodes():
     root = H.parse("<h3>\n   <b>A</b>   <b>B</b>&nbsp;</h3>")
     assert root.texts() == ["\n", "A", " ", "B", "\xa0"]
+
+
+def test_line_ends_are_normalized():
+    assert H.parse("<p>a\r\nb\rc</p>").text() == "a\nb\nc"

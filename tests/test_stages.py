@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
 from pagetables import session
-from pagetables.plans import listings, pages, postings, stages
-from pagetables.schemas import LISTING, LISTING_COLUMNS
+from pagetables.plans import listings, pages, stages
+from pagetables.schemas import LISTING
 from pagetables.sinks import batches as run_sink
 from pagetables.sinks import publish
 from pagetables.sources import raw_store, snapshots
@@ -149,3 +149,13 @@ def test_monthly_rounds_resume_after_a_crash(spark):
     captures.withColumn("round", F.lit(1)).write.parquet(f"{layout.root}/rounds/r0001")
     store.put(spark.read.schema(stages.CAPTURES).parquet(f"{layout.root}/rounds/r0001"), "round-0001")
     assert rows_of(stages.run_collect_rounds(spark, root, layout)) == clean
+
+
+def test_collect_reports_pending_count(spark):
+    root = data_dir("sf0.01")
+    layout = _layout(spark, "t-report")
+    stages.run_collect_stage(spark, root, layout)
+    report = snapshots.read_latest(spark, f"{layout.reports}/collect", stages.struct("pending BIGINT"))
+    from pagetables.plans import postings
+
+    assert report.first().pending == postings.pending_listings(spark, root).count()

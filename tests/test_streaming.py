@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
 from pagetables import session
-from pagetables.operators import dedup, merge
+from pagetables.operators import merge
 from pagetables.plans import pages, postings, stages
-from pagetables.schemas import CARDS, LISTING, LISTING_COLUMNS, PARSED_POSTINGS
+from pagetables.schemas import CARDS, LISTING, PARSED_POSTINGS
 from pagetables.sources import snapshots
 from pagetables.sources.tables import read_table
 from pagetables.streaming import jobs
