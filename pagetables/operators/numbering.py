@@ -4,7 +4,8 @@ A plain ``row_number()`` over the whole table moves every row into one task.
 :func:`number_rows` instead range-partitions the rows on the ordering, numbers
 rows inside each partition, and adds the partition's offset, taken from a
 running sum over the per-partition counts (one row per partition, so that tiny
-table is the only thing broadcast).
+table is the only thing broadcast).  The partitioned rows are checkpointed
+once, so counts and numbers always agree.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetables.functions.paths import extract_file_number
+from pagetables.session import spark_checkpoint
 
 
 def number_rows(
@@ -36,6 +38,10 @@ def number_rows(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id())
     )
+    # Range bounds come from a sample, so the counts and the rows must come
+    # from one materialization: a reliable checkpoint in the shared folder,
+    # which also survives the loss of the executors that computed it.
+    ranged = spark_checkpoint(ranged)
     counts = ranged.groupBy("_part").agg(
         F.count("*").alias("_n"), F.min("_idx").alias("_first")
     )

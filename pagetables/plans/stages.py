@@ -165,8 +165,8 @@ def fetch_published(spark: SparkSession, root: str) -> DataFrame:
 def captures_for(
     listings: DataFrame, stored: DataFrame, pages: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """``(pending, captures)``: listings whose key is not stored, and those of
-    them with a usable page at their link, numbered after the store."""
+    """``(pending, captures)``: listings whose key is not stored, numbered
+    after the store, and those of them with a usable page at their link."""
     pending = joins.pending_listings(listings, stored)
     numbered = numbering.assign_capture_ids(pending, stored, ORDER)
     attached = joins.attach_page_html(
@@ -177,7 +177,7 @@ def captures_for(
         "capture_id", "link", *KEY, "posting_html", F.col("page_id_").alias("page_id"),
         "captured_at",
     )
-    return pending, captures
+    return numbered, captures
 
 
 def run_collect_stage(
