@@ -160,6 +160,31 @@ def select_elements(
     return map_rows(source, partial(_select_batch, keep=keep, html=html, selectors=selectors), schema)
 
 
+def _count_batch(batch, keep, html, selectors):
+    out = {k: batch.column(k).to_pylist() for k in keep}
+    for name in selectors:
+        out[name] = []
+    for page in batch.column(html).to_pylist():
+        root = H.parse(page)
+        for name, selector in selectors.items():
+            out[name].append(None if root is None else len(H.select(root, selector)))
+    return out
+
+
+def count_elements(
+    pages: DataFrame, selectors: dict[str, str], keep: tuple[str, ...] = ("page_id",),
+    html: str = "html",
+) -> DataFrame:
+    """Per page, the number of elements matching each selector (null for a
+    null page); one parse per page, and no match data leaves Python."""
+    keep = list(keep)
+    source = spread(pages.select(*keep, html), keep[0])
+    schema = T.StructType(
+        _fields(pages, keep) + [T.StructField(n, T.IntegerType()) for n in selectors]
+    )
+    return map_rows(source, partial(_count_batch, keep=keep, html=html, selectors=selectors), schema)
+
+
 def match_rows(selected: DataFrame, column: str, keep: list[str]) -> DataFrame:
     """One row per match: ``keep``, ``ord`` (0-based) and the match struct."""
     return selected.select(*keep, F.posexplode(column).alias("ord", "_m")).select(

@@ -60,31 +60,32 @@ def extract_bullet_lists(spark: SparkSession, root: str) -> DataFrame:
     return extract.bullet_lists(extract_description(spark, root), ["capture_id", "link"])
 
 
-def description_rejects_of(parsed_raw: DataFrame, parsed_pages: DataFrame) -> DataFrame:
-    """Rejected stored postings and detail pages, with source and reason."""
-    raw = parsed_raw.where(F.col("error").isNotNull()).select(
-        F.lit("raw_postings").alias("source"), F.col("capture_id").alias("id"),
-        F.col("link").alias("address"), "error",
+def _no_description(pages: DataFrame, id_col: str, address: str, html: str, source: str) -> DataFrame:
+    """Rows of ``pages`` with null HTML or without a description container.
+    Only the container is looked up; no description text is built."""
+    checked = extract.count_description_lists(
+        pages.withColumn("_null", F.col(html).isNull()), keep=(id_col, address, "_null"), html=html
     )
-    pages = parsed_pages.where(F.col("error").isNotNull()).select(
-        F.lit("detail_pages").alias("source"), F.col("page_id").alias("id"),
-        F.col("url").alias("address"), "error",
+    error = F.when(F.col("_null"), F.lit("no_html")).otherwise(F.lit("no_description"))
+    return checked.where(~F.col("has_container")).select(
+        F.lit(source).alias("source"), F.col(id_col).alias("id"), F.col(address).alias("address"),
+        error.alias("error"),
     )
-    return raw.unionByName(pages)
 
 
 def description_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Stored postings and detail pages from which no description parses."""
-    detail = read_table(spark, root, "detail_pages")
-    parsed_pages = extract.extract_descriptions(detail, keep=("page_id", "url"), html="html")
-    return description_rejects_of(parsed_raw_postings(spark, root), parsed_pages)
+    raw = _no_description(read_table(spark, root, "raw_postings"), "capture_id", "link",
+                          "posting_html", "raw_postings")
+    detail = _no_description(read_table(spark, root, "detail_pages"), "page_id", "url",
+                             "html", "detail_pages")
+    return raw.unionByName(detail)
 
 
 def html_select(spark: SparkSession, root: str) -> DataFrame:
     """Element counts per fetched detail page: lists and criteria items."""
     detail = read_table(spark, root, "detail_pages").where(F.col("html").isNotNull())
-    selected = extract.select_elements(detail, DETAIL_PAGE_SELECTORS)
-    return selected.select("page_id", *[F.size(n).alias(n) for n in DETAIL_PAGE_SELECTORS])
+    return extract.count_elements(detail, DETAIL_PAGE_SELECTORS)
 
 
 def html_attribute(spark: SparkSession, root: str) -> DataFrame:

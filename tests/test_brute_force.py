@@ -161,3 +161,19 @@ def test_union_batches_keeps_all_rows(spark):
     union = listings.union_batches(spark, root)
     assert union.count() == _table("sf0.01", "listing_batches").shape[0] + listings.scan_batch_folder(spark, root).count()
     assert union.where("captured_at IS NULL").count() == listings.scan_batch_folder(spark, root).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_description_rejects_brute_force(spark, scale):
+    want = []
+    for r in _table(scale, "raw_postings").itertuples():
+        error = H.extract_description(r.posting_html)[0]
+        if error:
+            want.append(("raw_postings", r.capture_id, r.link, error))
+    for r in _table(scale, "detail_pages").itertuples():
+        html = None if r.html is None or (isinstance(r.html, float) and pd.isna(r.html)) else r.html
+        error = H.extract_description(html)[0]
+        if error:
+            want.append(("detail_pages", r.page_id, r.url, error))
+    got = rows_of(pages.description_rejects(spark, data_dir(scale)))
+    assert got == sorted(want, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))

@@ -125,3 +125,18 @@ def test_pending_join_reads_no_html(spark):
     plan = postings.pending_listings(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "posting_html" not in plan
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_element_counts_match_selected_elements(spark):
+    from pagetables.schemas import DETAIL_PAGES
+
+    detail = read_table(spark, data_dir("sf0.01"), "detail_pages").where("html IS NOT NULL")
+    counts = {r.page_id: (r.n_ul, r.n_ol, r.n_criteria) for r in P.html_select(spark, data_dir("sf0.01")).collect()}
+    selected = extract.select_elements(detail, P.DETAIL_PAGE_SELECTORS).collect()
+    assert counts == {r.page_id: (len(r.n_ul), len(r.n_ol), len(r.n_criteria)) for r in selected}
+    page = spark.createDataFrame(
+        [(1, "u", None, '<ul class="description__job-criteria-list"><li>a<li>b</ul><script>"<ul>"</script><ol></ol>')],
+        DETAIL_PAGES,
+    )
+    row = extract.count_elements(page, P.DETAIL_PAGE_SELECTORS).first()
+    assert (row.n_ul, row.n_ol, row.n_criteria) == (1, 1, 2)
