@@ -31,11 +31,6 @@ def kept_listings(spark: SparkSession, root: str) -> DataFrame:
     return dedup.keep_first(_listings(spark, root))
 
 
-def store_of(spark: SparkSession, root: str, append_dir: str) -> RawStore:
-    """The dataset's raw store, growing into ``append_dir``."""
-    return RawStore(append_dir=append_dir, base=[table_path(root, "raw_postings")])
-
-
 DUPLICATE_MEMBERS_SQL = f"""
 SELECT capture_id, link, {_KEYS} FROM raw_postings r
 WHERE (SELECT count(*) FROM raw_postings o WHERE {_NULL_SAFE.replace("l.", "o.")}) > 1"""
@@ -179,9 +174,7 @@ def assign_capture_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_raw_postings(spark: SparkSession, root: str) -> DataFrame:
     """The whole raw store with its declared schema (empty when missing)."""
-    store = RawStore(append_dir=f"{root.rstrip('/')}/raw_postings_appended",
-                     base=[table_path(root, "raw_postings")])
-    return store.read(spark)
+    return RawStore(base=[table_path(root, "raw_postings")]).read(spark)
 
 
 SCAN_RAW_POSTINGS_SQL = "SELECT * FROM raw_postings"

@@ -18,12 +18,15 @@ from pagetables.schemas import RAW_POSTINGS
 
 @dataclass
 class RawStore:
-    append_dir: str
+    """``base`` locations are read only; captures go to ``append_dir`` (none
+    for a store that is only read)."""
+
+    append_dir: str | None = None
     base: list[str] = field(default_factory=list)
 
     def locations(self, spark: SparkSession) -> list[str]:
         paths = [p for p in self.base if session.exists(spark, p)]
-        if session.exists(spark, self.append_dir):
+        if self.append_dir and session.exists(spark, self.append_dir):
             paths.append(self.append_dir)
         return paths
 
@@ -34,14 +37,20 @@ class RawStore:
             return spark.createDataFrame([], RAW_POSTINGS)
         return spark.read.schema(RAW_POSTINGS).option("recursiveFileLookup", "true").parquet(*paths)
 
+    def _target(self) -> str:
+        if not self.append_dir:
+            raise ValueError("this store is read only")
+        return self.append_dir
+
     def append(self, rows: DataFrame) -> None:
         """Append rows (store columns, by name) as new files."""
+        self._target()
         rows.select(*RAW_POSTINGS.fieldNames()).write.mode("append").parquet(self.append_dir)
 
     def put(self, rows: DataFrame, part: str) -> None:
         """Store rows as the named part of the store; writing the same part
         again replaces it, so a replayed step cannot add its rows twice."""
-        target = f"{self.append_dir}/{part}"
+        target = f"{self._target()}/{part}"
         rows.select(*RAW_POSTINGS.fieldNames()).write.mode("overwrite").parquet(target)
 
     def compact(self, spark: SparkSession, target: str, file_rows: int = 200_000) -> DataFrame:
