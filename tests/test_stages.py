@@ -159,3 +159,18 @@ def test_collect_reports_pending_count(spark):
     from pagetables.plans import postings
 
     assert report.first().pending == postings.pending_listings(spark, root).count()
+
+
+def test_command_line_runs_stages_in_order(spark, capsys):
+    from pagetables.__main__ import main
+
+    root = data_dir("sf0.001")
+    out = session.new_run_dir(spark, "t-cli")
+    assert main(["list", "--tables", root, "--out", out]) == 0
+    assert main(["collect", "--tables", root, "--out", out]) == 0
+    assert main(["parse", "--tables", root, "--out", out]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert [line.split(":")[0] for line in printed] == ["list", "collect", "parse"]
+    chained = stages.run_end_to_end(spark, root, session.new_run_dir(spark, "t-cli-all"))
+    parsed = snapshots.read_latest(spark, stages.Layout(out).parsed, stages.PARSED_POSTINGS)
+    assert rows_of(parsed) == rows_of(chained)
