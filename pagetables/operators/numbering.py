@@ -31,9 +31,11 @@ def number_rows(
     order, so the ordering should be total up to exact copies.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of small inputs; merged ranges stay in order.
+    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n, *order)
+        spread
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id())
