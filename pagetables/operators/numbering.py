@@ -30,13 +30,18 @@ def number_rows(
     Rows that tie on every ordering column get consecutive numbers in any
     order, so the ordering should be total up to exact copies.
     """
-    spark = df.sparkSession
+    # Exact ties cannot be split by range bounds alone, so a group of copies
+    # holding a large share of the rows would land in one range.  A random
+    # last key spreads such ties over several ranges; rows that tie on every
+    # ordering column may take their numbers in any order anyway.
+    spread = df.withColumn("_tie", F.rand(seed=17))
+    by = [*order, F.col("_tie")]
     # Without an explicit count, adaptive execution may merge neighbouring
     # ranges of small inputs; merged ranges stay in order.
-    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    spread = spread.repartitionByRange(partitions, *by) if partitions else spread.repartitionByRange(*by)
     ranged = (
         spread
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions(*by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id())
     )
