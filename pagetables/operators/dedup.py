@@ -27,13 +27,49 @@ def keep_first(df: DataFrame, key: list[str] = KEY, order: list[str] = ORDER) ->
     return df.groupBy(*key).agg(first).select(*key, "_first.*").select(*columns)
 
 
+# Copies of one row beyond this many are written by several tasks.
+COPIES_PER_TASK = 100_000
+
+
 def dropped_by_keep_first(
-    df: DataFrame, key: list[str] = KEY, order: list[str] = ORDER
+    df: DataFrame,
+    key: list[str] = KEY,
+    order: list[str] = ORDER,
+    copies_per_task: int = COPIES_PER_TASK,
 ) -> DataFrame:
     """The rows :func:`keep_first` removes: later rows of a repeated key and the
     extra copies of exactly repeated rows, each as often as it occurs beyond the
-    kept copy.  Kept plus dropped is exactly the input (multiset difference)."""
-    return df.exceptAll(keep_first(df, key, order))
+    kept copy.  Kept plus dropped is exactly the input (multiset difference).
+
+    Each distinct row is tallied once (+1 per occurrence, -1 if it is the kept
+    row) with partial aggregation, so a large group of copies shrinks before
+    the shuffle.  Writing its copies back out is then split into chunks of
+    ``copies_per_task`` rows spread over the shuffle partitions, so no single
+    task writes a hot group whole.
+    """
+    columns = df.columns
+    kept = keep_first(df, key, order).withColumn("_n", F.lit(-1))
+    tally = (
+        df.withColumn("_n", F.lit(1))
+        .unionByName(kept)
+        .groupBy(*columns)
+        .agg(F.sum("_n").alias("_n"))
+        .where(F.col("_n") > 0)
+    )
+    few = tally.where(F.col("_n") <= copies_per_task)
+    last_chunk = F.floor((F.col("_n") - 1) / copies_per_task).cast("long")
+    chunks = (
+        tally.where(F.col("_n") > copies_per_task)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+        .withColumn("_n", F.least(F.lit(copies_per_task).cast("long"),
+                                  F.col("_n") - F.col("_chunk") * copies_per_task))
+    )
+    # An explicit partition count keeps adaptive execution from merging the
+    # few chunk rows back into one task.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(parts, "_chunk", *columns).drop("_chunk")
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n")))
+    return few.unionByName(spread).select(*columns, copies.alias("_copy")).drop("_copy")
 
 
 def duplicate_members(df: DataFrame, key: list[str] = KEY) -> DataFrame:

@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Where a local session without CHECKPOINT_CONF keeps its private folder.
+# CHECKPOINT_CONF itself is a core setting that cannot change at runtime.
+LOCAL_ROOT_CONF = "spark.pagetables.localRoot"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,8 +26,10 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="pagetables-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = spark.conf.get(LOCAL_ROOT_CONF, None)
+        if not root:
+            root = tempfile.mkdtemp(prefix="pagetables-")
+            spark.conf.set(LOCAL_ROOT_CONF, root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
     return root.rstrip("/")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 import os
 import sys
-import tempfile
 
 import duckdb
 import pytest
@@ -24,7 +23,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="pagetables-tests-")
+    from pagetables.session import shared_root
+
     session = (
         SparkSession.builder.master("local[4]")
         .appName("pagetables-tests")
@@ -36,8 +36,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+    # The cluster's spark.checkpoint.dir when set, else a private local folder.
+    shared_root(session)
     yield session
     session.stop()
 

@@ -98,3 +98,15 @@ def test_pending_with_hot_key_on_both_sides(spark):
     known = set(stored_keys)
     want = [r for r in rows if tuple(r[4:]) not in known]
     assert rows_of(pending) == rows_of(spark.createDataFrame(want, LISTING))
+
+
+def test_dropped_copies_are_written_by_several_tasks(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, LISTING).repartition(8)
+    dropped = dedup.dropped_by_keep_first(df, KEY, copies_per_task=50)
+    got = dropped.withColumn("_part", F.spark_partition_id()).collect()
+    want = Counter(rows) - Counter(_first_per_key(rows).values())
+    assert Counter(tuple(r)[:-1] for r in got) == want
+    copy_parts = Counter(r["_part"] for r in got if r["link"] == "https://x/copy")
+    assert len(copy_parts) > 1
+    assert max(copy_parts.values()) < 0.15 * len(rows)
