@@ -5,9 +5,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagetables.functions.text import blank_to_null
 from pagetables.operators.dedup import keep_first
+from pagetables.operators.keys import join_on_key, key_side
 from pagetables.schemas import KEY, LISTING_COLUMNS, ORDER
 
 
@@ -40,3 +42,29 @@ def merge_listings(
     if normalize:
         rows = normalize_blank_keys(rows, key)
     return keep_first(rows, key, order)
+
+
+def merge_few_into(
+    history: DataFrame,
+    batch: DataFrame,
+    key: list[str] = KEY,
+    order: list[str] = ORDER,
+    normalize: bool = True,
+) -> DataFrame:
+    """:func:`merge_listings` for a ``history`` that already holds one row per
+    key and a ``batch`` small enough to broadcast its keys.
+
+    Only keys the batch carries can change, so the rows of all other keys are
+    copied by a broadcast anti join (the history is read once and never
+    shuffled) and only the history rows of the batch's keys are merged with
+    it.  The caller checks the batch size before choosing this path.
+    """
+    rows = batch.select(*LISTING_COLUMNS)
+    if normalize:
+        rows = normalize_blank_keys(rows, key)
+    first = keep_first(rows, key, order)
+    keys = F.broadcast(key_side(first, key))
+    current = history.select(*LISTING_COLUMNS)
+    untouched = join_on_key(current, keys, key, "left_anti")
+    touched = join_on_key(current, keys, key, "left_semi")
+    return untouched.unionByName(keep_first(touched.unionByName(first), key, order))

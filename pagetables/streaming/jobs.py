@@ -27,6 +27,8 @@ from pagetables.schemas import LISTING, LISTING_BATCHES, RAW_POSTINGS, SEARCH_PA
 from pagetables.sources import snapshots
 
 EPOCH = "_epoch"
+# Largest micro-batch (in rows) whose listing keys are broadcast when merging.
+BROADCAST_ROWS = 200_000
 
 
 def _run(stream: DataFrame, fold, checkpoint: str) -> None:
@@ -66,9 +68,14 @@ def merge_stream(
     files_per_batch: int = 1,
     worklist: str | None = None,
     stored: DataFrame | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> None:
     """Fold arriving listing rows into the versioned history at ``history``.
 
+    A micro-batch of at most ``broadcast_rows`` rows is merged by broadcasting
+    its keys, so the history is copied without a shuffle; a larger one goes
+    through the full merge, which shuffles history and batch on the key.
+
     With ``worklist`` and ``stored`` (a raw store), each micro-batch also
     writes the current collection work list: history rows whose key matches
     no stored key.
@@ -76,7 +83,10 @@ def merge_stream(
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
         current = snapshots.read_latest(spark, history, LISTING)
-        merged = merge.merge_listings(current, batch, normalize=normalize)
+        if current is not None and batch.count() <= broadcast_rows:
+            merged = merge.merge_few_into(current, batch, normalize=normalize)
+        else:
+            merged = merge.merge_listings(current, batch, normalize=normalize)
         version = snapshots.write_version(merged, history)
         if worklist is not None:
             kept = snapshots.read_version(spark, history, version, LISTING)

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch jobs, whatever the micro-batch split, and
 resume from their checkpoints."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
@@ -19,16 +20,18 @@ def _land(df, landing, column, parts):
         df.where(F.abs(F.xxhash64(column)) % parts == k).write.parquet(f"{landing}/part-{k:03d}")
 
 
-def test_merge_stream_equals_batch_after_restart(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, jobs.BROADCAST_ROWS])
+def test_merge_stream_equals_batch_after_restart(spark, broadcast_rows):
     root = data_dir("odd")
     base = session.new_run_dir(spark, "t-stream-merge")
     rows = read_table(spark, root, "listing_batches")
     _land(rows.where(F.col("batch_id") % 2 == 1), f"{base}/landing", "loaded_at", 2)
-    jobs.merge_stream(spark, f"{base}/landing/*", f"{base}/history", f"{base}/cp")
+    run = dict(broadcast_rows=broadcast_rows)
+    jobs.merge_stream(spark, f"{base}/landing/*", f"{base}/history", f"{base}/cp", **run)
     _land(rows.where(F.col("batch_id") % 2 == 0), f"{base}/landing2", "loaded_at", 2)
     for k in range(2):
         spark.read.parquet(f"{base}/landing2/part-{k:03d}").write.parquet(f"{base}/landing/late-{k:03d}")
-    jobs.merge_stream(spark, f"{base}/landing/*", f"{base}/history", f"{base}/cp")
+    jobs.merge_stream(spark, f"{base}/landing/*", f"{base}/history", f"{base}/cp", **run)
     got = snapshots.read_latest(spark, f"{base}/history", LISTING)
     want = merge.merge_listings(None, rows)
     assert rows_of(got) == rows_of(want)
@@ -68,3 +71,23 @@ def test_parse_stream_equals_batch(spark):
     assert rows_of(jobs.read_epochs(spark, f"{base}/postings", PARSED_POSTINGS)) == rows_of(
         stages.parse_stage(spark, root)
     )
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_merge_few_into_equals_full_merge(spark, scale):
+    rows = read_table(spark, data_dir(scale), "listing_batches")
+    older = rows.where(F.col("batch_id") % 3 != 1)
+    history = merge.merge_listings(None, older)
+    late = rows.where(F.col("batch_id") % 3 == 1)
+    got = merge.merge_few_into(history, late)
+    assert rows_of(got) == rows_of(merge.merge_listings(history, late))
+    assert rows_of(got) == rows_of(merge.merge_listings(None, rows))
+
+
+def test_merge_few_into_does_not_shuffle_history(spark):
+    root = data_dir("sf0.01")
+    history = spark.read.schema(LISTING).parquet(f"{root}/listing_batches.parquet")
+    batch = read_table(spark, root, "listing_batches").where(F.col("batch_id") == 1)
+    plan = merge.merge_few_into(history, batch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in plan
