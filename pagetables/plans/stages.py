@@ -124,11 +124,12 @@ def run_list_stage(spark: SparkSession, tables_root: str, layout: Layout) -> Dat
     run_sink.write_runs(cards, layout.runs)
     run_sink.write_runs(extract.rejected_cards(extracted), layout.card_rejects)
 
+    # The newest history already holds every earlier run, so only this
+    # stage's cards are merged into it, not the whole run store.
     history = snapshots.read_latest(spark, layout.history, LISTING)
     if history is None:
         history = read_table(spark, tables_root, "listing_batches")
-    stored_cards = run_sink.read_runs(spark, layout.runs)
-    merged = merge.merge_listings(history, stored_cards)
+    merged = merge.merge_listings(history, cards)
     version = snapshots.write_version(merged, layout.history)
     result = snapshots.read_version(spark, layout.history, version, LISTING)
     publish.publish_table(result, PUBLISHED_LISTINGS)
