@@ -35,18 +35,30 @@ def dropped_by_keep_first(
     df: DataFrame,
     key: list[str] = KEY,
     order: list[str] = ORDER,
+    row_id: list[str] | None = None,
     copies_per_task: int = COPIES_PER_TASK,
 ) -> DataFrame:
     """The rows :func:`keep_first` removes: later rows of a repeated key and the
     extra copies of exactly repeated rows, each as often as it occurs beyond the
     kept copy.  Kept plus dropped is exactly the input (multiset difference).
 
-    Each distinct row is tallied once (+1 per occurrence, -1 if it is the kept
-    row) with partial aggregation, so a large group of copies shrinks before
-    the shuffle.  Writing its copies back out is then split into chunks of
-    ``copies_per_task`` rows spread over the shuffle partitions, so no single
-    task writes a hot group whole.
+    With ``row_id`` (columns that identify each input row, such as a Parquet
+    file's path and row index), copies are told apart by it: the kept row is
+    the first in ``order`` and then ``row_id``, and the dropped rows are the
+    input rows whose identity is not a kept one.  That anti join shuffles on
+    a unique identity, so every task gets an even share however the keys and
+    copies are skewed.  The ``row_id`` columns are not returned.
+
+    Without it, each distinct row is tallied once (+1 per occurrence, -1 if it
+    is the kept row) with partial aggregation, so a large group of copies
+    shrinks before the shuffle.  Writing its copies back out is then split
+    into chunks of ``copies_per_task`` rows spread over the shuffle
+    partitions, so no single task writes a hot group whole.
     """
+    if row_id:
+        kept = keep_first(df, key, [*order, *row_id]).select(*row_id)
+        out = [c for c in df.columns if c not in row_id]
+        return df.join(kept, row_id, "left_anti").select(*out)
     columns = df.columns
     kept = keep_first(df, key, order).withColumn("_n", F.lit(-1))
     tally = (

@@ -116,8 +116,17 @@ SELECT {_COLS} FROM (
 
 
 def dropped_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """The rows first-row deduplication folds away, copies included."""
-    return dedup.dropped_by_keep_first(_listings(spark, root))
+    """The rows first-row deduplication folds away, copies included.
+
+    Each stored row is identified by its file and row index, which tells
+    exact copies apart without grouping them.
+    """
+    rows = read_table(spark, root, "listing_batches").select(
+        *LISTING_COLUMNS,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
+    return dedup.dropped_by_keep_first(rows, row_id=["_file", "_row"])
 
 
 _REPORT_ORDER = ["link", *KEY, "batch_id", "page_id", "pos"]

@@ -110,3 +110,14 @@ def test_dropped_copies_are_written_by_several_tasks(spark):
     copy_parts = Counter(r["_part"] for r in got if r["link"] == "https://x/copy")
     assert len(copy_parts) > 1
     assert max(copy_parts.values()) < 0.15 * len(rows)
+
+
+def test_dropped_rows_by_row_identity(spark):
+    rows = _rows()
+    df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], f"{LISTING.simpleString()[7:-1]}, _id bigint")
+    dropped = dedup.dropped_by_keep_first(df, KEY, row_id=["_id"])
+    assert dropped.columns == LISTING.fieldNames()
+    want = Counter(rows) - Counter(_first_per_key(rows).values())
+    assert Counter(tuple(r) for r in dropped.collect()) == want
+    plan = dropped._jdf.queryExecution().executedPlan().toString()
+    assert "ReplicateRows" not in plan and "Generate" not in plan
