@@ -1,8 +1,10 @@
 """Deduplication and duplicate audits over listing keys.
 
-All of these are aggregations with partial (map-side) aggregation, so a key
-holding a large share of the rows is collapsed inside each input partition
-before the shuffle instead of landing whole in one task.
+The groupings use partial (map-side) aggregation, so a key holding a large
+share of the rows is collapsed inside each input partition before the shuffle
+instead of landing whole in one task.  Joins back to the rows go on a unique
+row identity or on keys that occur once on the joined side, which adaptive
+execution can split when one key is hot.
 """
 
 from __future__ import annotations
