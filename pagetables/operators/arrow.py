@@ -41,6 +41,8 @@ def arrow_type(dt: T.DataType) -> pa.DataType:
     """Arrow type matching a Spark type, for the types extraction returns."""
     if isinstance(dt, T.StringType):
         return pa.string()
+    if isinstance(dt, T.BinaryType):
+        return pa.binary()
     if isinstance(dt, T.LongType):
         return pa.int64()
     if isinstance(dt, T.IntegerType):
