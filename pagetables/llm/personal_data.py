@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -159,16 +158,18 @@ def find_personal_data(
     )
 
 
-def mask_personal_data(text: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
-    """The text with each finding replaced by its kind in brackets; null stays null."""
-    def masked(text: Column, kind: Kind) -> Column:
+def mask_personal_data(documents: DataFrame, kinds: tuple[Kind, ...] = KINDS, text: str = "text") -> DataFrame:
+    """The rows with each finding in the text replaced by its kind in brackets.
+
+    Kinds are masked one after the other; null texts stay null.
+    """
+    for kind in kinds:
         parts = F.transform(
-            proposals(text, kind),
+            proposals(F.col(text), kind),
             lambda p: F.concat(
                 p["gap"],
                 F.when(p["score"] >= ACCEPTED, f"[{kind.name}]").otherwise(F.coalesce(p["match"], F.lit(""))),
             ),
         )
-        return F.array_join(parts, "")
-
-    return reduce(masked, kinds, text)
+        documents = documents.withColumn(text, F.array_join(parts, ""))
+    return documents

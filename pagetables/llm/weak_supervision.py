@@ -24,9 +24,11 @@ from pagetables.session import spark_checkpoint
 
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
+# ASCII marks that prose has few of.
+MARKS = b"!\"#$%&*+/<=>?@[\\]^_`{|}~"
 FEATURES = T.StructType([
     T.StructField(name, T.LongType())
-    for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines")
+    for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines", "n_marks")
 ])
 WINDOW = 3
 
@@ -48,7 +50,8 @@ def repeated_words(words: list, window: int = WINDOW) -> int:
 def text_features(text: str | None) -> tuple[int, ...]:
     """The values of ``FEATURES`` for one text; all 0 for a null one."""
     text = text or ""
-    words = text.encode("utf-8", "replace").split()
+    data = text.encode("utf-8", "replace")
+    words = data.split()
     lines = [line for line in text.split("\n") if line.strip(SPACE)]
     return (
         len(words),
@@ -58,6 +61,7 @@ def text_features(text: str | None) -> tuple[int, ...]:
         repeated_words(words),
         sum(map(bytes.isupper, words)),
         len(lines),
+        len(data) - len(data.translate(None, MARKS)),
     )
 
 
@@ -70,9 +74,10 @@ def rules() -> dict[str, Column]:
     share = lambda part, of: F.col(part) / F.greatest(F.col(of), F.lit(1))
     symbols, capitals = share("n_symbols", "n_words"), share("n_capitals", "n_words")
     copies, repeats = share("n_dup_lines", "n_lines"), share("n_repeat_words", "n_words")
-    length = share("word_chars", "n_words")
+    length, marks = share("word_chars", "n_words"), share("n_marks", "n_words")
     return {
         "symbols": _vote(symbols > 0.1, symbols < 0.02),
+        "marks": _vote(marks > 0.3, marks < 0.1),
         "capitals": _vote(capitals > 0.3, capitals < 0.1),
         "lines": _vote(copies > 0.3, copies < 0.05),
         "repeats": _vote(repeats > 0.3, repeats < 0.1),
