@@ -48,20 +48,20 @@ CONTAINED = 0.9
 
 def count_phrases(words: Column, phrases: list[tuple[str, str]]) -> Column:
     """Array of label and start for every place where a phrase's words follow each other."""
-    array = F.split(words, " ")
-
     def places(phrase: str, label: str) -> Column:
         own = phrase.split()
 
-        def fits(i: Column) -> Column:
-            return reduce(Column.__and__, [F.get(array, i + k) == word for k, word in enumerate(own)])
+        def find(array: Column) -> Column:
+            fits = lambda i: reduce(Column.__and__, [F.get(array, i + k) == word for k, word in enumerate(own)])
+            return F.transform(
+                F.filter(F.sequence(F.lit(0), F.size(array)), fits),
+                lambda i: F.struct(F.lit(label).alias("label"), i.cast("bigint").alias("start")),
+            )
 
-        found = F.transform(
-            F.filter(F.sequence(F.lit(0), F.size(array)), fits),
-            lambda i: F.struct(F.lit(label).alias("label"), i.cast("bigint").alias("start")),
-        )
-        # Few texts hold a phrase, so the search for places rarely runs.
+        # Few texts hold a phrase, so the search for places rarely runs.  The
+        # outer array has one element, the words, so that they are split once.
         held = F.concat(F.lit(" "), words, F.lit(" ")).contains(f" {phrase} ")
+        found = F.flatten(F.transform(F.array(F.split(words, " ")), find))
         return F.when(held, found).otherwise(F.array().cast("array<struct<label:string,start:bigint>>"))
 
     return F.concat(*[places(phrase, label) for phrase, label in phrases])

@@ -3,11 +3,12 @@
 1. Each text becomes its set of shingles (runs of five words) and a signature.
    Texts with equal sets are one node from here on, however many there are.
 2. Nodes whose signatures agree on a whole band share a bucket.  Each is compared
-   with the bucket's most central node and with its neighbours in the order of
-   the next band.  So a bucket costs in proportion to its size: all pairs of a
-   small one are compared, and never all pairs of a large one.  Large buckets
-   that still hold several classes are gone through again in another order,
-   until a pass finds no new link.
+   with the bucket's most central node first, which joins most of a large group of
+   copies.  In buckets that still hold several classes, each node is then compared
+   with neighbours in the order of the next band.  So a bucket costs in
+   proportion to its size: all pairs of a small one are compared, and never all
+   pairs of a large one.  Large buckets that still hold several classes are gone
+   through again in another order, until a pass finds no new link.
 3. The shingle sets decide whether a pair is linked, and linked nodes form
    classes.
 """
@@ -31,7 +32,9 @@ SIMILAR = 0.8
 # Two texts with similarity 0.8 share at least one of 32 bands of 4 ranks but
 # for one pair in twenty million.
 BANDS, RANKS = 32, 4
-NEIGHBOURS = 12
+# Neighbours in a bucket that each node is compared with.  A bucket of up to
+# one more is done at once; in a larger one each pass takes some others.
+NEIGHBOURS, EACH_PASS = 12, 3
 
 SKETCH = (
     T.StructType().add("node", T.LongType()).add("shingles", T.ArrayType(T.IntegerType()))
@@ -71,26 +74,39 @@ def sketch_texts(texts: list[str | None]) -> dict[str, list]:
     }
 
 
-def _pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a < b`` of different classes to compare, for each member of a bucket.
+_BUCKET = ["band", "key"]
 
-    The central member is the one that shares buckets with most others; from
-    the second turn on it is any.
-    """
-    bucket = ["band", "key"]
-    order = Window.partitionBy(*bucket).orderBy(F.xxhash64("next", F.lit(turn)), "node")
-    member = F.struct("node", "class")
-    rank = F.struct(F.col("met") if turn == 0 else F.xxhash64("node", F.lit(turn)), "node")
-    central = members.groupBy(*bucket).agg(F.max_by(member, rank).alias("other"))
-    before = F.array(*[F.lag(member, i).over(order) for i in range(1, NEIGHBOURS + 1)])
-    near = members.select("node", "class", before.alias("others")).select("node", "class", F.explode("others").alias("other"))
+
+def _to_compare(members: DataFrame, other: str) -> DataFrame:
+    """Distinct pairs ``a < b`` of a node and another one (node and class) of another class."""
     return (
-        near.union(members.join(central, bucket).select("node", "class", "other"))
-        .where("other.class <> class")
-        .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+        members.where(f"{other}.class <> class")
+        .select(F.least("node", f"{other}.node").alias("a"), F.greatest("node", f"{other}.node").alias("b")).distinct()
     )
 
 
+def _with_central(members: DataFrame) -> DataFrame:
+    """Pairs of each member with the one of its bucket that shares buckets with most others."""
+    central = members.groupBy(*_BUCKET).agg(F.max_by(F.struct("node", "class"), F.struct("met", "node")).alias("other"))
+    return _to_compare(members.join(central, _BUCKET), "other")
+
+
+def _with_neighbours(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each member with the ones before it in its bucket."""
+    order = Window.partitionBy(*_BUCKET).orderBy(F.xxhash64("next", F.lit(turn)), F.xxhash64("node", F.lit(turn)))
+    before = F.array(*[F.lag(F.struct("node", "class"), i).over(order) for i in range(1, NEIGHBOURS + 1)])
+    many = F.when(F.col("size") > NEIGHBOURS + 1, EACH_PASS).otherwise(NEIGHBOURS)
+    near = members.select("node", "class", F.slice(before, F.lit(1), many).alias("others"))
+    return _to_compare(near.select("node", "class", F.explode("others").alias("other")), "other")
+
+
+def _still_open(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their class."""
+    named = members.drop("class").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    several = named.groupBy(*_BUCKET).agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    return spark_checkpoint(named.drop("component").join(several, _BUCKET, "left_semi"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
     """The pairs whose shingle sets have a Jaccard similarity of at least ``similar``."""
     left, right = sets.toDF("a", "_left"), sets.toDF("b", "_right")
@@ -131,19 +147,20 @@ def near_duplicate_classes(
     members = spark_checkpoint(members)
     central = members.groupBy("node").agg(F.sum("size").alias("met"))
     members = spark_checkpoint(members.join(central, "node").withColumn("class", F.col("node")))
-    sets = sketches.join(central, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    sets = sketches.select("node", "shingles").join(central, "node", "left_semi")
+    sets = spark_checkpoint(sets.groupBy("node").agg(F.first("shingles").alias("shingles")))
 
-    links, turn = spark_checkpoint(_linked(_pairs(members, 0), sets, similar)), 0
+    links = spark_checkpoint(_linked(_with_central(members), sets, similar))
+    turn = 0
     while True:
         classes = spark_checkpoint(connected_components(links))
-        turn += 1
-        large = members.where(F.col("size") > NEIGHBOURS + 1).drop("class").join(classes, "node", "left")
-        large = large.withColumn("class", F.coalesce("component", "node")).drop("component")
-        open_buckets = large.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-        new = spark_checkpoint(_linked(_pairs(large.join(open_buckets, ["band", "key"], "left_semi"), turn), sets, similar))
+        members = _still_open(members, classes)
+        new = spark_checkpoint(_linked(_with_neighbours(members, turn), sets, similar))
         if new.isEmpty():
             return _with_classes(rows, classes)
-        links = links.union(new)
+        links, turn = links.union(new), turn + 1
+        # All pairs of the small buckets have been compared.
+        members = members.where(F.col("size") > NEIGHBOURS + 1)
 
 
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
