@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,10 +35,13 @@ BANDS, RANKS = 32, 4
 # Neighbours in a bucket that each node is compared with.  A bucket of up to
 # one more is done at once; in a larger one each pass takes some others.
 NEIGHBOURS, EACH_PASS = 12, 3
+# Two bits of each of the 128 ranks are compared before the sets are fetched.  With
+# similarity 0.8, more than 37 of them differ for one pair in twenty thousand.
+DIFFERENT = 37
 
 SKETCH = (
     T.StructType().add("node", T.LongType()).add("shingles", T.ArrayType(T.IntegerType()))
-    .add("bands", T.ArrayType(T.LongType()))
+    .add("bands", T.ArrayType(T.LongType())).add("bits", T.ArrayType(T.LongType()))
 )
 
 
@@ -67,37 +70,50 @@ def sketch_texts(texts: list[str | None]) -> dict[str, list]:
     bands = ranks[:, :, 0]
     for i in range(1, RANKS):
         bands = mix(bands) + ranks[:, :, i]
+    pairs_of_bits = (mix(ranks) & np.uint64(3)).reshape(len(sets), 4, 32)
+    bits = (pairs_of_bits << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
     return {
         "node": [int(mix(s).sum().astype(np.int64)) if len(s) else None for s in sets],
         "shingles": [s.astype(np.uint32).view(np.int32) for s in sets],
         "bands": [b if len(s) else [] for b, s in zip(bands.view(np.int64), sets)],
+        "bits": list(bits.view(np.int64)),
     }
 
 
 _BUCKET = ["band", "key"]
+_MEMBER = ["node", "class", "bits"]
+
+
+def _different(a: str, b: str) -> Column:
+    """How many of the ranks' pairs of bits differ."""
+    def count(i: int) -> Column:
+        bits = F.get(a, i).bitwiseXOR(F.get(b, i))
+        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+
+    return count(0) + count(1) + count(2) + count(3)
 
 
 def _to_compare(members: DataFrame, other: str) -> DataFrame:
     """Distinct pairs ``a < b`` of a node and another one (node and class) of another class."""
     return (
-        members.where(f"{other}.class <> class")
+        members.where(f"{other}.class <> class").where(_different("bits", f"{other}.bits") <= DIFFERENT)
         .select(F.least("node", f"{other}.node").alias("a"), F.greatest("node", f"{other}.node").alias("b")).distinct()
     )
 
 
 def _with_central(members: DataFrame) -> DataFrame:
     """Pairs of each member with the one of its bucket that shares buckets with most others."""
-    central = members.groupBy(*_BUCKET).agg(F.max_by(F.struct("node", "class"), F.struct("met", "node")).alias("other"))
+    central = members.groupBy(*_BUCKET).agg(F.max_by(F.struct(*_MEMBER), F.struct("met", "node")).alias("other"))
     return _to_compare(members.join(central, _BUCKET), "other")
 
 
 def _with_neighbours(members: DataFrame, turn: int) -> DataFrame:
     """Pairs of each member with the ones before it in its bucket."""
     order = Window.partitionBy(*_BUCKET).orderBy(F.xxhash64("next", F.lit(turn)), F.xxhash64("node", F.lit(turn)))
-    before = F.array(*[F.lag(F.struct("node", "class"), i).over(order) for i in range(1, NEIGHBOURS + 1)])
+    before = F.array(*[F.lag(F.struct(*_MEMBER), i).over(order) for i in range(1, NEIGHBOURS + 1)])
     many = F.when(F.col("size") > NEIGHBOURS + 1, EACH_PASS).otherwise(NEIGHBOURS)
-    near = members.select("node", "class", F.slice(before, F.lit(1), many).alias("others"))
-    return _to_compare(near.select("node", "class", F.explode("others").alias("other")), "other")
+    near = members.select(*_MEMBER, F.slice(before, F.lit(1), many).alias("others"))
+    return _to_compare(near.select(*_MEMBER, F.explode("others").alias("other")), "other")
 
 
 def _still_open(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -140,8 +156,8 @@ def near_duplicate_classes(
     bands = F.transform("bands", lambda b, i: F.struct(i.alias("band"), b.alias("key"), F.get("bands", (i + 1) % BANDS).alias("next")))
     met = F.count("*").over(Window.partitionBy("band", "key"))
     members = (
-        sketches.groupBy("node").agg(F.first("bands").alias("bands"))
-        .select("node", F.explode(bands).alias("_b")).select("node", "_b.*")
+        sketches.groupBy("node").agg(F.first("bands").alias("bands"), F.first("bits").alias("bits"))
+        .select("node", "bits", F.explode(bands).alias("_b")).select("node", "bits", "_b.*")
         .withColumn("size", met).where("size > 1")
     )
     members = spark_checkpoint(members)
