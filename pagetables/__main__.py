@@ -6,7 +6,8 @@
 ``--tables`` holds the input tables as ``{name}.parquet``; ``--out`` is the
 output root (runs, history versions, raw store, parsed tables, rejects).  With
 ``all`` the stages run in order and a restart with the same ``--run-id``
-resumes after the last finished stage.
+resumes after the last finished stage.  After a finished run the next one
+picks up everything new.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("stage", choices=["list", "collect", "parse", "all"])
     parser.add_argument("--tables", required=True, help="folder of the input tables")
     parser.add_argument("--out", required=True, help="output root")
-    parser.add_argument("--run-id", default="run", help="name that a restart resumes")
+    parser.add_argument("--run-id", default="run", help="name of an unfinished run to resume")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"pagetables-{args.stage}").getOrCreate()

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import re
 
-_QUOTED = re.compile(r'"((?:[^"]|"")*)"([^,\n]*)')
+_QUOTED = re.compile(r'"((?:[^"]|"")*+)"([^,\n]*)')
 _PLAIN = re.compile(r"[^,\n]*")
+_INTEGER = re.compile(r"-?[0-9]{1,10}")
 
 
 def split_records(text: str | None) -> list[list[str | None]]:
@@ -56,9 +57,8 @@ def split_records(text: str | None) -> list[list[str | None]]:
 
 
 def to_int(value: str | None) -> int | None:
-    """A decimal integer field, or ``None`` when it is not one."""
-    if value is None:
+    """A decimal integer field of 32 bits, or ``None`` when it is not one."""
+    if value is None or not _INTEGER.fullmatch(value):
         return None
-    if value.isascii() and value.lstrip("-").isdigit():
-        return int(value)
-    return None
+    number = int(value)
+    return number if -(2**31) <= number < 2**31 else None

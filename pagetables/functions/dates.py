@@ -14,8 +14,8 @@ ISO_DATE_PATTERN = (
 _OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 _LONG_FRACTION = r"(\.[0-9]{6})[0-9]+"
 
-# The text form of a parsed listing date, e.g. 2023-08-31 00:00:00.
-LISTING_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Length of the text form of a parsed listing date, e.g. 2023-08-31 00:00:00.
+_TEXT_LENGTH = 19
 
 
 def parse_listing_date(c) -> Column:
@@ -28,5 +28,9 @@ def parse_listing_date(c) -> Column:
 
 
 def format_listing_date(c) -> Column:
-    """Parse as :func:`parse_listing_date` and render as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(parse_listing_date(c), LISTING_DATE_FORMAT)
+    """Parse as :func:`parse_listing_date` and render as ``yyyy-MM-dd HH:mm:ss``.
+
+    The text comes from the value itself: ``date_format`` would pass through the
+    session's time zone, where some wall times do not exist.
+    """
+    return F.substring(parse_listing_date(c).cast("string"), 1, _TEXT_LENGTH)

@@ -29,6 +29,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from html import unescape
+from html.entities import html5
 
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -54,6 +55,8 @@ _IMPLIED_END = {
 }
 # Elements whose content is raw text rather than markup.
 RAW_TEXT_ELEMENTS = frozenset(("script", "style"))
+# Elements whose content is text with character references but without tags.
+PLAIN_TEXT_ELEMENTS = frozenset(("title", "textarea"))
 # ASCII whitespace as HTML defines it.
 ASCII_SPACES = " \t\n\r\f"
 
@@ -172,15 +175,17 @@ class TreeBuilder:
             self.stack.append(node)
 
     def end(self, tag: str):
-        self.flush()
-        self._close_to((tag,))
+        # A stray end tag is ignored, and the text around it stays one node.
+        if any(node.tag == tag for node in self.stack[1:]):
+            self.flush()
+            self._close_to((tag,))
 
 
 # One token: comment, declaration, processing instruction, end tag, start tag
 # (attribute values may hold '>' inside quotes) or a start tag with unbalanced
 # quotes, which ends at the next '>'.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--(?:-?>|.*?(?:-->|\Z))"
     r"|<![^>]*(?:>|\Z)"
     r"|<\?[^>]*(?:>|\Z)"
     r"|</([A-Za-z][^\s/>]*)[^>]*>"
@@ -191,7 +196,17 @@ _TOKEN = re.compile(
 )
 _TAG_OPEN = re.compile(r"<[A-Za-z/!?]")
 _ATTR = re.compile(r"""([^\s/>"'=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_RAW_END = {t: re.compile(r"</" + t + r"[\s/>]", re.I) for t in RAW_TEXT_ELEMENTS}
+_RAW_END = {t: re.compile(r"</" + t + r"[\s/>]", re.I) for t in RAW_TEXT_ELEMENTS | PLAIN_TEXT_ELEMENTS}
+
+
+# In an attribute, a named reference without a semicolon is plain text when a
+# letter, digit or equals sign follows, as in ?a=1&region=2.
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|([A-Za-z][A-Za-z0-9]*+(?:;|(?!=))))")
+
+
+def _decode(match: re.Match) -> str:
+    name = match.group(1)
+    return unescape(match.group()) if name is None else html5.get(name, match.group())
 
 
 def _attributes(text: str) -> dict:
@@ -210,7 +225,7 @@ def _attributes(text: str) -> dict:
         if not value:
             attrs[name] = ""
         else:
-            attrs[name] = unescape(value) if "&" in value else value
+            attrs[name] = _REFERENCE.sub(_decode, value) if "&" in value else value
     return attrs
 
 
@@ -243,10 +258,13 @@ def tokenize(html: str, builder: TreeBuilder) -> None:
             continue
         tag = start_name.lower()
         builder.start(tag, m.group(3) if m.group(2) else m.group(5))
-        if tag in RAW_TEXT_ELEMENTS:
+        if tag in _RAW_END:
             close = _RAW_END[tag].search(html, pos)
             stop = close.start() if close else len(html)
-            builder.text(html[pos:stop])
+            if tag in RAW_TEXT_ELEMENTS:
+                builder.text(html[pos:stop])
+            else:
+                _text(builder, html[pos:stop])
             pos = stop
     tail = html[pos:]
     if tail:

@@ -65,14 +65,13 @@ def arrow_schema(schema: T.StructType) -> pa.Schema:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when it has fewer partitions than cores.
+    """Hash-partition ``df`` on ``key`` when it arrives as a single split.
 
-    A large table already arrives in many splits and is left alone; a small one
-    stored as a single row group would otherwise be parsed by one core.
+    One core would parse that split alone.  What is shuffled is never more than
+    one split, whatever the size of the cluster.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, key)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
     return df
 
 

@@ -44,26 +44,24 @@ def merge_listings(
     return keep_first(rows, key, order)
 
 
-def merge_few_into(
+def merge_into_history(
     history: DataFrame,
     batch: DataFrame,
     key: list[str] = KEY,
     order: list[str] = ORDER,
     normalize: bool = True,
 ) -> DataFrame:
-    """:func:`merge_listings` for a ``history`` that already holds one row per
-    key and a ``batch`` small enough to broadcast its keys.
+    """:func:`merge_listings` for a ``history`` that already holds one row per key.
 
     Only keys the batch carries can change, so the rows of all other keys are
-    copied by a broadcast anti join (the history is read once and never
-    shuffled) and only the history rows of the batch's keys are merged with
-    it.  The caller checks the batch size before choosing this path.
+    copied and only the history rows of the batch's keys are merged with it.
+    Spark chooses the joins by the size of the batch.
     """
     rows = batch.select(*LISTING_COLUMNS)
     if normalize:
         rows = normalize_blank_keys(rows, key)
     first = keep_first(rows, key, order)
-    keys = F.broadcast(key_side(first, key))
+    keys = key_side(first, key)
     current = history.select(*LISTING_COLUMNS)
     untouched = join_on_key(current, keys, key, "left_anti")
     touched = join_on_key(current, keys, key, "left_semi")

@@ -9,14 +9,17 @@ from pagetables.schemas import KEY
 
 
 def approx_distinct_keys(
-    df: DataFrame, by: str = "company_name", key: list[str] = KEY, rsd: float = 0.01
+    df: DataFrame, by: str = "company_name", key: list[str] = KEY, log_size: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keys per ``by`` value (null is a group).
+    """HyperLogLog estimate of distinct keys per ``by`` value (null is a group).
 
-    The sketch is merged map-side, so a dominant company costs one small
-    sketch per partition.  ``rsd=0.01`` keeps estimates well inside 5%.
+    The sketch is merged map-side.  It lists the keys while there are few, so a
+    small company costs little and is counted exactly; ``2 ** log_size`` cells
+    keep the error of large ones below 1%.
     """
-    estimate = F.approx_count_distinct(F.struct(*key), rsd).cast("double")
+    # A hash skips nulls, so each column also says whether it is null.
+    parts = [part for c in key for part in (F.col(c), F.col(c).isNull())]
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*parts), log_size)).cast("double")
     return df.groupBy(by).agg(estimate.alias("approx_keys"))
 
 

@@ -124,12 +124,12 @@ def run_list_stage(spark: SparkSession, tables_root: str, layout: Layout) -> Dat
     run_sink.write_runs(cards, layout.runs)
     run_sink.write_runs(extract.rejected_cards(extracted), layout.card_rejects)
 
-    # The newest history already holds every earlier run, so only this
-    # stage's cards are merged into it, not the whole run store.
+    # Rows can land in the table at any time, also for old runs.  Merging
+    # those that the history has already changes nothing.
     history = snapshots.read_latest(spark, layout.history, LISTING)
-    if history is None:
-        history = read_table(spark, tables_root, "listing_batches")
-    merged = merge.merge_listings(history, cards)
+    landed = read_table(spark, tables_root, "listing_batches")
+    batch = landed.select(*LISTING_COLUMNS).unionByName(cards.select(*LISTING_COLUMNS))
+    merged = merge.merge_listings(history, batch)
     version = snapshots.write_version(merged, layout.history)
     result = snapshots.read_version(spark, layout.history, version, LISTING)
     publish.publish_table(result, PUBLISHED_LISTINGS)
@@ -305,11 +305,16 @@ def run_end_to_end(
 
     Each stage finishes writing before the next reads, and a marker written
     after a stage lets a restarted run with the same ``run_id`` resume after
-    the last completed stage.  A new run on the same inputs adds nothing.
+    the last completed stage.  Once all stages are done, the next call is a new
+    run that picks up what has arrived since; on the same inputs it adds nothing.
     """
     layout = Layout(out_root)
+    attempts = f"{layout.root}/_stages/{run_id}"
+    attempt = max([1, *(int(a) for a in session.list_dirs(spark, attempts))])
+    if session.exists(spark, f"{attempts}/{attempt}/{STAGES[-1]}/_SUCCESS"):
+        attempt += 1
     for stage in STAGES:
-        marker = f"{layout.root}/_stages/{run_id}/{stage}/_SUCCESS"
+        marker = f"{attempts}/{attempt}/{stage}/_SUCCESS"
         if session.exists(spark, marker):
             continue
         if stage == "list":
@@ -380,6 +385,8 @@ def run_collect_rounds(spark: SparkSession, tables_root: str, layout: Layout) ->
             captures.withColumn("round", F.lit(k)).write.mode("overwrite").parquet(out)
         store.put(spark.read.schema(CAPTURES).parquet(out), f"round-{k:04d}")
         session.touch(spark, marker)
+    if not months:
+        return spark.createDataFrame([], ROUND_CAPTURES)
     return spark.read.schema(ROUND_CAPTURES).parquet(f"{layout.root}/rounds/r*")
 
 

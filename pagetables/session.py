@@ -60,6 +60,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; the target must not exist."""
+    fs, hpath = _fs(spark, source)
+    _, to = _fs(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(hpath, to):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parents)."""
     fs, hpath = _fs(spark, path)

@@ -2,18 +2,19 @@
 
 The publish location comes from configuration (``spark.pagetables.publish.root``,
 any Hadoop-compatible URI); storage credentials come from the Hadoop settings of
-the session, never from code.  Each publication is a new complete version under
-the fixed name, and readers take the newest complete one, so a reader sees
-either the old or the new output, never a mix or a half-written one.
+the session, never from code.  A publication is written beside its fixed name and
+moved there once it is complete; what was there before is moved away.  So any
+reader that opens the fixed name sees one publication.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pagetables import session
-from pagetables.sources import snapshots
 
 PUBLISH_CONF = "spark.pagetables.publish.root"
 
@@ -28,9 +29,17 @@ def publish_root(spark: SparkSession) -> str:
 
 
 def publish_table(df: DataFrame, name: str, root: str | None = None) -> str:
-    """Publish ``df`` under ``name``, replacing what readers saw there before."""
-    base = f"{(root or publish_root(df.sparkSession)).rstrip('/')}/{name}"
-    snapshots.write_version(df, base)
+    """Publish ``df`` under ``name``, replacing what readers saw there before.
+
+    The replaced publication stays under ``_replaced``.
+    """
+    spark = df.sparkSession
+    folder = (root or publish_root(spark)).rstrip("/")
+    base, own = f"{folder}/{name}", f"{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{folder}/_incoming/{own}")
+    if session.exists(spark, base):
+        session.move(spark, base, f"{folder}/_replaced/{own}")
+    session.move(spark, f"{folder}/_incoming/{own}", base)
     return base
 
 
@@ -39,7 +48,6 @@ def fetch_published(
 ) -> DataFrame:
     """The most recent publication of ``name``."""
     base = f"{(root or publish_root(spark)).rstrip('/')}/{name}"
-    df = snapshots.read_latest(spark, base, schema)
-    if df is None:
+    if not session.exists(spark, base):
         raise FileNotFoundError(f"nothing published as {name!r}")
-    return df
+    return spark.read.schema(schema).parquet(base)

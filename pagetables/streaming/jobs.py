@@ -27,8 +27,6 @@ from pagetables.schemas import LISTING, LISTING_BATCHES, RAW_POSTINGS, SEARCH_PA
 from pagetables.sources import snapshots
 
 EPOCH = "_epoch"
-# Largest micro-batch (in rows) whose listing keys are broadcast when merging.
-BROADCAST_ROWS = 200_000
 
 
 def _run(stream: DataFrame, fold, checkpoint: str) -> None:
@@ -41,12 +39,12 @@ def _run(stream: DataFrame, fold, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """Arriving files; a micro-batch takes all there are unless told otherwise."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _write_epoch(df: DataFrame, path: str, epoch_id: int, by: list[str]) -> None:
@@ -65,17 +63,12 @@ def merge_stream(
     history: str,
     checkpoint: str,
     normalize: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     worklist: str | None = None,
     stored: DataFrame | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> None:
     """Fold arriving listing rows into the versioned history at ``history``.
 
-    A micro-batch of at most ``broadcast_rows`` rows is merged by broadcasting
-    its keys, so the history is copied without a shuffle; a larger one goes
-    through the full merge, which shuffles history and batch on the key.
-
     With ``worklist`` and ``stored`` (a raw store), each micro-batch also
     writes the current collection work list: history rows whose key matches
     no stored key.
@@ -83,10 +76,8 @@ def merge_stream(
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
         current = snapshots.read_latest(spark, history, LISTING)
-        if current is not None and batch.count() <= broadcast_rows:
-            merged = merge.merge_few_into(current, batch, normalize=normalize)
-        else:
-            merged = merge.merge_listings(current, batch, normalize=normalize)
+        fold_in = merge.merge_listings if current is None else merge.merge_into_history
+        merged = fold_in(current, batch, normalize=normalize)
         version = snapshots.write_version(merged, history)
         if worklist is not None:
             kept = snapshots.read_version(spark, history, version, LISTING)
@@ -97,7 +88,7 @@ def merge_stream(
 
 def extract_cards_stream(
     spark: SparkSession, landing: str, cards: str, rejects: str, checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Extract cards from arriving search pages: cards per ``batch_id`` and a
     rejects side output, each page parsed once per micro-batch."""
@@ -113,7 +104,7 @@ def extract_cards_stream(
 
 def parse_stream(
     spark: SparkSession, landing: str, postings: str, bullets: str, rejects: str,
-    checkpoint: str, files_per_batch: int = 1,
+    checkpoint: str, files_per_batch: int | None = None,
 ) -> None:
     """Parse postings as they are appended to the raw store: postings and
     bullet lists appended per micro-batch, rejects as a side output."""

@@ -1,12 +1,10 @@
-"""Shared fixtures: one local Spark session, the test tables and DuckDB views."""
+"""The local Spark session that all tests share."""
 
 from __future__ import annotations
 
-import datetime
 import os
 import sys
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -14,12 +12,6 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
-TABLE_NAMES = ["listing_batches", "search_pages", "detail_pages", "raw_postings", "batch_files"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,33 +32,3 @@ def spark():
     shared_root(session)
     yield session
     session.stop()
-
-
-def duck(root: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
-    return con
-
-
-def normalize(value):
-    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
-        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(value, float):
-        return round(value, 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    return value
-
-
-def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in r) for r in df.collect()), key=_sort_key)
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in r) for r in con.execute(sql).fetchall()), key=_sort_key)

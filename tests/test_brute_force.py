@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from conftest import data_dir, rows_of
+from table_helpers import data_dir, rows_of
 from pagetables.functions import html as H
 from pagetables.functions.text import WHITESPACE
 from pagetables.plans import listings, pages, stages

@@ -33,3 +33,17 @@ def test_to_int():
     assert to_int("12") == 12
     assert to_int("x") is None
     assert to_int(None) is None
+
+
+def test_cut_file_gives_no_false_record():
+    """Wherever a file is cut off, only whole records come out."""
+    text = 'i,l,t\n0,a,"x ""y""\nz"\r\n1,"b,""",\n2,c,"""d"""\n'
+    whole = split_records(text)
+    assert whole == [["0", "a", 'x "y"\nz'], ["1", 'b,"', None], ["2", "c", '"d"']]
+    for end in range(len(text)):
+        found = split_records(text[:end])
+        assert found == whole[: len(found)]
+
+
+def test_malformed_integers_are_null():
+    assert [to_int(v) for v in ("--5", "-", "", "9999999999", "-7", "²")] == [None, None, None, None, -7, None]

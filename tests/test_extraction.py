@@ -5,7 +5,7 @@ import html as htmllib
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from table_helpers import data_dir, rows_of
 from pagetables.operators import extract
 from pagetables.plans import pages as P
 from pagetables.schemas import SEARCH_PAGES, RAW_POSTINGS

@@ -8,7 +8,7 @@ from html.parser import HTMLParser
 import duckdb
 import pytest
 
-from conftest import data_dir
+from table_helpers import data_dir
 from pagetables.functions import html as H
 
 _INCOMPLETE_TAIL = re.compile(r"<[A-Za-z/!?][^>]*\Z")

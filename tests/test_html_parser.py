@@ -124,3 +124,14 @@ def test_whitespace_only_text_nodes():
 
 def test_line_ends_are_normalized():
     assert H.parse("<p>a\r\nb\rc</p>").text() == "a\nb\nc"
+
+
+def test_references_in_links_and_odd_markup():
+    from pagetables.functions.html import parse
+
+    def elements(html):
+        return [(n.tag, n.attrs) for n in parse(html).iter_elements() if n.tag in ("a", "b")]
+
+    assert elements('<a href="?a=1&currentJobId=5&region=2&amp;x=&copy;">')[0][1]["href"] == "?a=1&currentJobId=5&region=2&x=\u00a9"
+    assert [t for t, _ in elements("<!--><b>x</b><!-- -->")] == ["b"]
+    assert elements("<title><b>x</b></title><textarea><b></textarea>") == []

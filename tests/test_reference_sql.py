@@ -3,7 +3,7 @@ tables, at sf0.01 and on the small table copy with nulls and repeated keys."""
 
 import pytest
 
-from conftest import data_dir, duck, rows_of, sql_rows
+from table_helpers import data_dir, duck, rows_of, sql_rows
 from pagetables.plans import listings as L
 from pagetables.plans import postings as P
 from pagetables.plans import stages as S

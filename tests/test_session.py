@@ -10,7 +10,7 @@ import subprocess
 import sys
 import textwrap
 
-from conftest import REPO
+from table_helpers import REPO
 
 SCRIPT = textwrap.dedent(
     """

@@ -10,7 +10,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_helpers import rows_of
 from pagetables.operators import dedup, joins, numbering
 from pagetables.schemas import LISTING
 

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from table_helpers import data_dir, rows_of
 from pagetables import session
 from pagetables.plans import listings, pages, stages
 from pagetables.schemas import LISTING
@@ -78,7 +78,7 @@ def test_end_to_end_replay_and_restart(spark):
     restarted = session.new_run_dir(spark, "t-e2e-restart")
     layout = stages.Layout(restarted)
     stages.run_list_stage(spark, root, layout)
-    session.touch(spark, f"{restarted}/_stages/a/list/_SUCCESS")
+    session.touch(spark, f"{restarted}/_stages/a/1/list/_SUCCESS")
     resumed = stages.run_end_to_end(spark, root, restarted, run_id="a")
     assert rows_of(resumed) == rows_of(first)
 

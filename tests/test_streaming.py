@@ -4,7 +4,7 @@ resume from their checkpoints."""
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from table_helpers import data_dir, rows_of
 from pagetables import session
 from pagetables.operators import merge
 from pagetables.plans import pages, postings, stages
@@ -20,13 +20,13 @@ def _land(df, landing, column, parts):
         df.where(F.abs(F.xxhash64(column)) % parts == k).write.parquet(f"{landing}/part-{k:03d}")
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, jobs.BROADCAST_ROWS])
-def test_merge_stream_equals_batch_after_restart(spark, broadcast_rows):
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_merge_stream_equals_batch_after_restart(spark, files_per_batch):
     root = data_dir("odd")
     base = session.new_run_dir(spark, "t-stream-merge")
     rows = read_table(spark, root, "listing_batches")
     _land(rows.where(F.col("batch_id") % 2 == 1), f"{base}/landing", "loaded_at", 2)
-    run = dict(broadcast_rows=broadcast_rows)
+    run = dict(files_per_batch=files_per_batch)
     jobs.merge_stream(spark, f"{base}/landing/*", f"{base}/history", f"{base}/cp", **run)
     _land(rows.where(F.col("batch_id") % 2 == 0), f"{base}/landing2", "loaded_at", 2)
     for k in range(2):
@@ -74,20 +74,20 @@ def test_parse_stream_equals_batch(spark):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_merge_few_into_equals_full_merge(spark, scale):
+def test_merge_into_history_equals_full_merge(spark, scale):
     rows = read_table(spark, data_dir(scale), "listing_batches")
     older = rows.where(F.col("batch_id") % 3 != 1)
     history = merge.merge_listings(None, older)
     late = rows.where(F.col("batch_id") % 3 == 1)
-    got = merge.merge_few_into(history, late)
+    got = merge.merge_into_history(history, late)
     assert rows_of(got) == rows_of(merge.merge_listings(history, late))
     assert rows_of(got) == rows_of(merge.merge_listings(None, rows))
 
 
-def test_merge_few_into_does_not_shuffle_history(spark):
+def test_merge_into_history_does_not_shuffle_history(spark):
     root = data_dir("sf0.01")
     history = spark.read.schema(LISTING).parquet(f"{root}/listing_batches.parquet")
     batch = read_table(spark, root, "listing_batches").where(F.col("batch_id") == 1)
-    plan = merge.merge_few_into(history, batch)._jdf.queryExecution().executedPlan().toString()
+    plan = merge.merge_into_history(history, batch)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan
