@@ -29,9 +29,9 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     Texts without characters have no perplexity and go.
     """
     score, limited = perplexities(spark, docs, trusted_labels(spark, root))
-    # One row for each language, so that texts are not shuffled to find their limit.
+    # A row for each language code is broadcast, so that texts are not shuffled by language.
     limits = limited.groupBy(F.col("lang").alias("_lang")).agg(F.first("limit").alias("_limit"))
-    scored = docs.withColumn("_score", score).join(limits, F.col("lang").eqNullSafe(F.col("_lang")))
+    scored = docs.withColumn("_score", score).join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("_lang")))
     return scored.where("_score <= _limit").select(*docs.columns)
 
 
