@@ -19,20 +19,21 @@ from pagetables.llm.bpe import decode_tokens, encode_texts
 from pagetables.llm.contamination import without_matches
 from pagetables.llm.near_duplicates import without_near_duplicates
 from pagetables.llm.personal_data import mask_personal_data
-from pagetables.llm.queries import perplexities, table, tokenizer_file, trusted_labels
+from pagetables.llm.queries import fluency, table, tokenizer_file, trusted_labels
 from pagetables.session import new_run_dir
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that a model of trusted text finds unlikely for their language.
 
-    Texts without characters have no perplexity and go.
+    Texts without words have no perplexity and go.
     """
-    score, limited = perplexities(spark, docs, trusted_labels(spark, root))
-    # A row for each language code is broadcast, so that texts are not shuffled by language.
-    limits = limited.groupBy(F.col("lang").alias("_lang")).agg(F.first("limit").alias("_limit"))
-    scored = docs.withColumn("_score", score).join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("_lang")))
-    return scored.where("_score <= _limit").select(*docs.columns)
+    # Written, so that Spark knows the size of the list and shuffles texts only if it is large.
+    path = new_run_dir(spark, "unlikely")
+    judged = fluency(docs, trusted_labels(spark, root))
+    judged.where("not kept").select(F.struct("doc_id", "lang", "text_key").alias("_row")).distinct().write.parquet(path)
+    row = F.struct("doc_id", "lang", F.xxhash64("text").alias("text_key"))
+    return docs.join(spark.read.parquet(path), row.eqNullSafe(F.col("_row")), "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

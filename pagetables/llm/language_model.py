@@ -1,153 +1,223 @@
 """Quality by perplexity under a Kneser-Ney model of trusted text.
 
-The model predicts characters from the three before them.  Characters fall
-into ``SYMBOLS`` classes, so there are at most ``SYMBOLS ** ORDER`` n-grams and
-the finished table is small enough for every worker, however much text it was
-counted on.  Counting covers all trusted text: every task counts its share, and
-the counts are summed by n-gram over the cluster.
+The model predicts each word from the one before it.  A text is read as a circle
+closed by one boundary mark, so every word is predicted once and predicts once.
+
+The log probability of a text is a sum of weights over its words and pairs of
+words.  A word's weight covers its own probability and, as the word before, what
+it leaves to words it was not seen with; a pair that was seen has a weight for the
+difference.  So texts are scored by joining their words and pairs with a table of
+weights, and both tables may be of any size.
+
+Pairs found once, and words found after one other word only, give all they have
+to the lower order.  Their weights are zero and need no row.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagetables.llm.batches import slices, text_column
+from pagetables.llm.batches import slices
 from pagetables.operators.arrow import ship_package
+from pagetables.session import new_run_dir
+
+# Bits of the filter that spares texts the join of words without a weight.  Its size
+# is fixed (32 MB): with a larger model it lets more through, and results stay the same.
+FILTER_BITS = 1 << 28
+_BITMAP = 1 << 15  # bits in one of Spark's bitmaps
+# Text whose words are gathered before they are joined.
+SLICE_BYTES = 8 << 20
+# Words of ordinary text added to each text before it is compared with the limit, as
+# the perplexity of a few words says little.
+ORDINARY_WORDS = 50
 
-ORDER = 4
-# White space, a-z, capitals, digits, full stop, comma, 8 classes of other ASCII, 12 beyond it.
-SYMBOLS = 1 + 26 + 1 + 1 + 2 + 8 + 12
-
-
-def _classes() -> np.ndarray:
-    """The class of every code point below 0x10000."""
-    table = np.arange(0x10000) % 12 + 39
-    for code in range(0x10000):
-        char = chr(code)
-        if char.isspace():
-            table[code] = 0
-        elif "a" <= char <= "z":
-            table[code] = code - 96
-        elif char.isupper():
-            table[code] = 27
-        elif char.isdecimal():
-            table[code] = 28
-        elif code < 128:
-            table[code] = {".": 29, ",": 30}.get(char, 31 + code % 8)
-    return table.astype(np.int32)
-
-
-class Grams:
-    """Cuts texts into n-gram numbers, with white space before each text."""
-
-    def __init__(self):
-        self.classes = _classes()
-
-    def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """N-gram numbers of all texts in a row, and how many each text has."""
-        texts = [t or "" for t in texts]
-        gap = " " * (ORDER - 1)
-        codes = np.frombuffer((gap + gap.join(texts)).encode("utf-32-le", "replace"), np.uint32)
-        symbols = self.classes[np.where(codes < 0x10000, codes, codes & 0xFF | 0xE000)]
-        size = len(symbols) - ORDER + 1
-        grams = np.zeros(size, np.int32)
-        for i in range(ORDER):
-            grams = grams * SYMBOLS + symbols[i : i + size]
-        # Leave out the n-grams that end in the gap after a text.
-        lengths = np.array([len(t) for t in texts])
-        ends = np.cumsum(lengths + ORDER - 1)[:-1]
-        inside = np.ones(size, bool)
-        for i in range(1, ORDER):
-            inside[ends - i] = False
-        return grams[inside], lengths
-
-
-def count_grams(texts: DataFrame, text: str = "text") -> np.ndarray:
-    """Counts of all n-grams in the texts, indexed by n-gram number."""
+
+def word_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the word before and the word, for all texts in a row, and how many each has.
+
+    A text of n words has n + 1 pairs, and one without words has none.
+    """
+    words, counts = [], []
+    for text in texts:
+        own = (text or "").split()
+        if own:
+            words += own
+            words.append("")
+        counts.append(len(own) + 1 if own else 0)
+    hashes = pd.util.hash_array(np.array(words, object)).view(np.int64)
+    return np.roll(hashes, 1), hashes, np.array(counts, np.int64)
+
+
+def count_pairs(texts: DataFrame, text: str = "text") -> DataFrame:
+    """``before``, ``word`` and ``n``, how often the pair stands in the texts."""
     ship_package(texts.sparkSession)
 
     def count(batches):
-        grams, total = Grams(), np.zeros(SYMBOLS**ORDER, np.int64)
         for batch in batches:
-            for piece in slices(batch.column(0)):
-                numbers, times = np.unique(grams.of(piece.to_pylist())[0], return_counts=True)
-                total[numbers] += times
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"gram": seen, "n": total[seen]})
-
-    summed = texts.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    found = summed.toArrow()
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    counts[found["gram"].to_numpy()] = found["n"].to_numpy()
-    return counts
-
-
-def kneser_ney(counts: np.ndarray, symbols: int = SYMBOLS) -> np.ndarray:
-    """Interpolated modified Kneser-Ney probabilities of each n-gram's last symbol.
-
-    ``counts`` and the result have one axis for each symbol of the n-gram.  The
-    highest order uses the counts, and each lower one the number of different
-    symbols found before the shorter n-gram.  Each order takes a discount for
-    counts of one, two and more, and gives it to the next lower order.
-    """
-    orders = [counts]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(axis=0))
-    lower = np.full(symbols, 1 / symbols, np.float32)
-    for count in reversed(orders):
-        n1, n2, n3, n4 = (max(int((count == k).sum()), 1) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
-        taken = discounts.astype(np.float32)[np.minimum(count, 3)]
-        total = count.sum(axis=-1, keepdims=True).astype(np.float32)
-        seen = total > 0
-        own = (count - taken) / np.where(seen, total, 1)
-        rest = np.where(seen, taken.sum(axis=-1, keepdims=True) / np.where(seen, total, 1), 1)
-        lower = (own + rest * lower).astype(np.float32)
-    return lower
+            for piece in slices(batch.column(0), SLICE_BYTES):
+                before, word, _ = word_pairs(piece.to_pylist())
+                _, first, times = np.unique((before << 1) ^ word, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"before": before[first], "word": word[first], "n": times})
+
+    found = texts.select(text).mapInArrow(count, "before long, word long, n long")
+    return found.groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, text: str = "text") -> np.ndarray:
-    """Log probabilities by n-gram number, from all rows of ``texts``."""
-    counts = count_grams(texts, text).reshape((SYMBOLS,) * ORDER)
-    return np.log(kneser_ney(counts)).ravel()
+def _discount(table: DataFrame, count: str) -> tuple[Column, dict]:
+    """What is taken from counts of one, two and more, and the table's rows and total."""
+    times = [F.count_if(F.col(count) == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
+    found = table.agg(*times, F.count("*").alias("rows"), F.sum(count).alias("total")).first().asDict()
+    n1, n2, n3, n4 = (max(found[f"n{k}"], 1) for k in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    two, more = (min(max(d, 0.1), top) for d, top in ((2 - 3 * y * n3 / n2, 1.9), (3 - 4 * y * n4 / n3, 2.9)))
+    return F.when(F.col(count) == 1, 1.0).when(F.col(count) == 2, two).otherwise(more), found
 
 
-def perplexity(spark: SparkSession, model: np.ndarray, text: Column | str) -> Column:
-    """Perplexity per character; null for a null or empty text."""
-    shared = spark.sparkContext.broadcast(model)
+def _written(table: DataFrame, label: str) -> DataFrame:
+    path = new_run_dir(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
-    def make():
-        grams, logs = Grams(), shared.value
 
-        def score(texts):
-            numbers, lengths = grams.of(texts)
-            sums = np.concatenate([[0.0], np.cumsum(logs[numbers], dtype=np.float64)])
-            ends = np.cumsum(lengths)
-            totals = sums[ends] - sums[ends - lengths]
-            return [float(np.exp(-t / n)) if n else None for t, n in zip(totals, lengths.tolist())]
+def train(texts: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
+    """Weights (``gram``, ``weight``) of words and pairs, and the log probability of an unknown word.
 
-        return score
+    Interpolated modified Kneser-Ney: pairs use their counts, and words the number
+    of different words found before them.  All rows of ``texts`` are counted.
+    """
+    pairs = _written(count_pairs(texts, text), "pairs")
+    taken, _ = _discount(pairs, "n")
+    own = pairs.where("n > 1").withColumn("own", F.col("n") - taken)
+    words = _written(pairs.groupBy("word").agg(F.count("*").alias("met"), F.sum("n").alias("times")), "words")
+    less, all_words = _discount(words, "met")
+    total = all_words["total"] or 1
+    given = words.agg(F.sum(less)).first()[0] or 1
+    unknown = given / total / (all_words["rows"] + 1)
+
+    shares = own.groupBy(F.col("before").alias("word")).agg(F.sum("own").alias("own"))
+    words = _written(
+        words.join(shares, "word", "left").where("met > 1 or own is not null").select(
+            "word", "times", ((F.col("met") - less) / total + unknown).alias("p"),
+            (1 - F.coalesce("own", F.lit(0.0)) / F.col("times")).alias("left"),
+        ),
+        "word-weights",
+    )
+    before = words.select(F.col("word").alias("before"), "times", "left")
+    seen = own.join(before, "before").join(words.select("word", "p"), "word", "left")
+    lower = F.col("left") * F.coalesce("p", F.lit(unknown))
+    gram = F.shiftleft("before", 1).bitwiseXOR(F.col("word"))
+    weights = words.select(F.col("word").alias("gram"), F.log(F.col("p") / unknown * F.col("left")).alias("weight")).union(
+        seen.select(gram, F.log1p(F.col("own") / F.col("times") / lower))
+    )
+    return _written(weights, "weights"), math.log(unknown)
 
-    return text_column(spark, text, make, T.DoubleType())
+
+def _filter_of(weights: DataFrame) -> np.ndarray:
+    """A bit for each remainder of a gram that has a weight."""
+    place = F.col("gram").bitwiseAND(F.lit(FILTER_BITS - 1))
+    maps = weights.groupBy(F.shiftright(place, 15).alias("map")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND(F.lit(_BITMAP - 1))).alias("bits")
+    )
+    bits = np.zeros((FILTER_BITS // _BITMAP, _BITMAP // 8), np.uint8)
+    for row in maps.toArrow().to_pylist():
+        bits[row["map"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def perplexity(documents: DataFrame, model: tuple[DataFrame, float], text: str = "text") -> DataFrame:
+    """The columns of ``documents`` but the text, with ``n_predicted`` and ``perplexity``.
+
+    ``n_predicted`` counts the words and the end of the text.  Null texts and texts
+    without words have 0 and a null perplexity.
+
+    Each slice of documents sends every word and pair once, with the numbers of the
+    documents that hold it, and one row about the documents themselves.
+    """
+    weights, unknown = model
+    spark = documents.sparkSession
+    ship_package(spark)
+    known = spark.sparkContext.broadcast(_filter_of(weights))
+    columns = [c for c in documents.columns if c != text]
+    about = documents.select(F.struct(*columns).alias("about"), F.col(text).alias("text"))
+    schema = (
+        T.StructType().add("slice", T.LongType()).add("gram", T.LongType()).add("docs", T.ArrayType(T.IntegerType()))
+        .add("counts", T.ArrayType(T.LongType())).add("about", T.ArrayType(about.schema["about"].dataType))
+    )
+
+    def gather(batches):
+        bits, number = known.value, TaskContext.get().partitionId() << 32
+        for batch in batches:
+            start = 0
+            for piece in slices(batch.column(1), SLICE_BYTES):
+                rows = batch.column(0).slice(start, len(piece))
+                start += len(piece)
+                number += 1
+                before, word, counts = word_pairs(piece.to_pylist())
+                grams = np.concatenate([word, (before << 1) ^ word])
+                docs = np.tile(np.repeat(np.arange(len(piece), dtype=np.int32), counts), 2)
+                place = grams & (FILTER_BITS - 1)
+                held = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+                grams, docs = grams[held], docs[held]
+                order = np.argsort(grams, kind="stable")
+                grams, docs = grams[order], docs[order]
+                begins = np.flatnonzero(np.diff(grams, prepend=grams[:1] - 1))
+                # The last row is about the documents; its number serves as a gram without a weight.
+                ends = np.array([*begins, len(docs), len(docs) + len(piece)], np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(len(begins) + 1, number)), pa.array(np.append(grams[begins], number)),
+                        pa.ListArray.from_arrays(ends, np.append(docs, np.arange(len(piece), dtype=np.int32))),
+                        pa.array([None] * len(begins) + [counts], pa.list_(pa.int64())),
+                        pa.concat_arrays([
+                            pa.nulls(len(begins), pa.list_(rows.type)),
+                            pa.ListArray.from_arrays(np.array([0, len(piece)], np.int32), rows),
+                        ]),
+                    ],
+                    names=schema.names,
+                )
+
+    gathered = about.mapInArrow(gather, schema).join(weights, "gram", "left")
+    each = gathered.select("slice", "weight", "counts", "about", F.posexplode("docs").alias("at", "doc")).select(
+        "slice", "doc", F.when(F.col("about").isNull(), F.col("weight")).alias("weight"),
+        F.get("counts", "at").alias("n"), F.get("about", "at").alias("about"),
+    )
+    summed = each.groupBy("slice", "doc").agg(
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"), F.max("n").alias("n"), F.max("about").alias("about")
+    )
+    value = F.when(F.col("n") > 0, F.exp(-F.col("weight") / F.col("n") - unknown))
+    return summed.select("about.*", F.col("n").alias("n_predicted"), value.alias("perplexity"))
 
 
 def with_limits(
-    scored: DataFrame, trusted: DataFrame, quantile: float, slack: float, doc_id: str = "doc_id", lang: str = "lang"
+    scored: DataFrame, trusted: DataFrame, quantile: float, slack: float, lang: str = "lang"
 ) -> DataFrame:
-    """Add ``limit``, the highest perplexity accepted in a row's language.
+    """Add ``adjusted``, the perplexity after some ordinary words, and ``limit``, the highest accepted.
 
-    It is the given quantile over the language's trusted documents times
-    ``slack``.  A language without trusted documents takes the limit over all;
-    it is null when nothing at all is trusted.
+    ``trusted`` holds rows of ``scored`` that the model has not seen.  The limit is
+    the given quantile over those in a row's language times ``slack``.  A language
+    without any takes the limit over all; it is null when there are none at all.
     """
-    known = scored.join(trusted.select(doc_id), doc_id, "left_semi")
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack
-    own = known.groupBy(F.col(lang).alias("_lang")).agg(limit.alias("_limit"))
-    return scored.join(own, F.col(lang).eqNullSafe(F.col("_lang")), "left").select(
-        *scored.columns, F.coalesce("_limit", known.agg(limit).scalar()).alias("limit")
-    )
+    trusted = trusted.where("n_predicted > 0")
+    n, log = F.col("n_predicted"), F.log("perplexity")
+    mean = (F.sum(log * n) / F.sum(n)).alias("_mean")
+    adjusted = F.exp((log * n + F.col("_mean") * ORDINARY_WORDS) / (n + ORDINARY_WORDS))
+    limit = (F.percentile_approx(adjusted, F.lit(quantile), F.lit(10_000)) * slack).alias("_limit")
+
+    means = trusted.groupBy(F.col(lang).alias("_lang")).agg(mean)
+    same = F.col(lang).eqNullSafe(F.col("_lang"))
+    own = trusted.join(means, same).groupBy("_lang").agg(F.first("_mean").alias("_mean"), limit)
+    everywhere = trusted.agg(mean).first()[0]
+    overall = trusted.withColumn("_mean", F.lit(everywhere).cast("double")).agg(limit).first()[0]
+    filled = scored.join(own, same, "left").withColumns({
+        "_mean": F.coalesce("_mean", F.lit(everywhere).cast("double")),
+        "limit": F.coalesce("_limit", F.lit(overall).cast("double")),
+    })
+    return filled.select(*scored.columns, F.coalesce(adjusted, "perplexity").alias("adjusted"), "limit")

@@ -22,7 +22,7 @@ from pagetables.llm.sharding import assign_shards
 from pagetables.llm.tokens import count_tokens
 from pagetables.llm.urls import Rule, filter_urls
 from pagetables.llm.weak_supervision import judge_quality
-from pagetables.session import spark_checkpoint
+from pagetables.session import new_run_dir
 
 LICENSE_PHRASES = [
     ("under the mit license", "mit"),
@@ -103,18 +103,29 @@ def trusted_labels(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "labels").where("quality = 1 and toxic = 0").select("doc_id")
 
 
-def perplexities(spark: SparkSession, documents: DataFrame, trusted: DataFrame) -> tuple[Column, DataFrame]:
-    """The perplexity column by a model of trusted text, and each document's with its limit."""
-    model = language_model.train(documents.join(trusted, "doc_id", "left_semi"))
-    score = language_model.perplexity(spark, model, "text")
-    scored = spark_checkpoint(documents.select("doc_id", "lang", score.alias("perplexity")))
-    return score, language_model.with_limits(scored, trusted, QUANTILE, SLACK)
+def fluency(documents: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Id, language, text hash and perplexity of each document, its limit, and whether it is kept.
+
+    The model is trained on one half of the trusted texts, and the other half, new to
+    it, sets the limits.  Equal texts are in the same half.  Texts without words are
+    not kept; when no trusted text sets a limit, all others are.
+    """
+    keyed = documents.select("doc_id", "lang", F.xxhash64("text").alias("text_key"), "text")
+    held_out = F.col("text_key").bitwiseAND(F.lit(1)) == 1
+    model = language_model.train(keyed.where(~held_out).join(trusted, "doc_id", "left_semi"))
+    path = new_run_dir(documents.sparkSession, "perplexity")
+    language_model.perplexity(keyed, model).write.parquet(path)
+    scored = documents.sparkSession.read.parquet(path)
+    unseen = scored.where(held_out).join(trusted, "doc_id", "left_semi")
+    limited = language_model.with_limits(scored, unseen, QUANTILE, SLACK)
+    fluent = F.col("perplexity").isNotNull() & F.coalesce(F.col("adjusted") <= F.col("limit"), F.lit(True))
+    return limited.withColumn("kept", fluent)
 
 
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of each document, its language's limit, and whether it is kept."""
-    _, limited = perplexities(spark, table(spark, root, "documents"), trusted_labels(spark, root))
-    return limited.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)))
+    judged = fluency(table(spark, root, "documents"), trusted_labels(spark, root))
+    return judged.select("doc_id", "lang", "perplexity", "adjusted", "limit", "kept")
 
 
 def voted_quality(spark: SparkSession, root: str) -> DataFrame:

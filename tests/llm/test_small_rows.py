@@ -5,6 +5,8 @@ All texts, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -12,7 +14,7 @@ from pagetables.llm import queries
 from pagetables.llm.bpe import decode_tokens, encode_texts
 from pagetables.llm.components import connected_components
 from pagetables.llm.contamination import benchmark_matches, without_matches
-from pagetables.llm.language_model import kneser_ney, perplexity, train
+from pagetables.llm.language_model import perplexity, train
 from pagetables.llm.licenses import scan_licenses
 from pagetables.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from pagetables.llm.personal_data import find_personal_data, mask_personal_data
@@ -69,16 +71,56 @@ def test_longest_first_uses_the_least_loaded_shard():
     assert longest_first([(5, "a"), (4, "b"), (3, "c"), (3, "d")], 2) == {"a": 0, "b": 1, "c": 1, "d": 0}
 
 
-def test_probabilities_sum_to_one():
-    counts = np.random.default_rng(1).poisson(0.4, (5, 5, 5))
-    assert np.allclose(kneser_ney(counts, 5).sum(axis=-1), 1, atol=1e-5)
-
-
-def test_perplexity_is_lower_for_text_like_the_trusted(spark, documents):
-    model = train(documents(["the cat sat on the mat and the dog sat too"] * 3))
-    table = documents(["the dog sat", "XQ## 77 ||", "", None])
-    scores = [r[0] for r in table.select("doc_id", perplexity(spark, model, "text").alias("p")).orderBy("doc_id").select("p").collect()]
-    assert scores[0] < scores[1] and scores[2:] == [None, None]
+def brute_force_model(texts):
+    """The probability of a word after another one, by the textbook formula."""
+    circles = [["", *t.split()] for t in texts if t.split()]
+    pairs = Counter((c[i - 1], c[i]) for c in circles for i in range(len(c)))
+    met, times = Counter(w for _, w in pairs), Counter()
+    for (v, _), n in pairs.items():
+        times[v] += n
+
+    def discounts(counts):
+        n1, n2, n3, n4 = (max(list(counts).count(k), 1) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        more = [min(max(2 - 3 * y * n3 / n2, 0.1), 1.9), min(max(3 - 4 * y * n4 / n3, 0.1), 2.9)]
+        return lambda n: 0 if not n else [1, *more][min(n, 3) - 1]
+
+    of_pair, of_word = discounts(pairs.values()), discounts(met.values())
+    unknown = sum(map(of_word, met.values())) / len(pairs) / (len(met) + 1)
+    word = lambda w: (met[w] - of_word(met[w])) / len(pairs) + unknown
+
+    def probability(v, w):
+        if not times[v]:
+            return word(w)
+        left = sum(of_pair(n) for (x, _), n in pairs.items() if x == v) / times[v]
+        return (pairs[v, w] - of_pair(pairs[v, w])) / times[v] + left * word(w)
+
+    return probability, list(met)
+
+
+def test_perplexity_equals_brute_force(spark, documents):
+    rng = np.random.default_rng(1)
+    make = lambda n: " ".join("abcdefghijklmnopqrst"[i] for i in rng.geometric(0.2, n).clip(1, 20) - 1)
+    trusted = [make(n) for n in (1, 5, 40, 200, 300)] + ["a b", "a b", "", None]
+    probability, words = brute_force_model([t or "" for t in trusted])
+    for before in ("a", "", "never seen"):
+        assert np.isclose(sum(probability(before, w) for w in [*words, "unknown"]), 1)
+    texts = [make(60), "a", "a b zz \u00fc zz", trusted[3], trusted[3], "", " \n", None]
+    found = perplexity(documents(texts).select("doc_id", "text"), train(documents(trusted))).orderBy("doc_id").collect()
+    for text, row in zip(texts, found, strict=True):
+        circle = ["", *(text or "").split()]
+        logs = [np.log(probability(circle[i - 1], circle[i])) for i in range(len(circle))]
+        assert row.n_predicted == (len(circle) if len(circle) > 1 else 0)
+        assert row.perplexity is None if len(circle) == 1 else np.isclose(row.perplexity, np.exp(-np.mean(logs)))
+
+
+@pytest.mark.parametrize("trusted", [[], [0, 1, 2]])
+def test_fluency_of_odd_rows(spark, documents, trusted):
+    """Without trusted text there is no limit, and only texts without words go."""
+    labels = spark.createDataFrame([(i,) for i in trusted], "doc_id long")
+    found = {r.doc_id: r.kept for r in queries.fluency(documents(TEXTS), labels).collect()}
+    assert len(found) == len(TEXTS) and not any(found[i] for i in (0, 1, 2)) and all(found[i] for i in (3, 4, 5))
+    assert queries.fluency(documents([]), labels).count() == 0
 
 
 def test_personal_data_by_checksum_and_context(documents):
