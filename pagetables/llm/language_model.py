@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pagetables.llm.batches import slices
 from pagetables.operators.arrow import ship_package
@@ -33,27 +32,30 @@ from pagetables.session import new_run_dir
 # is fixed (32 MB): with a larger model it lets more through, and results stay the same.
 FILTER_BITS = 1 << 28
 _BITMAP = 1 << 15  # bits in one of Spark's bitmaps
-# Text whose words are gathered before they are joined.
-SLICE_BYTES = 8 << 20
+# Text, and documents, whose words are gathered before they are joined.
+SLICE_BYTES, SLICE_ROWS = 16 << 20, 1 << 15
 # Words of ordinary text added to each text before it is compared with the limit, as
 # the perplexity of a few words says little.
 ORDINARY_WORDS = 50
 
 
-def word_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the word before and the word, for all texts in a row, and how many each has.
 
     A text of n words has n + 1 pairs, and one without words has none.
     """
-    words, counts = [], []
-    for text in texts:
-        own = (text or "").split()
-        if own:
-            words += own
-            words.append("")
-        counts.append(len(own) + 1 if own else 0)
-    hashes = pd.util.hash_array(np.array(words, object)).view(np.int64)
-    return np.roll(hashes, 1), hashes, np.array(counts, np.int64)
+    hashes, counts = [], []
+    for piece in slices(texts):
+        words = []
+        for text in piece.to_pylist():
+            own = (text or "").split()
+            if own:
+                words += own
+                words.append("")
+            counts.append(len(own) + 1 if own else 0)
+        hashes.append(pd.util.hash_array(np.array(words, object)).view(np.int64))
+    word = np.concatenate(hashes)
+    return np.roll(word, 1), word, np.array(counts, np.int64)
 
 
 def count_pairs(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -63,7 +65,7 @@ def count_pairs(texts: DataFrame, text: str = "text") -> DataFrame:
     def count(batches):
         for batch in batches:
             for piece in slices(batch.column(0), SLICE_BYTES):
-                before, word, _ = word_pairs(piece.to_pylist())
+                before, word, _ = word_pairs(piece)
                 _, first, times = np.unique((before << 1) ^ word, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"before": before[first], "word": word[first], "n": times})
 
@@ -71,14 +73,16 @@ def count_pairs(texts: DataFrame, text: str = "text") -> DataFrame:
     return found.groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
-def _discount(table: DataFrame, count: str) -> tuple[Column, dict]:
-    """What is taken from counts of one, two and more, and the table's rows and total."""
-    times = [F.count_if(F.col(count) == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
-    found = table.agg(*times, F.count("*").alias("rows"), F.sum(count).alias("total")).first().asDict()
-    n1, n2, n3, n4 = (max(found[f"n{k}"], 1) for k in (1, 2, 3, 4))
+def _tally(count: str) -> list[Column]:
+    return [F.count_if(F.col(count) == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
+
+
+def _discount(count: str, tally: dict) -> Column:
+    """What is taken from counts of one, two and more."""
+    n1, n2, n3, n4 = (max(tally[f"n{k}"] or 0, 1) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
     two, more = (min(max(d, 0.1), top) for d, top in ((2 - 3 * y * n3 / n2, 1.9), (3 - 4 * y * n4 / n3, 2.9)))
-    return F.when(F.col(count) == 1, 1.0).when(F.col(count) == 2, two).otherwise(more), found
+    return F.when(F.col(count) == 1, 1.0).when(F.col(count) == 2, two).otherwise(more)
 
 
 def _written(table: DataFrame, label: str) -> DataFrame:
@@ -93,11 +97,15 @@ def train(texts: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
     Interpolated modified Kneser-Ney: pairs use their counts, and words the number
     of different words found before them.  All rows of ``texts`` are counted.
     """
-    pairs = _written(count_pairs(texts, text), "pairs")
-    taken, _ = _discount(pairs, "n")
-    own = pairs.where("n > 1").withColumn("own", F.col("n") - taken)
-    words = _written(pairs.groupBy("word").agg(F.count("*").alias("met"), F.sum("n").alias("times")), "words")
-    less, all_words = _discount(words, "met")
+    pairs = count_pairs(texts, text)
+    by_word = pairs.groupBy("word").agg(F.count("*").alias("met"), F.sum("n").alias("times"), *_tally("n"))
+    # Both parts come from one shuffle.  Pairs found once are only counted.
+    counts = _written(pairs.where("n > 1").unionByName(by_word, allowMissingColumns=True), "counts")
+    words = counts.where("met is not null").select("word", "met", "times", "n1", "n2", "n3", "n4")
+    taken = _discount("n", words.agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in (1, 2, 3, 4)]).first().asDict())
+    own = counts.where("n > 1").select("before", "word", (F.col("n") - taken).alias("own"))
+    all_words = words.agg(*_tally("met"), F.count("*").alias("rows"), F.sum("met").alias("total")).first().asDict()
+    less = _discount("met", all_words)
     total = all_words["total"] or 1
     given = words.agg(F.sum(less)).first()[0] or 1
     unknown = given / total / (all_words["rows"] + 1)
@@ -132,68 +140,68 @@ def _filter_of(weights: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def perplexity(documents: DataFrame, model: tuple[DataFrame, float], text: str = "text") -> DataFrame:
-    """The columns of ``documents`` but the text, with ``n_predicted`` and ``perplexity``.
+def perplexity(texts: DataFrame, model: tuple[DataFrame, float]) -> DataFrame:
+    """``key``, ``n_predicted`` and ``perplexity`` of texts with the columns ``key`` (long) and ``text``.
 
-    ``n_predicted`` counts the words and the end of the text.  Null texts and texts
-    without words have 0 and a null perplexity.
+    Rows with one key must have one text, and give one row.  ``n_predicted`` counts
+    the words and the end of the text.  Null texts and texts without words have 0 and
+    a null perplexity.
 
-    Each slice of documents sends every word and pair once, with the numbers of the
-    documents that hold it, and one row about the documents themselves.
+    Each slice of texts sends every word and pair once, with the numbers of the texts
+    that hold it, and one row with the keys and lengths of the texts.
     """
     weights, unknown = model
-    spark = documents.sparkSession
+    spark = texts.sparkSession
     ship_package(spark)
     known = spark.sparkContext.broadcast(_filter_of(weights))
-    columns = [c for c in documents.columns if c != text]
-    about = documents.select(F.struct(*columns).alias("about"), F.col(text).alias("text"))
-    schema = (
-        T.StructType().add("slice", T.LongType()).add("gram", T.LongType()).add("docs", T.ArrayType(T.IntegerType()))
-        .add("counts", T.ArrayType(T.LongType())).add("about", T.ArrayType(about.schema["about"].dataType))
-    )
 
     def gather(batches):
         bits, number = known.value, TaskContext.get().partitionId() << 32
         for batch in batches:
             start = 0
-            for piece in slices(batch.column(1), SLICE_BYTES):
-                rows = batch.column(0).slice(start, len(piece))
+            cut = (batch.column(1).slice(i, SLICE_ROWS) for i in range(0, len(batch), SLICE_ROWS))
+            for piece in (p for rows in cut for p in slices(rows, SLICE_BYTES)):
+                keys = batch.column(0).slice(start, len(piece)).to_numpy()
                 start += len(piece)
                 number += 1
-                before, word, counts = word_pairs(piece.to_pylist())
-                grams = np.concatenate([word, (before << 1) ^ word])
-                docs = np.tile(np.repeat(np.arange(len(piece), dtype=np.int32), counts), 2)
-                place = grams & (FILTER_BITS - 1)
-                held = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-                grams, docs = grams[held], docs[held]
+                before, word, counts = word_pairs(piece)
+                texts_of = np.repeat(np.arange(len(piece), dtype=np.int16), counts)
+                held_grams, held_in = [], []
+                for grams in (word, (before << 1) ^ word):
+                    place = grams & (FILTER_BITS - 1)
+                    held = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+                    held_grams.append(grams[held])
+                    held_in.append(texts_of[held])
+                grams, docs = np.concatenate(held_grams), np.concatenate(held_in)
                 order = np.argsort(grams, kind="stable")
                 grams, docs = grams[order], docs[order]
                 begins = np.flatnonzero(np.diff(grams, prepend=grams[:1] - 1))
-                # The last row is about the documents; its number serves as a gram without a weight.
+                # The last row is about the texts; its number serves as a gram without a weight.
                 ends = np.array([*begins, len(docs), len(docs) + len(piece)], np.int32)
+                about = np.stack([keys, counts], axis=1).ravel()
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(len(begins) + 1, number)), pa.array(np.append(grams[begins], number)),
-                        pa.ListArray.from_arrays(ends, np.append(docs, np.arange(len(piece), dtype=np.int32))),
-                        pa.array([None] * len(begins) + [counts], pa.list_(pa.int64())),
-                        pa.concat_arrays([
-                            pa.nulls(len(begins), pa.list_(rows.type)),
-                            pa.ListArray.from_arrays(np.array([0, len(piece)], np.int32), rows),
-                        ]),
+                        pa.ListArray.from_arrays(ends, np.append(docs, np.arange(len(piece), dtype=np.int16))),
+                        pa.array([None] * len(begins) + [about], pa.list_(pa.int64())),
                     ],
-                    names=schema.names,
+                    names=["slice", "gram", "docs", "about"],
                 )
 
-    gathered = about.mapInArrow(gather, schema).join(weights, "gram", "left")
-    each = gathered.select("slice", "weight", "counts", "about", F.posexplode("docs").alias("at", "doc")).select(
+    schema = "slice long, gram long, docs array<smallint>, about array<long>"
+    gathered = texts.select("key", "text").mapInArrow(gather, schema).join(weights, "gram", "left")
+    each = gathered.select("slice", "weight", "about", F.posexplode("docs").alias("at", "doc")).select(
         "slice", "doc", F.when(F.col("about").isNull(), F.col("weight")).alias("weight"),
-        F.get("counts", "at").alias("n"), F.get("about", "at").alias("about"),
+        F.get("about", F.col("at") * 2).alias("key"), F.get("about", F.col("at") * 2 + 1).alias("n"),
     )
     summed = each.groupBy("slice", "doc").agg(
-        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"), F.max("n").alias("n"), F.max("about").alias("about")
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"), F.max("n").alias("n_predicted"), F.max("key").alias("key")
+    )
+    value = F.exp(-F.col("weight") / F.col("n_predicted") - unknown)
+    value = F.when(F.col("n_predicted") > 0, value).alias("perplexity")
+    return summed.select("key", "n_predicted", value).groupBy("key").agg(
+        F.max("n_predicted").alias("n_predicted"), F.max("perplexity").alias("perplexity")
     )
-    value = F.when(F.col("n") > 0, F.exp(-F.col("weight") / F.col("n") - unknown))
-    return summed.select("about.*", F.col("n").alias("n_predicted"), value.alias("perplexity"))
 
 
 def with_limits(

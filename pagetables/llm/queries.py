@@ -110,11 +110,13 @@ def fluency(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     it, sets the limits.  Equal texts are in the same half.  Texts without words are
     not kept; when no trusted text sets a limit, all others are.
     """
-    keyed = documents.select("doc_id", "lang", F.xxhash64("text").alias("text_key"), "text")
+    keyed = documents.select(
+        "doc_id", "lang", F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id", "text").alias("key"), "text"
+    )
     held_out = F.col("text_key").bitwiseAND(F.lit(1)) == 1
     model = language_model.train(keyed.where(~held_out).join(trusted, "doc_id", "left_semi"))
     path = new_run_dir(documents.sparkSession, "perplexity")
-    language_model.perplexity(keyed, model).write.parquet(path)
+    keyed.drop("text").join(language_model.perplexity(keyed, model), "key").write.parquet(path)
     scored = documents.sparkSession.read.parquet(path)
     unseen = scored.where(held_out).join(trusted, "doc_id", "left_semi")
     limited = language_model.with_limits(scored, unseen, QUANTILE, SLACK)

@@ -106,7 +106,8 @@ def test_perplexity_equals_brute_force(spark, documents):
     for before in ("a", "", "never seen"):
         assert np.isclose(sum(probability(before, w) for w in [*words, "unknown"]), 1)
     texts = [make(60), "a", "a b zz \u00fc zz", trusted[3], trusted[3], "", " \n", None]
-    found = perplexity(documents(texts).select("doc_id", "text"), train(documents(trusted))).orderBy("doc_id").collect()
+    keyed = documents(texts).withColumnRenamed("doc_id", "key")
+    found = perplexity(keyed.union(keyed), train(documents(trusted))).orderBy("key").collect()
     for text, row in zip(texts, found, strict=True):
         circle = ["", *(text or "").split()]
         logs = [np.log(probability(circle[i - 1], circle[i])) for i in range(len(circle))]
