@@ -121,8 +121,8 @@ def run_list_stage(spark: SparkSession, tables_root: str, layout: Layout) -> Dat
     pages = read_table(spark, tables_root, "search_pages")
     extracted = fix(extract.extract_cards(pages), layout.work("cards"))
     cards = extract.good_cards(extracted)
-    run_sink.write_runs(cards, layout.runs)
-    run_sink.write_runs(extract.rejected_cards(extracted), layout.card_rejects)
+    run_sink.write_runs(cards, layout.runs, runs=pages)
+    run_sink.write_runs(extract.rejected_cards(extracted), layout.card_rejects, runs=pages)
 
     # Rows can land in the table at any time, also for old runs.  Merging
     # those that the history has already changes nothing.

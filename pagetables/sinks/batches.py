@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagetables.schemas import CARDS
 
 
-def write_runs(cards: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_runs(cards: DataFrame, path: str, fmt: str = "parquet", runs: DataFrame | None = None) -> None:
     """Write cards into one folder per ``batch_id``.
 
     Dynamic partition overwrite replaces exactly the runs present in
@@ -15,7 +20,13 @@ def write_runs(cards: DataFrame, path: str, fmt: str = "parquet") -> None:
     untouched.  Rows are rebalanced on ``batch_id`` first, so each run is
     written by few tasks (few files), while adaptive execution splits a run
     that holds a large share of the rows across several tasks.
+
+    ``runs`` holds the ``batch_id`` of every run that is replayed.  Each gets a
+    row of nulls, which ``read_runs`` leaves out, so that a run without cards
+    also replaces what was stored for it.
     """
+    if runs is not None:
+        cards = cards.unionByName(runs.select("batch_id").distinct(), allowMissingColumns=True)
     (
         cards.hint("rebalance", "batch_id")
         .write.mode("overwrite")
@@ -26,7 +37,9 @@ def write_runs(cards: DataFrame, path: str, fmt: str = "parquet") -> None:
     )
 
 
-def read_runs(spark: SparkSession, path: str) -> DataFrame:
+def read_runs(spark: SparkSession, path: str, schema: T.StructType = CARDS) -> DataFrame:
     """All stored runs with the card columns; ``batch_id`` comes from the
     folder names and is typed by the declared schema."""
-    return spark.read.schema(CARDS).parquet(path).select(*CARDS.fieldNames())
+    stored = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    filled = [F.col(c).isNotNull() for c in schema.fieldNames() if c != "batch_id"]
+    return stored.where(reduce(or_, filled))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from table_helpers import data_dir, rows_of
 from pagetables import session
 from pagetables.plans import listings, pages, stages
-from pagetables.schemas import LISTING
+from pagetables.schemas import CARD_REJECTS, LISTING
 from pagetables.sinks import batches as run_sink
 from pagetables.sinks import publish
 from pagetables.sources import raw_store, snapshots
@@ -33,7 +33,7 @@ def test_list_stage_merges_pages_and_history(spark):
     # each run's cards stored once, rejects quarantined under the root
     cards = run_sink.read_runs(spark, layout.runs)
     assert rows_of(cards) == rows_of(pages.extract_listing_cards(spark, root))
-    assert spark.read.parquet(layout.card_rejects).count() == pages.card_rejects(spark, root).count()
+    assert run_sink.read_runs(spark, layout.card_rejects, CARD_REJECTS).count() == pages.card_rejects(spark, root).count()
 
 
 def test_replaying_a_run_replaces_only_that_run(spark):
@@ -46,6 +46,14 @@ def test_replaying_a_run_replaces_only_that_run(spark):
     assert rows_of(run_sink.read_runs(spark, path)) == rows_of(cards)
 
 
+def test_a_replayed_run_without_rows_replaces_its_old_ones(spark):
+    path = session.new_run_dir(spark, "t-runs") + "/rejects"
+    rejects = spark.createDataFrame([(1, 7, None, "no list"), (None, 8, 2, "no link")], CARD_REJECTS)
+    run_sink.write_runs(rejects, path, runs=rejects)
+    run_sink.write_runs(rejects.where("false"), path, runs=rejects.where("batch_id = 7"))
+    assert [tuple(r) for r in run_sink.read_runs(spark, path, CARD_REJECTS).collect()] == [(None, 8, 2, "no link")]
+
+
 def test_collect_then_collect_again_captures_nothing(spark):
     root = data_dir("sf0.01")
     layout = _layout(spark, "t-collect")
