@@ -149,32 +149,36 @@ def near_duplicate_classes(
     documents.select(
         F.col(doc_id).alias("doc_id"), F.when(F.col(text).isNotNull(), key).alias("text_key"),
         text_column(spark, text, lambda: sketch_texts, SKETCH).alias("_s"),
-    ).select("doc_id", "text_key", "_s.*").write.parquet(path)
+    ).select("doc_id", "text_key", F.monotonically_increasing_id().alias("row"), "_s.*").write.parquet(path)
     sketches = spark.read.parquet(path)
     rows = sketches.select("doc_id", "text_key", F.coalesce("node", "text_key").alias("node"))
 
-    bands = F.transform("bands", lambda b, i: F.struct(i.alias("band"), b.alias("key"), F.get("bands", (i + 1) % BANDS).alias("next")))
-    met = F.count("*").over(Window.partitionBy("band", "key"))
+    # Most bands are in no other node, so only their hashes go through the first shuffle.
+    # One row stands for its node from there on.
+    met = F.count("*").over(Window.partitionBy(*_BUCKET))
     members = (
-        sketches.groupBy("node").agg(F.first("bands").alias("bands"), F.first("bits").alias("bits"))
-        .select("node", "bits", F.explode(bands).alias("_b")).select("node", "bits", "_b.*")
-        .withColumn("size", met).where("size > 1")
+        sketches.groupBy("node").agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
+        .select("row", F.posexplode("bands").alias("band", "key")).withColumn("size", met).where("size > 1")
+    )
+    members = spark_checkpoint(members)
+    central = members.groupBy("row").agg(F.sum("size").alias("met"))
+    nodes = spark_checkpoint(sketches.drop("doc_id", "text_key").join(central, "row"))
+    sets = nodes.select("node", "shingles")
+    following = F.get("bands", (F.col("band") + 1) % BANDS).alias("next")
+    members = members.join(nodes.select("row", "node", "bits", "bands", "met"), "row").select(
+        "node", "bits", *_BUCKET, following, "size", "met", F.col("node").alias("class")
     )
     members = spark_checkpoint(members)
-    central = members.groupBy("node").agg(F.sum("size").alias("met"))
-    members = spark_checkpoint(members.join(central, "node").withColumn("class", F.col("node")))
-    sets = sketches.select("node", "shingles").join(central, "node", "left_semi")
-    sets = spark_checkpoint(sets.groupBy("node").agg(F.first("shingles").alias("shingles")))
 
     links = spark_checkpoint(_linked(_with_central(members), sets, similar))
     turn = 0
     while True:
-        classes = spark_checkpoint(connected_components(links))
+        classes = connected_components(links)
         members = _still_open(members, classes)
         new = spark_checkpoint(_linked(_with_neighbours(members, turn), sets, similar))
         if new.isEmpty():
             return _with_classes(rows, classes)
-        links, turn = links.union(new), turn + 1
+        links, turn = classes.toDF("a", "b").union(new), turn + 1
         # All pairs of the small buckets have been compared.
         members = members.where(F.col("size") > NEIGHBOURS + 1)
 
@@ -197,7 +201,8 @@ def without_near_duplicates(
     Of rows that repeat an id and its text, one stays.
     """
     found = near_duplicate_classes(documents, similar, doc_id, text).where("doc_id <=> class_id")
-    kept = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).distinct()
-    key = F.when(F.col(text).isNotNull(), F.xxhash64(text))
-    matched = documents.join(kept, F.col(doc_id).eqNullSafe(F.col("_id")) & key.eqNullSafe(F.col("_text")))
-    return matched.dropDuplicates(["_id", "_text"]).select(*[documents[c] for c in documents.columns])
+    # One column as the key, so that the texts are shuffled once for both steps.
+    row = F.struct(F.col(doc_id).alias("doc_id"), F.when(F.col(text).isNotNull(), F.xxhash64(text)).alias("text_key"))
+    kept = found.select(F.struct("doc_id", "text_key").alias("_row")).distinct()
+    matched = documents.select(F.struct("*").alias("_document"), row.alias("_row")).join(kept, "_row", "left_semi")
+    return matched.dropDuplicates(["_row"]).select("_document.*")
