@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetables.operators.keys import anti_join, join_on_key, key_side
-from pagetables.schemas import KEY
+from pagetables.schemas import KEY, ORDER
 
 
 def left_join_indicator(
@@ -31,6 +31,23 @@ def pending_listings(listings: DataFrame, stored: DataFrame, key: list[str] = KE
     return anti_join(listings, stored.select(*key), key)
 
 
+def first_pending(
+    listings: DataFrame, stored: DataFrame, key: list[str] = KEY, order: list[str] = ORDER
+) -> DataFrame:
+    """The first row in ``order`` of each key that matches no stored posting.
+
+    Equals :func:`pending_listings` of the deduplicated listings.  Listings and
+    stored keys are aggregated together, so each is shuffled once, and a key with
+    many rows shrinks before that.
+    """
+    rest = [c for c in listings.columns if c not in key and c not in order]
+    rows = listings.select(*key, F.struct(*order, *rest).alias("_row"))
+    found = rows.unionByName(stored.select(*key), allowMissingColumns=True).groupBy(*key).agg(
+        F.min("_row").alias("_first"), F.max(F.col("_row").isNull()).alias("_stored")
+    )
+    return found.where(~F.col("_stored")).select(*key, "_first.*").select(*listings.columns)
+
+
 def pick_page_per_url(pages: DataFrame) -> DataFrame:
     """One usable page per address: the lowest ``page_id`` among fetches with
     HTML, its fetch time, and the number of fetches of the address.
@@ -60,18 +77,17 @@ def attach_page_html(
 ) -> DataFrame:
     """Inner join of listings to the first usable page at their exact link.
 
-    Listings without such a page drop out (they stay pending).  The page side
-    is reduced to one row per URL before the join, so a URL fetched several
-    times cannot multiply a listing.
+    Listings without such a page drop out (they stay pending).  Pages are chosen
+    by their narrow columns, and the HTML is joined by ``page_id``, which must be
+    unique.  So no aggregation carries HTML, a URL fetched several times cannot
+    multiply a listing, and a link shared by many listings can be split.
     """
-    fields = ["page_id", "html"] + (["fetched_at"] if time_name else [])
-    first = (
-        pages.where(F.col("html").isNotNull())
-        .groupBy("url")
-        .agg(F.min(F.struct(*fields)).alias("_page"))
+    first = pick_page_per_url(pages).select(F.col("url").alias("_url"), F.col("page_id").alias("_chosen"))
+    chosen = listings.join(first, F.col(link) == F.col("_url"))
+    fetched = pages.select(
+        F.col("page_id").alias("_page_id"), F.col("html").alias("_html"), F.col("fetched_at").alias("_fetched_at")
     )
-    joined = listings.join(first, listings[link] == first["url"], "inner")
-    extra = [F.col("_page.page_id").alias(page_id_name), F.col("_page.html").alias(html_name)]
+    extra = [F.col("_page_id").alias(page_id_name), F.col("_html").alias(html_name)]
     if time_name:
-        extra.append(F.col("_page.fetched_at").alias(time_name))
-    return joined.select(*[listings[c] for c in listings.columns], *extra)
+        extra.append(F.col("_fetched_at").alias(time_name))
+    return chosen.join(fetched, F.col("_chosen") == F.col("_page_id")).select(*listings.columns, *extra)

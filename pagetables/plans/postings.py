@@ -96,7 +96,7 @@ PENDING_LISTINGS_SQL = _PENDING
 
 def pending_listings(spark: SparkSession, root: str) -> DataFrame:
     """The collection work list: kept listings whose key is not stored yet."""
-    return joins.pending_listings(kept_listings(spark, root), _raw(spark, root))
+    return joins.first_pending(_listings(spark, root), _raw(spark, root))
 
 
 COUNT_PENDING_SQL = f"""

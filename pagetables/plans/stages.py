@@ -166,9 +166,9 @@ def fetch_published(spark: SparkSession, root: str) -> DataFrame:
 def captures_for(
     listings: DataFrame, stored: DataFrame, pages: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """``(pending, captures)``: listings whose key is not stored, numbered
-    after the store, and those of them with a usable page at their link."""
-    pending = joins.pending_listings(listings, stored)
+    """``(pending, captures)``: the first listing of each key that is not stored,
+    numbered after the store, and those of them with a usable page at their link."""
+    pending = joins.first_pending(listings, stored)
     numbered = numbering.assign_capture_ids(pending, stored, ORDER)
     attached = joins.attach_page_html(
         numbered, pages, page_id_name="page_id_", html_name="posting_html",
@@ -186,7 +186,7 @@ def run_collect_stage(
 ) -> DataFrame:
     """Capture pending listings into the raw store, compact and publish it."""
     if listings is None:
-        listings = dedup.keep_first(read_table(spark, tables_root, "listing_batches").select(*LISTING_COLUMNS))
+        listings = read_table(spark, tables_root, "listing_batches").select(*LISTING_COLUMNS)
     store = layout.store(tables_root)
     pending, captures = captures_for(
         listings, store.read(spark), read_table(spark, tables_root, "detail_pages")

@@ -52,6 +52,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files under a folder."""
+    fs, hpath = _fs(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     fs, hpath = _fs(spark, path)

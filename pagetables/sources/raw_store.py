@@ -53,14 +53,14 @@ class RawStore:
         target = f"{self._target()}/{part}"
         rows.select(*RAW_POSTINGS.fieldNames()).write.mode("overwrite").parquet(target)
 
-    def compact(self, spark: SparkSession, target: str, file_rows: int = 200_000) -> DataFrame:
+    def compact(self, spark: SparkSession, target: str, file_bytes: int = 256 << 20) -> DataFrame:
         """Rewrite the whole store, without deduplication, as a few large files
-        (about ``file_rows`` postings each) in a new location, and read it back.
+        (about ``file_bytes`` each) in a new location, and read it back.
 
-        The row count comes from Parquet footers; hashing on ``capture_id``
-        spreads rows evenly and deterministically, without a sort of the HTML.
+        The size is that of the stored files; hashing on ``capture_id`` spreads rows evenly and deterministically, without a sort of the HTML.
         """
         rows = self.read(spark)
-        n = max(1, -(-rows.count() // file_rows))
+        stored = sum(session.stored_bytes(spark, path) for path in self.locations(spark))
+        n = max(1, -(-stored // file_bytes))
         rows.repartition(n, "capture_id").write.mode("errorifexists").parquet(target)
         return spark.read.schema(RAW_POSTINGS).parquet(target)

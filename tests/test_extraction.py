@@ -127,6 +127,26 @@ def test_pending_join_reads_no_html(spark):
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
+def test_listings_are_shuffled_once_and_html_is_not_aggregated(spark):
+    from pagetables.operators import joins
+    from pagetables.plans import postings
+
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        pending = postings.pending_listings(spark, data_dir("sf0.01"))
+        plan = pending._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        pages = read_table(spark, data_dir("sf0.01"), "detail_pages")
+        attached = joins.attach_page_html(spark.createDataFrame([("u",)], "link string"), pages)
+        # A hash aggregation holds values of fixed width only, so never HTML.
+        plan = attached._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
+    finally:
+        spark.conf.set(broadcast, before)
+
+
 def test_element_counts_match_selected_elements(spark):
     from pagetables.schemas import DETAIL_PAGES
 

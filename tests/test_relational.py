@@ -59,6 +59,15 @@ def test_pending_is_null_safe(spark):
     assert links(joins.pending_listings(kept, frame(spark, []))) == ["u1", "u3", "u6", "u7"]
 
 
+def test_first_pending_equals_pending_of_kept(spark):
+    listings = frame(spark, GOLDEN)
+    for stored in ([], [GOLDEN[4]], [GOLDEN[4], GOLDEN[4], GOLDEN[6]], GOLDEN):
+        stored = frame(spark, stored)
+        kept = joins.pending_listings(dedup.keep_first(listings), stored)
+        assert sorted(joins.first_pending(listings, stored).collect()) == sorted(kept.collect())
+    assert joins.first_pending(frame(spark, []), listings).isEmpty()
+
+
 def test_capture_ids_continue_after_store(spark):
     kept = dedup.keep_first(frame(spark, GOLDEN))
     pending = joins.pending_listings(kept, frame(spark, [GOLDEN[4]]))

@@ -11,7 +11,7 @@ from pagetables.plans import listings, pages, stages
 from pagetables.schemas import CARD_REJECTS, LISTING
 from pagetables.sinks import batches as run_sink
 from pagetables.sinks import publish
-from pagetables.sources import raw_store, snapshots
+from pagetables.sources import raw_store, snapshots, tables
 
 
 def _layout(spark, label):
@@ -182,3 +182,14 @@ def test_command_line_runs_stages_in_order(spark, capsys):
     chained = stages.run_end_to_end(spark, root, session.new_run_dir(spark, "t-cli-all"))
     parsed = snapshots.read_latest(spark, stages.Layout(out).parsed, stages.PARSED_POSTINGS)
     assert rows_of(parsed) == rows_of(chained)
+
+
+def test_compacted_files_follow_bytes(spark, tmp_path):
+    rows = tables.read_table(spark, data_dir("sf0.01"), "raw_postings")
+    store = raw_store.RawStore(append_dir=str(tmp_path / "store"))
+    store.append(rows)
+    size = session.stored_bytes(spark, str(tmp_path / "store"))
+    whole = store.compact(spark, str(tmp_path / "whole"), file_bytes=size)
+    parts = store.compact(spark, str(tmp_path / "parts"), file_bytes=size // 3)
+    assert len(whole.inputFiles()) == 1 and len(parts.inputFiles()) in (3, 4)
+    assert whole.count() == parts.count() == rows.count()
