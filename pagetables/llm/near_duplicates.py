@@ -5,10 +5,10 @@
 2. Nodes whose signatures agree on a whole band share a bucket.  Each is compared
    with the bucket's most central node first, which joins most of a large group of
    copies.  In buckets that still hold several classes, each node is then compared
-   with neighbours in the order of the next band.  So a bucket costs in
-   proportion to its size: all pairs of a small one are compared, and never all
-   pairs of a large one.  Large buckets that still hold several classes are gone
-   through again in another order, until a pass finds no new link.
+   with neighbours in the order of the next band, which are all others of a small
+   bucket.  Where a large bucket still holds several classes, all its nodes of
+   different classes are compared, many at once by products of matrices: the few
+   links in a large family of texts from one template are found in no other way.
 3. The shingle sets decide whether a pair is linked, and linked nodes form
    classes.
 """
@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,11 +35,14 @@ SIMILAR = 0.8
 # for one pair in twenty million.
 BANDS, RANKS = 32, 4
 # Neighbours in a bucket that each node is compared with.  A bucket of up to
-# one more is done at once; in a larger one each pass takes some others.
-NEIGHBOURS, EACH_PASS = 12, 3
+# one more is done with that; in a larger one a few join most classes.
+NEIGHBOURS, FEW = 12, 3
 # Two bits of each of the 128 ranks are compared before the sets are fetched.  With
 # similarity 0.8, more than 37 of them differ for one pair in twenty thousand.
 DIFFERENT = 37
+# A large bucket is cut into blocks of about so many shingles, and a task compares two
+# blocks, so many texts of each and so many different shingles at a time.
+BLOCK, TILE, COLUMNS = 1 << 22, 1024, 4096
 
 SKETCH = (
     T.StructType().add("node", T.LongType()).add("shingles", T.ArrayType(T.IntegerType()))
@@ -107,20 +112,22 @@ def _with_central(members: DataFrame) -> DataFrame:
     return _to_compare(members.join(central, _BUCKET), "other")
 
 
-def _with_neighbours(members: DataFrame, turn: int) -> DataFrame:
+def _with_neighbours(members: DataFrame) -> DataFrame:
     """Pairs of each member with the ones before it in its bucket."""
-    order = Window.partitionBy(*_BUCKET).orderBy(F.xxhash64("next", F.lit(turn)), F.xxhash64("node", F.lit(turn)))
+    order = Window.partitionBy(*_BUCKET).orderBy("next", "node")
     before = F.array(*[F.lag(F.struct(*_MEMBER), i).over(order) for i in range(1, NEIGHBOURS + 1)])
-    many = F.when(F.col("size") > NEIGHBOURS + 1, EACH_PASS).otherwise(NEIGHBOURS)
+    many = F.when(F.col("size") > NEIGHBOURS + 1, FEW).otherwise(NEIGHBOURS)
     near = members.select(*_MEMBER, F.slice(before, F.lit(1), many).alias("others"))
     return _to_compare(near.select(*_MEMBER, F.explode("others").alias("other")), "other")
 
 
 def _still_open(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with their class."""
-    named = members.drop("class").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
-    several = named.groupBy(*_BUCKET).agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    return spark_checkpoint(named.drop("component").join(several, _BUCKET, "left_semi"))
+    """The members of buckets that hold several classes, with their class and the bucket's count of shingles."""
+    named = members.drop("class", "total").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    several = named.groupBy(*_BUCKET).agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.sum("length").alias("total")
+    ).where("low <> high").drop("low", "high")
+    return spark_checkpoint(named.drop("component").join(several, _BUCKET))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
@@ -133,6 +140,84 @@ def _linked(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
     )
 
 
+def _shared(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], kinds: int) -> np.ndarray:
+    """How many shingles each text of one tile shares with each of another.
+
+    A tile is the number of a text and of a shingle (below ``kinds``) for each shingle in it.
+    """
+    in_both = np.zeros((2, kinds), bool)
+    in_both[0, left[1]] = in_both[1, right[1]] = True
+    in_both = in_both.all(axis=0)
+    column = np.cumsum(in_both) - 1
+    counts = np.zeros((TILE, TILE), np.float32)
+    for start in range(0, int(in_both.sum()), COLUMNS):
+        sides = []
+        for text, shingle in (left, right):
+            at = column[shingle] - start
+            held = in_both[shingle] & (at >= 0) & (at < COLUMNS)
+            side = np.zeros((TILE, min(COLUMNS, column[-1] + 1 - start)), np.float32)
+            side[text[held], at[held]] = 1
+            sides.append(side)
+        counts += sides[0] @ sides[1].T
+    return counts
+
+
+def uniting_links(classes: np.ndarray, blocks: np.ndarray, shingles: pa.Array, similar: float) -> list[tuple[int, int]]:
+    """Pairs of classes that unite all classes with linked texts.
+
+    Each text of the lower block is compared with each of the higher one, or, when
+    there is one block only, with each other text of it.
+    """
+    order = np.lexsort((classes, blocks))
+    classes, blocks, shingles = classes[order], blocks[order], shingles.take(pa.array(order))
+    sizes = pc.list_value_length(shingles).to_numpy()
+    _, kind, times = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    repeated = times > 1
+    number, ends = np.cumsum(repeated) - 1, np.cumsum([0, *sizes])
+
+    def tile(start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        text, own = np.repeat(np.arange(end - start), sizes[start:end]), kind[ends[start] : ends[end]]
+        return text[repeated[own]], number[own[repeated[own]]]
+
+    second = int(np.searchsorted(blocks, blocks[-1]))
+    found, now = [], classes.copy()
+    for a in range(0, second or len(classes), TILE):
+        a_end = min(a + TILE, second or len(classes))
+        left = tile(a, a_end)
+        for b in range(second or a, len(classes), TILE):
+            b_end = min(b + TILE, len(classes))
+            if now[a] == now[b] and (now[a:a_end] == now[a]).all() and (now[b:b_end] == now[a]).all():
+                continue
+            both = _shared(left, tile(b, b_end), int(repeated.sum()))[: a_end - a, : b_end - b]
+            linked = both >= similar * (sizes[a:a_end, None] + sizes[None, b:b_end] - both)
+            linked &= now[a:a_end, None] != now[None, b:b_end]
+            for row in np.flatnonzero(linked.any(axis=1)):
+                own = now[a + row]
+                others = np.setdiff1d(now[b:b_end][linked[row]], own)
+                if len(others):
+                    now[np.isin(now, others)] = own
+                    found += [(int(own), int(other)) for other in others]
+    return found
+
+
+def _with_all(members: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
+    """Links that unite the classes of each bucket, from all pairs of its members."""
+    blocks = F.ceil(F.col("total") / BLOCK)
+    placed = members.select(
+        "node", "class", *_BUCKET, F.pmod(F.xxhash64("node"), blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"),
+    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        columns = [group.column(name).to_numpy() for name in ("class", "block")]
+        found = uniting_links(*columns, group.column("shingles").chunk(0), similar)
+        return pa.table({"a": [a for a, _ in found], "b": [b for _, b in found]}, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+
+    both = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    return placed.join(sets, "node").groupBy(*_BUCKET, *both).applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_classes(
     documents: DataFrame, similar: float = SIMILAR, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -164,23 +249,24 @@ def near_duplicate_classes(
     central = members.groupBy("row").agg(F.sum("size").alias("met"))
     nodes = spark_checkpoint(sketches.drop("doc_id", "text_key").join(central, "row"))
     sets = nodes.select("node", "shingles")
+    length = F.size("shingles").alias("length")
     following = F.get("bands", (F.col("band") + 1) % BANDS).alias("next")
-    members = members.join(nodes.select("row", "node", "bits", "bands", "met"), "row").select(
-        "node", "bits", *_BUCKET, following, "size", "met", F.col("node").alias("class")
+    members = members.join(nodes.select("row", "node", "bits", "bands", "met", length), "row").select(
+        "node", "bits", *_BUCKET, following, "size", "met", "length", F.col("node").alias("class")
     )
     members = spark_checkpoint(members)
 
     links = spark_checkpoint(_linked(_with_central(members), sets, similar))
-    turn = 0
-    while True:
-        classes = connected_components(links)
-        members = _still_open(members, classes)
-        new = spark_checkpoint(_linked(_with_neighbours(members, turn), sets, similar))
-        if new.isEmpty():
-            return _with_classes(rows, classes)
-        links, turn = classes.toDF("a", "b").union(new), turn + 1
-        # All pairs of the small buckets have been compared.
-        members = members.where(F.col("size") > NEIGHBOURS + 1)
+    classes = connected_components(links)
+    members = _still_open(members, classes)
+    near = spark_checkpoint(_linked(_with_neighbours(members), sets, similar))
+    if not near.isEmpty():
+        classes = connected_components(classes.toDF("a", "b").union(near))
+    # All pairs of the small buckets have been compared.
+    members = _still_open(members.where(F.col("size") > NEIGHBOURS + 1), classes)
+    if not members.isEmpty():
+        classes = connected_components(classes.toDF("a", "b").union(_with_all(members, sets, similar)))
+    return _with_classes(rows, classes)
 
 
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pagetables.llm import queries
@@ -16,7 +17,7 @@ from pagetables.llm.components import connected_components
 from pagetables.llm.contamination import benchmark_matches, without_matches
 from pagetables.llm.language_model import perplexity, train
 from pagetables.llm.licenses import scan_licenses
-from pagetables.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
+from pagetables.llm.near_duplicates import near_duplicate_classes, uniting_links, without_near_duplicates
 from pagetables.llm.personal_data import find_personal_data, mask_personal_data
 from pagetables.llm.sharding import assign_shards, longest_first
 from pagetables.llm.tokens import TokenCounter, count_tokens
@@ -146,3 +147,32 @@ def test_one_of_each_copy_stays(documents):
     text = " ".join(f"w{i}" for i in range(60))
     table = documents([text, text, text + " end", "other words here", None, None], [7, 7, 3, 4, 5, 6])
     assert sorted(r.doc_id for r in without_near_duplicates(table).collect()) == [3, 4, 5, 6]
+
+
+def test_few_links_in_a_large_family_are_found(documents):
+    """Texts from one template are linked only when about the same words of it were replaced."""
+    rng = np.random.default_rng(5)
+    n, words = 700, 150
+    replaced = np.zeros((n, words), bool)
+    for row in replaced:
+        row[rng.choice(words, 3, replace=False)] = True
+    # No replacement is used twice, so texts share shingles of the template only.
+    texts = [" ".join(f"x{i}y{k}" if new else f"w{k}" for k, new in enumerate(row)) for i, row in enumerate(replaced)]
+    held = ~np.lib.stride_tricks.sliding_window_view(replaced, 5, axis=1).any(axis=2)
+    both = held.astype(int) @ held.T.astype(int)
+    expected = np.arange(n)
+    for a, b in np.argwhere(np.triu(both >= 0.8 * (2 * held.shape[1] - both), 1)):
+        low, high = sorted((expected[a], expected[b]))
+        expected[expected == high] = low
+    assert n / 2 < len(set(expected)) < n
+    found = near_duplicate_classes(documents(texts)).orderBy("doc_id").collect()
+    assert [r.class_id for r in found] == expected.tolist()
+
+
+@pytest.mark.parametrize("one_block", [True, False])
+def test_links_unite_classes_across_tiles(one_block):
+    """Text i shares nine of its ten shingles with text i + 1500 only."""
+    own = [[*range(20 * i, 20 * i + 9), 20 * i + 9 + half] for half in (0, 1) for i in range(1500)]
+    blocks = np.zeros(3000, np.int64) if one_block else np.repeat([3, 7], 1500)
+    found = uniting_links(np.arange(3000), blocks, pa.array(own, pa.list_(pa.int32())), 0.8)
+    assert sorted(found) == [(i, i + 1500) for i in range(1500)]
