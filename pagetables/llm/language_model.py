@@ -8,9 +8,6 @@ words.  A word's weight covers its own probability and, as the word before, what
 it leaves to words it was not seen with; a pair that was seen has a weight for the
 difference.  So texts are scored by joining their words and pairs with a table of
 weights, and both tables may be of any size.
-
-Pairs found once, and words found after one other word only, give all they have
-to the lower order.  Their weights are zero and need no row.
 """
 
 from __future__ import annotations
@@ -82,7 +79,7 @@ def _discount(count: str, tally: dict) -> Column:
     n1, n2, n3, n4 = (max(tally[f"n{k}"] or 0, 1) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
     two, more = (min(max(d, 0.1), top) for d, top in ((2 - 3 * y * n3 / n2, 1.9), (3 - 4 * y * n4 / n3, 2.9)))
-    return F.when(F.col(count) == 1, 1.0).when(F.col(count) == 2, two).otherwise(more)
+    return F.when(F.col(count) == 1, y).when(F.col(count) == 2, two).otherwise(more)
 
 
 def _written(table: DataFrame, label: str) -> DataFrame:
@@ -99,11 +96,11 @@ def train(texts: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
     """
     pairs = count_pairs(texts, text)
     by_word = pairs.groupBy("word").agg(F.count("*").alias("met"), F.sum("n").alias("times"), *_tally("n"))
-    # Both parts come from one shuffle.  Pairs found once are only counted.
-    counts = _written(pairs.where("n > 1").unionByName(by_word, allowMissingColumns=True), "counts")
+    # Both parts come from one shuffle.
+    counts = _written(pairs.unionByName(by_word, allowMissingColumns=True), "counts")
     words = counts.where("met is not null").select("word", "met", "times", "n1", "n2", "n3", "n4")
     taken = _discount("n", words.agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in (1, 2, 3, 4)]).first().asDict())
-    own = counts.where("n > 1").select("before", "word", (F.col("n") - taken).alias("own"))
+    own = counts.where("n is not null").select("before", "word", (F.col("n") - taken).alias("own"))
     all_words = words.agg(*_tally("met"), F.count("*").alias("rows"), F.sum("met").alias("total")).first().asDict()
     less = _discount("met", all_words)
     total = all_words["total"] or 1
@@ -112,15 +109,15 @@ def train(texts: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
 
     shares = own.groupBy(F.col("before").alias("word")).agg(F.sum("own").alias("own"))
     words = _written(
-        words.join(shares, "word", "left").where("met > 1 or own is not null").select(
+        words.join(shares, "word").select(
             "word", "times", ((F.col("met") - less) / total + unknown).alias("p"),
-            (1 - F.coalesce("own", F.lit(0.0)) / F.col("times")).alias("left"),
+            (1 - F.col("own") / F.col("times")).alias("left"),
         ),
         "word-weights",
     )
     before = words.select(F.col("word").alias("before"), "times", "left")
-    seen = own.join(before, "before").join(words.select("word", "p"), "word", "left")
-    lower = F.col("left") * F.coalesce("p", F.lit(unknown))
+    seen = own.join(before, "before").join(words.select("word", "p"), "word")
+    lower = F.col("left") * F.col("p")
     gram = F.shiftleft("before", 1).bitwiseXOR(F.col("word"))
     weights = words.select(F.col("word").alias("gram"), F.log(F.col("p") / unknown * F.col("left")).alias("weight")).union(
         seen.select(gram, F.log1p(F.col("own") / F.col("times") / lower))

@@ -84,7 +84,7 @@ def brute_force_model(texts):
         n1, n2, n3, n4 = (max(list(counts).count(k), 1) for k in (1, 2, 3, 4))
         y = n1 / (n1 + 2 * n2)
         more = [min(max(2 - 3 * y * n3 / n2, 0.1), 1.9), min(max(3 - 4 * y * n4 / n3, 0.1), 2.9)]
-        return lambda n: 0 if not n else [1, *more][min(n, 3) - 1]
+        return lambda n: 0 if not n else [y, *more][min(n, 3) - 1]
 
     of_pair, of_word = discounts(pairs.values()), discounts(met.values())
     unknown = sum(map(of_word, met.values())) / len(pairs) / (len(met) + 1)
