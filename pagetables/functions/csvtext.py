@@ -13,7 +13,7 @@ import re
 
 _QUOTED = re.compile(r'"((?:[^"]|"")*+)"([^,\n]*)')
 _PLAIN = re.compile(r"[^,\n]*")
-_INTEGER = re.compile(r"-?[0-9]{1,10}")
+_INTEGER = re.compile(r"-?[0-9]{1,19}")
 
 
 def split_records(text: str | None) -> list[list[str | None]]:
@@ -56,9 +56,9 @@ def split_records(text: str | None) -> list[list[str | None]]:
     return records[1:]
 
 
-def to_int(value: str | None) -> int | None:
-    """A decimal integer field of 32 bits, or ``None`` when it is not one."""
+def to_int(value: str | None, bits: int = 32) -> int | None:
+    """A decimal integer field of so many bits, or ``None`` when it is not one."""
     if value is None or not _INTEGER.fullmatch(value):
         return None
     number = int(value)
-    return number if -(2**31) <= number < 2**31 else None
+    return number if -(1 << bits - 1) <= number < 1 << bits - 1 else None

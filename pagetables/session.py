@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Where a local session without CHECKPOINT_CONF keeps its private folder.
 # CHECKPOINT_CONF itself is a core setting that cannot change at runtime.
 LOCAL_ROOT_CONF = "spark.pagetables.localRoot"
+_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -75,6 +78,29 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder.  Callers pass only what they wrote themselves."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries built and run inside leave no shuffle files behind once they are done."""
+    before = spark.conf.get(_CLEANUP_CONF)
+    spark.conf.set(_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_CONF, before)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, so that its lineage ends there."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parents)."""
     fs, hpath = _fs(spark, path)

@@ -32,6 +32,9 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+_BITS = {"int": 32, "bigint": 64}
+
+
 def _records_batch(batch, fields, index_name, types):
     paths = batch.column("file_path").to_pylist()
     out = {"file_path": [], "rec": [], index_name: []}
@@ -44,7 +47,7 @@ def _records_batch(batch, fields, index_name, types):
             for j, f in enumerate(fields, start=1):
                 value = values[j] if j < len(values) else None
                 if types[f] != "string":
-                    value = csvtext.to_int(value)
+                    value = csvtext.to_int(value, _BITS[types[f]])
                 out[f].append(value)
     return out
 
