@@ -8,6 +8,9 @@ words.  A word's weight covers its own probability and, as the word before, what
 it leaves to words it was not seen with; a pair that was seen has a weight for the
 difference.  So texts are scored by joining their words and pairs with a table of
 weights, and both tables may be of any size.
+
+The most frequent words and pairs never go through a join: their rows, up to a fixed
+number, are sent to all tasks.  That keeps hot keys out of the shuffles.
 """
 
 from __future__ import annotations
@@ -23,14 +26,16 @@ from pyspark.sql import functions as F
 
 from pagetables.llm.batches import slices
 from pagetables.operators.arrow import ship_package
-from pagetables.session import new_run_dir
+from pagetables.session import delete, new_run_dir, short_lived_shuffles, written
 
 # Bits of the filter that spares texts the join of words without a weight.  Its size
 # is fixed (32 MB): with a larger model it lets more through, and results stay the same.
 FILTER_BITS = 1 << 28
 _BITMAP = 1 << 15  # bits in one of Spark's bitmaps
-# Text, and documents, whose words are gathered before they are joined.
-SLICE_BYTES, SLICE_ROWS = 16 << 20, 1 << 15
+# The most words, and words and pairs, whose figures are sent to all tasks (12 bytes each).
+FREQUENT_WORDS, FREQUENT_GRAMS = 1 << 17, 1 << 20
+# Text whose pairs are counted together before they are shuffled.
+COUNT_BYTES = 16 << 20
 # Words of ordinary text added to each text before it is compared with the limit, as
 # the perplexity of a few words says little.
 ORDINARY_WORDS = 50
@@ -61,7 +66,7 @@ def count_pairs(texts: DataFrame, text: str = "text") -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            for piece in slices(batch.column(0), SLICE_BYTES):
+            for piece in slices(batch.column(0), COUNT_BYTES):
                 before, word, _ = word_pairs(piece)
                 _, first, times = np.unique((before << 1) ^ word, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"before": before[first], "word": word[first], "n": times})
@@ -70,65 +75,83 @@ def count_pairs(texts: DataFrame, text: str = "text") -> DataFrame:
     return found.groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
-def _tally(count: str) -> list[Column]:
-    return [F.count_if(F.col(count) == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
+def _discounts(table: DataFrame, count: str) -> tuple[float, float, float]:
+    """What modified Kneser-Ney takes from counts of one, two and more."""
+    tally = table.agg(*[F.count_if(F.col(count) == k) for k in (1, 2, 3, 4)]).first()
+    n1, n2, n3, n4 = (max(n, 1) for n in tally)
+    y = n1 / (n1 + 2 * n2)
+    return y, min(max(2 - 3 * y * n3 / n2, 0.1), 1.9), min(max(3 - 4 * y * n4 / n3, 0.1), 2.9)
 
 
-def _discount(count: str, tally: dict) -> Column:
-    """What is taken from counts of one, two and more."""
-    n1, n2, n3, n4 = (max(tally[f"n{k}"] or 0, 1) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    two, more = (min(max(d, 0.1), top) for d, top in ((2 - 3 * y * n3 / n2, 1.9), (3 - 4 * y * n4 / n3, 2.9)))
-    return F.when(F.col(count) == 1, y).when(F.col(count) == 2, two).otherwise(more)
+def _taken(count: str, discounts: tuple[float, float, float]) -> Column:
+    one, two, more = discounts
+    return F.when(F.col(count) == 1, one).when(F.col(count) == 2, two).otherwise(more)
+
+
+def _frequent(table: DataFrame, count: str, most: int) -> Column:
+    """True for the rows with the highest counts, ``most`` at the most."""
+    level = F.floor(F.log2(count) * 8)
+    sizes = table.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    lowest, held = float("inf"), 0
+    for row in sizes:
+        held += row["count"]
+        if held > most:
+            break
+        lowest = row["level"]
+    return level >= lowest
 
 
-def _written(table: DataFrame, label: str) -> DataFrame:
-    path = new_run_dir(table.sparkSession, label)
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
+def _with_word(pairs: DataFrame, key: str, words: DataFrame, frequent: Column) -> DataFrame:
+    """Add the figures of the word in the column ``key``."""
+    often = F.broadcast(words.where(frequent).withColumnRenamed("word", key))
+    rest = words.where(~frequent).withColumnRenamed("word", key)
+    return pairs.join(often, key).unionByName(pairs.join(often, key, "left_anti").join(rest, key))
 
 
 def train(texts: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
-    """Weights (``gram``, ``weight``) of words and pairs, and the log probability of an unknown word.
+    """Weights (``gram``, ``weight``, count ``n``) of words and pairs, and the log probability of an unknown word.
 
     Interpolated modified Kneser-Ney: pairs use their counts, and words the number
     of different words found before them.  All rows of ``texts`` are counted.
     """
-    pairs = count_pairs(texts, text)
-    by_word = pairs.groupBy("word").agg(F.count("*").alias("met"), F.sum("n").alias("times"), *_tally("n"))
-    # Both parts come from one shuffle.
-    counts = _written(pairs.unionByName(by_word, allowMissingColumns=True), "counts")
-    words = counts.where("met is not null").select("word", "met", "times", "n1", "n2", "n3", "n4")
-    taken = _discount("n", words.agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in (1, 2, 3, 4)]).first().asDict())
-    own = counts.where("n is not null").select("before", "word", (F.col("n") - taken).alias("own"))
-    all_words = words.agg(*_tally("met"), F.count("*").alias("rows"), F.sum("met").alias("total")).first().asDict()
-    less = _discount("met", all_words)
-    total = all_words["total"] or 1
-    given = words.agg(F.sum(less)).first()[0] or 1
-    unknown = given / total / (all_words["rows"] + 1)
-
-    shares = own.groupBy(F.col("before").alias("word")).agg(F.sum("own").alias("own"))
-    words = _written(
-        words.join(shares, "word").select(
-            "word", "times", ((F.col("met") - less) / total + unknown).alias("p"),
-            (1 - F.col("own") / F.col("times")).alias("left"),
-        ),
-        "word-weights",
-    )
-    before = words.select(F.col("word").alias("before"), "times", "left")
-    seen = own.join(before, "before").join(words.select("word", "p"), "word")
-    lower = F.col("left") * F.col("p")
-    gram = F.shiftleft("before", 1).bitwiseXOR(F.col("word"))
-    weights = words.select(F.col("word").alias("gram"), F.log(F.col("p") / unknown * F.col("left")).alias("weight")).union(
-        seen.select(gram, F.log1p(F.col("own") / F.col("times") / lower))
-    )
-    return _written(weights, "weights"), math.log(unknown)
-
-
-def _filter_of(weights: DataFrame) -> np.ndarray:
-    """A bit for each remainder of a gram that has a weight."""
-    place = F.col("gram").bitwiseAND(F.lit(FILTER_BITS - 1))
-    maps = weights.groupBy(F.shiftright(place, 15).alias("map")).agg(
+    spark = texts.sparkSession
+    folder = new_run_dir(spark, "word-model")
+    with short_lived_shuffles(spark):
+        pairs = written(count_pairs(texts, text), f"{folder}/pairs")
+        of_pair = _discounts(pairs, "n")
+        # Each pair counts for its word once, and for the word before with its count.
+        sides = pairs.select("word", F.lit(1).alias("met"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("kept")).union(
+            pairs.select("before", F.lit(0), "n", _taken("n", of_pair))
+        )
+        counts = written(
+            sides.groupBy("word").agg(F.sum("met").alias("met"), F.sum("n").alias("times"), F.sum("kept").alias("kept")),
+            f"{folder}/words",
+        )
+        of_word = _discounts(counts, "met")
+        rows, total, given = counts.agg(F.count("*"), F.sum("met"), F.sum(_taken("met", of_word))).first()
+        unknown = (given or 1) / (total or 1) / (rows + 1)
+        p = (F.col("met") - _taken("met", of_word)) / (total or 1) + unknown
+        # ``kept`` is what the counts after a word leave to words it was not seen with.
+        words = counts.select("word", "times", "kept", p.alias("p"))
+        frequent = _frequent(counts, "times", FREQUENT_WORDS)
+        seen = _with_word(pairs, "before", words.drop("p"), frequent).drop("times")
+        seen = _with_word(seen, "word", words.drop("kept"), frequent)
+        weight = F.log1p((F.col("n") - _taken("n", of_pair)) / F.col("kept") / F.col("p"))
+        gram = F.shiftleft("before", 1).bitwiseXOR(F.col("word"))
+        alone = F.log(F.col("p") / unknown * F.col("kept") / F.col("times"))
+        weights = words.select(F.col("word").alias("gram"), alone.cast("float").alias("weight"), F.col("times").alias("n")).union(
+            seen.select(gram, weight.cast("float"), "n")
+        )
+        weights = written(weights, f"{folder}/weights")
+    delete(spark, f"{folder}/pairs")
+    delete(spark, f"{folder}/words")
+    return weights, math.log(unknown)
+
+
+def filter_of(table: DataFrame, column: str) -> np.ndarray:
+    """A bit for each remainder of a number in the column."""
+    place = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1))
+    maps = table.groupBy(F.shiftright(place, 15).alias("map")).agg(
         F.bitmap_construct_agg(place.bitwiseAND(F.lit(_BITMAP - 1))).alias("bits")
     )
     bits = np.zeros((FILTER_BITS // _BITMAP, _BITMAP // 8), np.uint8)
@@ -137,6 +160,12 @@ def _filter_of(weights: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
+def passes(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Which numbers may be in the table of a filter; those that are not are told with few exceptions."""
+    place = numbers & (FILTER_BITS - 1)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
 def perplexity(texts: DataFrame, model: tuple[DataFrame, float]) -> DataFrame:
     """``key``, ``n_predicted`` and ``perplexity`` of texts with the columns ``key`` (long) and ``text``.
 
@@ -144,55 +173,52 @@ def perplexity(texts: DataFrame, model: tuple[DataFrame, float]) -> DataFrame:
     the words and the end of the text.  Null texts and texts without words have 0 and
     a null perplexity.
 
-    Each slice of texts sends every word and pair once, with the numbers of the texts
-    that hold it, and one row with the keys and lengths of the texts.
+    Weights of frequent words and pairs are summed where the text is read.  Each rare
+    one is a row that is joined with its weight.
     """
     weights, unknown = model
     spark = texts.sparkSession
     ship_package(spark)
-    known = spark.sparkContext.broadcast(_filter_of(weights))
+    with short_lived_shuffles(spark):
+        frequent = _frequent(weights, "n", FREQUENT_GRAMS)
+        often = weights.where(frequent).select("gram", "weight").toArrow().sort_by("gram")
+        sent = spark.sparkContext.broadcast(
+            (filter_of(weights, "gram"), often["gram"].to_numpy(), often["weight"].to_numpy())
+        )
+
+    names = ["gram", "doc", "key", "n", "sum"]
 
     def gather(batches):
-        bits, number = known.value, TaskContext.get().partitionId() << 32
+        known, often, weight_of = sent.value
+        number = TaskContext.get().partitionId() << 40
         for batch in batches:
             start = 0
-            cut = (batch.column(1).slice(i, SLICE_ROWS) for i in range(0, len(batch), SLICE_ROWS))
-            for piece in (p for rows in cut for p in slices(rows, SLICE_BYTES)):
-                keys = batch.column(0).slice(start, len(piece)).to_numpy()
-                start += len(piece)
-                number += 1
+            for piece in slices(batch.column(1)):
                 before, word, counts = word_pairs(piece)
-                texts_of = np.repeat(np.arange(len(piece), dtype=np.int16), counts)
-                held_grams, held_in = [], []
+                text_of = np.repeat(np.arange(len(piece)), counts)
+                summed = np.zeros(len(piece))
                 for grams in (word, (before << 1) ^ word):
-                    place = grams & (FILTER_BITS - 1)
-                    held = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-                    held_grams.append(grams[held])
-                    held_in.append(texts_of[held])
-                grams, docs = np.concatenate(held_grams), np.concatenate(held_in)
-                order = np.argsort(grams, kind="stable")
-                grams, docs = grams[order], docs[order]
-                begins = np.flatnonzero(np.diff(grams, prepend=grams[:1] - 1))
-                # The last row is about the texts; its number serves as a gram without a weight.
-                ends = np.array([*begins, len(docs), len(docs) + len(piece)], np.int32)
-                about = np.stack([keys, counts], axis=1).ravel()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(begins) + 1, number)), pa.array(np.append(grams[begins], number)),
-                        pa.ListArray.from_arrays(ends, np.append(docs, np.arange(len(piece), dtype=np.int16))),
-                        pa.array([None] * len(begins) + [about], pa.list_(pa.int64())),
-                    ],
-                    names=["slice", "gram", "docs", "about"],
-                )
-
-    schema = "slice long, gram long, docs array<smallint>, about array<long>"
-    gathered = texts.select("key", "text").mapInArrow(gather, schema).join(weights, "gram", "left")
-    each = gathered.select("slice", "weight", "about", F.posexplode("docs").alias("at", "doc")).select(
-        "slice", "doc", F.when(F.col("about").isNull(), F.col("weight")).alias("weight"),
-        F.get("about", F.col("at") * 2).alias("key"), F.get("about", F.col("at") * 2 + 1).alias("n"),
-    )
-    summed = each.groupBy("slice", "doc").agg(
-        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"), F.max("n").alias("n_predicted"), F.max("key").alias("key")
+                    held = passes(known, grams)
+                    grams, owner = grams[held], text_of[held]
+                    at = np.searchsorted(often, grams)
+                    found = np.append(often, 0)[at] == grams
+                    found &= at < len(often)
+                    summed += np.bincount(owner[found], weight_of[at[found]], len(piece))
+                    rare = grams[~found]
+                    empty = [pa.nulls(len(rare), t) for t in (pa.int64(), pa.int64(), pa.float64())]
+                    yield pa.RecordBatch.from_arrays([pa.array(rare), pa.array(owner[~found] + number), *empty], names)
+                numbers = np.arange(len(piece)) + number
+                # A row about the text itself; its number serves as a gram without a weight.
+                about = [numbers, numbers, batch.column(0).slice(start, len(piece)), counts, summed]
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in about], names)
+                start += len(piece)
+                number += len(piece)
+
+    gathered = texts.select("key", "text").mapInArrow(gather, "gram long, doc long, key long, n long, sum double")
+    rest = weights.where(~frequent).select("gram", "weight")
+    value = F.coalesce("sum", "weight", F.lit(0.0))
+    summed = gathered.join(rest, "gram", "left").groupBy("doc").agg(
+        F.sum(value).alias("weight"), F.max("n").alias("n_predicted"), F.max("key").alias("key")
     )
     value = F.exp(-F.col("weight") / F.col("n_predicted") - unknown)
     value = F.when(F.col("n_predicted") > 0, value).alias("perplexity")
