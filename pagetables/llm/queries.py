@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pagetables.llm import language_model
 from pagetables.llm.bpe import decode_tokens, encode_texts
 from pagetables.llm.contamination import benchmark_matches
+from pagetables.llm.fingerprints import fingerprint_groups
 from pagetables.llm.licenses import scan_licenses
 from pagetables.llm.near_duplicates import near_duplicate_classes
 from pagetables.llm.personal_data import find_personal_data
@@ -185,3 +186,9 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
         F.sha2(named(base), 256).alias("base_sha256"), named(F.col("spans")).alias("spans"),
     )
+
+
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """The fingerprint of each document, and the smallest id among those linked to it."""
+    found = fingerprint_groups(table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
