@@ -28,6 +28,11 @@ def blank_to_null(c) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
+def cut_address(c) -> Column:
+    """An address without its query and fragment, which only track visitors."""
+    return F.regexp_extract(_col(c), r"^[^?#]*", 0)
+
+
 def split_lines(c) -> Column:
     """Split at every LF, keeping empty pieces: ``''`` gives ``['']``."""
     return F.split(_col(c), "\n", -1)

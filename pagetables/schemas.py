@@ -58,6 +58,7 @@ SEARCH_PAGES = struct(
     "page_id BIGINT, batch_id BIGINT, url STRING, captured_at TIMESTAMP, html STRING"
 )
 DETAIL_PAGES = struct("page_id BIGINT, url STRING, fetched_at TIMESTAMP, html STRING")
+PAGE_VISITS = struct("visit_id BIGINT, url STRING, visited_at TIMESTAMP, html STRING")
 RAW_POSTINGS = struct(
     "capture_id BIGINT, link STRING, job_title STRING, company_name STRING, "
     "location STRING, listing_date STRING, posting_html STRING, captured_at TIMESTAMP"
@@ -82,4 +83,5 @@ TABLES = {
     "detail_pages": DETAIL_PAGES,
     "raw_postings": RAW_POSTINGS,
     "batch_files": BATCH_FILES,
+    "page_visits": PAGE_VISITS,
 }

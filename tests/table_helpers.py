@@ -8,7 +8,7 @@ import os
 import duckdb
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-TABLE_NAMES = ["listing_batches", "search_pages", "detail_pages", "raw_postings", "batch_files"]
+TABLE_NAMES = ["listing_batches", "search_pages", "detail_pages", "raw_postings", "batch_files", "page_visits"]
 
 
 def data_dir(scale: str) -> str:
