@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetables.operators.keys import anti_join, join_on_key, key_side
+from pagetables.operators.number_filter import rows_maybe_listed
 from pagetables.schemas import KEY, ORDER
+from pagetables.session import new_run_dir, written
 
 
 def left_join_indicator(
@@ -79,12 +81,13 @@ def attach_page_html(
 
     Listings without such a page drop out (they stay pending).  Pages are chosen
     by their narrow columns, and the HTML is joined by ``page_id``, which must be
-    unique.  So no aggregation carries HTML, a URL fetched several times cannot
-    multiply a listing, and a link shared by many listings can be split.
+    unique.  The choice is written first.  So Spark knows its size and broadcasts a
+    small one; for a large one, a filter keeps the HTML of other pages out of the shuffle.
     """
     first = pick_page_per_url(pages).select(F.col("url").alias("_url"), F.col("page_id").alias("_chosen"))
-    chosen = listings.join(first, F.col(link) == F.col("_url"))
-    fetched = pages.select(
+    folder = new_run_dir(listings.sparkSession, "chosen-pages")
+    chosen = written(listings.join(first, F.col(link) == F.col("_url")).drop("_url"), folder)
+    fetched = rows_maybe_listed(pages, "page_id", chosen, "_chosen").select(
         F.col("page_id").alias("_page_id"), F.col("html").alias("_html"), F.col("fetched_at").alias("_fetched_at")
     )
     extra = [F.col("_page_id").alias(page_id_name), F.col("_html").alias(html_name)]

@@ -132,7 +132,7 @@ def run_list_stage(spark: SparkSession, tables_root: str, layout: Layout) -> Dat
     merged = merge.merge_listings(history, batch)
     version = snapshots.write_version(merged, layout.history)
     result = snapshots.read_version(spark, layout.history, version, LISTING)
-    publish.publish_table(result, PUBLISHED_LISTINGS)
+    publish.publish_folders(spark, [snapshots.version_path(layout.history, version)], PUBLISHED_LISTINGS)
     return result
 
 
@@ -196,8 +196,8 @@ def run_collect_stage(
     snapshots.write_version(pending.agg(F.count("*").alias("pending")), f"{layout.reports}/collect")
     store.append(fixed)
     target = snapshots.version_path(layout.compacted, snapshots.next_version(spark, layout.compacted))
-    compacted = store.compact(spark, target)
-    publish.publish_table(compacted, PUBLISHED_POSTINGS)
+    store.compact(spark, target)
+    publish.publish_folders(spark, [target], PUBLISHED_POSTINGS)
     return fixed
 
 
@@ -264,12 +264,9 @@ def run_parse_stage(spark: SparkSession, tables_root: str, layout: Layout) -> Da
     bullets_v = snapshots.write_version(bullets_table(parsed), layout.bullets)
     rejects = parsed.where(F.col("error").isNotNull()).select("capture_id", "error")
     snapshots.write_version(rejects, layout.description_rejects)
-    postings = snapshots.read_version(spark, layout.parsed, postings_v, PARSED_POSTINGS)
-    publish.publish_table(postings, PUBLISHED_PARSED)
-    publish.publish_table(
-        snapshots.read_version(spark, layout.bullets, bullets_v, BULLET_LISTS), PUBLISHED_BULLETS
-    )
-    return postings
+    publish.publish_folders(spark, [snapshots.version_path(layout.parsed, postings_v)], PUBLISHED_PARSED)
+    publish.publish_folders(spark, [snapshots.version_path(layout.bullets, bullets_v)], PUBLISHED_BULLETS)
+    return snapshots.read_version(spark, layout.parsed, postings_v, PARSED_POSTINGS)
 
 
 def parse_stage(spark: SparkSession, root: str) -> DataFrame:

@@ -101,6 +101,38 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_stamps(spark: SparkSession, path: str) -> list[str]:
+    """Name, length and time of every file under ``path``; none when it does not exist."""
+    fs, hpath = _fs(spark, path)
+    found, files = [], fs.listFiles(hpath, True) if fs.exists(hpath) else None
+    while files and files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path``; empty when it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()] if fs.exists(hpath) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    unfinished = f"{folder}/_{name}-{uuid.uuid4().hex[:12]}"
+    fs, hpath = _fs(spark, unfinished)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    move(spark, unfinished, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parents)."""
     fs, hpath = _fs(spark, path)

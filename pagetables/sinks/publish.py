@@ -2,9 +2,11 @@
 
 The publish location comes from configuration (``spark.pagetables.publish.root``,
 any Hadoop-compatible URI); storage credentials come from the Hadoop settings of
-the session, never from code.  A publication is written beside its fixed name and
-moved there once it is complete; what was there before is moved away.  So any
-reader that opens the fixed name sees one publication.
+the session, never from code.
+
+A publication is a small file that names the folders with its data, so data that a job
+has written already is published without a copy.  The newest file under a name counts.
+Nothing is moved or replaced: whoever opened an earlier publication can read on.
 """
 
 from __future__ import annotations
@@ -28,19 +30,20 @@ def publish_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def publish_table(df: DataFrame, name: str, root: str | None = None) -> str:
-    """Publish ``df`` under ``name``, replacing what readers saw there before.
+def publish_folders(spark: SparkSession, folders: list[str], name: str, root: str | None = None) -> None:
+    """Publish the data in ``folders`` under ``name``, instead of what was there before."""
+    base = f"{(root or publish_root(spark)).rstrip('/')}/{name}"
+    number = max([0, *(int(f) for f in session.list_files(spark, base) if f.isdigit())]) + 1
+    session.write_text(spark, f"{base}/{number:08d}", "\n".join(folders))
 
-    The replaced publication stays under ``_replaced``.
-    """
+
+def publish_table(df: DataFrame, name: str, root: str | None = None) -> str:
+    """Write ``df``, publish it under ``name`` and return the folder with its data."""
     spark = df.sparkSession
-    folder = (root or publish_root(spark)).rstrip("/")
-    base, own = f"{folder}/{name}", f"{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(f"{folder}/_incoming/{own}")
-    if session.exists(spark, base):
-        session.move(spark, base, f"{folder}/_replaced/{own}")
-    session.move(spark, f"{folder}/_incoming/{own}", base)
-    return base
+    folder = f"{(root or publish_root(spark)).rstrip('/')}/_data/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    publish_folders(spark, [folder], name, root)
+    return folder
 
 
 def fetch_published(
@@ -48,6 +51,8 @@ def fetch_published(
 ) -> DataFrame:
     """The most recent publication of ``name``."""
     base = f"{(root or publish_root(spark)).rstrip('/')}/{name}"
-    if not session.exists(spark, base):
+    found = [f for f in session.list_files(spark, base) if f.isdigit()]
+    if not found:
         raise FileNotFoundError(f"nothing published as {name!r}")
-    return spark.read.schema(schema).parquet(base)
+    folders = session.read_text(spark, f"{base}/{max(found)}").split("\n")
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
