@@ -34,3 +34,10 @@ def format_listing_date(c) -> Column:
     session's time zone, where some wall times do not exist.
     """
     return F.substring(parse_listing_date(c).cast("string"), 1, _TEXT_LENGTH)
+
+
+def utc_month(c) -> Column:
+    """The calendar month in UTC of a timestamp, as ``yyyy-MM``, in any session time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+    return F.substring(wall.cast("string"), 1, 7)

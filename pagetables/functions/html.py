@@ -485,6 +485,29 @@ def extract_description(html: str | None):
     return None, container.text("\n"), lists
 
 
+def _own_texts(item: Node) -> list[str]:
+    """Text nodes of a list item without those of lists inside it."""
+    out: list[str] = []
+    for child in item.children:
+        if not isinstance(child, Node):
+            out.append(child)
+        elif child.tag not in ("ul", "ol"):
+            out += _own_texts(child)
+    return out
+
+
+def extract_items(html: str | None) -> list[str] | None:
+    """The text of each item of the bulleted lists in a description, nested lists
+    apart; ``None`` for a page without a description."""
+    root = parse(html)
+    container = None if root is None else select_one(root, DESCRIPTION_SELECTOR)
+    if container is None:
+        return None
+    lists = [el for el in container.iter_elements() if el.tag == "ul"]
+    items = [el for ul in lists for el in ul.children if isinstance(el, Node) and el.tag == "li"]
+    return ["\n".join(_own_texts(item)) for item in items]
+
+
 def count_lists(html: str | None):
     """``(has_container, n_ul, n_ol)`` inside the description container."""
     root = parse(html)

@@ -119,6 +119,21 @@ def bullet_lists(parsed: DataFrame, keep: list[str]) -> DataFrame:
     return exploded.select(*keep, "list_pos", join_lines("lines").alias("parsed_lists"))
 
 
+def _items_batch(batch, keep, html):
+    out = {k: batch.column(k).to_pylist() for k in keep}
+    out["items"] = [H.extract_items(page) for page in batch.column(html).to_pylist()]
+    return out
+
+
+def extract_items(postings: DataFrame, keep: tuple[str, ...], html: str = "posting_html") -> DataFrame:
+    """Per page: ``keep`` and ``items``, the text of each bullet point in its description
+    without the lists inside it; null for a page without a description."""
+    keep = list(keep)
+    source = spread(postings.select(*keep, html), keep[0])
+    schema = T.StructType(_fields(postings, keep) + struct("items ARRAY<STRING>").fields)
+    return map_rows(source, partial(_items_batch, keep=keep, html=html), schema)
+
+
 # generic selection ------------------------------------------------------
 
 MATCH = T.ArrayType(

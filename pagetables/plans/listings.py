@@ -14,8 +14,9 @@ from pagetables import session
 from pagetables.functions.dates import ISO_DATE_PATTERN, parse_listing_date as parse_date
 from pagetables.functions.paths import extract_file_number as file_number
 from pagetables.functions.text import WHITESPACE, strip_whitespace as strip
-from pagetables.operators import dedup, merge, numbering, sketches
+from pagetables.operators import dedup, extract, merge, numbering, sketches
 from pagetables.schemas import KEY, LISTING, LISTING_COLUMNS
+from pagetables.sinks import run_files as run_file_sink
 from pagetables.sources import csv as csv_source
 from pagetables.sources import snapshots
 from pagetables.sources.tables import read_table
@@ -390,3 +391,14 @@ def link_variants(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count_distinct("link").alias("variants"), F.count("*").alias("rows"))
         .where(F.col("variants") >= 2)
     )
+
+
+def export_run_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each extracted run saved as a listing file, numbered after those that exist."""
+    folder = session.new_run_dir(spark, "run-files")
+    cards = extract.good_cards(extract.extract_cards(read_table(spark, root, "search_pages")))
+    saved = read_table(spark, root, "batch_files").select(file_number("file_path").alias("number"))
+    first = numbering.max_or_zero(saved, "number") + 1
+    files = session.written(run_file_sink.run_files(cards, first), f"{folder}/table")
+    run_file_sink.write_run_files(files, f"{folder}/files")
+    return files

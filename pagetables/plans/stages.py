@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetables import session
-from pagetables.functions.dates import format_listing_date
+from pagetables.functions.dates import format_listing_date, utc_month
 from pagetables.operators import dedup, extract, joins, merge, numbering
 from pagetables.schemas import (
     BULLET_LISTS, KEY, LISTING, LISTING_COLUMNS, ORDER, PARSED_POSTINGS, struct,
@@ -338,7 +338,7 @@ ROUND_CAPTURES = struct(
 )
 
 
-def _month_range(month: str):
+def month_range(month: str):
     """UTC start of the month ``yyyy-MM`` and of the month after it."""
     year, mon = (int(x) for x in month.split("-"))
     start = datetime.datetime(year, mon, 1, tzinfo=datetime.timezone.utc)
@@ -356,12 +356,10 @@ def run_collect_rounds(spark: SparkSession, tables_root: str, layout: Layout) ->
     leave a marker: a restart resumes at the first unfinished round, reusing
     its fixed captures, and a replayed round replaces its part of the store.
     """
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz"))
     pages = read_table(spark, tables_root, "detail_pages")
     # One value per calendar month present: a short list, not table data.
     months = [
-        r[0] for r in pages.select(F.date_format(utc_wall, "yyyy-MM").alias("m"))
+        r[0] for r in pages.select(utc_month("fetched_at").alias("m"))
         .distinct().orderBy("m").collect()
     ]
     listings_path = f"{layout.root}/rounds/_listings"
@@ -376,7 +374,7 @@ def run_collect_rounds(spark: SparkSession, tables_root: str, layout: Layout) ->
         if session.exists(spark, marker):
             continue
         if not session.exists(spark, out + "/_SUCCESS"):
-            start, end = _month_range(month)
+            start, end = month_range(month)
             month_pages = pages.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
             _, captures = captures_for(listings, store.read(spark), month_pages)
             captures.withColumn("round", F.lit(k)).write.mode("overwrite").parquet(out)

@@ -58,3 +58,25 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     """The newest complete version, or ``None`` when there is none."""
     v = latest_complete(spark, root)
     return None if v is None else read_version(spark, root, v, schema)
+
+
+class RecentVersions:
+    """Versions that one run writes to a folder of its own, of which it keeps the newest."""
+
+    def __init__(self, spark: SparkSession, label: str, keep: int):
+        self.spark, self.keep = spark, keep
+        self.root = session.new_run_dir(spark, label)
+
+    def complete(self) -> list[tuple[int, bool]]:
+        """Every complete version, and whether it is among the newest to keep."""
+        done = [v for v, complete in versions(self.spark, self.root) if complete]
+        return [(v, v in done[-self.keep :]) for v in done]
+
+    def clean(self) -> None:
+        """Remove the complete versions that are not kept.
+
+        Unfinished versions stay, as they may still be written.
+        """
+        for version, kept in self.complete():
+            if not kept:
+                session.delete(self.spark, version_path(self.root, version))

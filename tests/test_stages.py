@@ -148,7 +148,7 @@ def test_monthly_rounds_resume_after_a_crash(spark):
     kept.write.parquet(f"{layout.root}/rounds/_listings")
     detail = spark.read.parquet(os.path.join(root, "detail_pages.parquet"))
     month = detail.select(F.min(F.date_format("fetched_at", "yyyy-MM"))).first()[0]
-    start, end = stages._month_range(month)
+    start, end = stages.month_range(month)
     pages_1 = detail.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
     store = layout.store(root)
     _, captures = stages.captures_for(
