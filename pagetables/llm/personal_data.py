@@ -56,6 +56,11 @@ def _social(match: Column) -> Column:
     return ~match.rlike("^(?:000|666|9)|-00-|-0000$")
 
 
+def _random(match: Column) -> Column:
+    """Digits among letters, as generated secrets have them."""
+    return match.rlike("[A-Za-z][0-9]+[A-Za-z]|[0-9][A-Za-z]+[0-9]")
+
+
 @dataclass(frozen=True)
 class Kind:
     """What to look for.
@@ -82,7 +87,10 @@ CARD = Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _luhn)
 PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, needs="+")
 IBAN = Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _mod97, 0.9, "iban|account|konto|compte|cuenta")
 SOCIAL = Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _social, 0.3, "ssn|social|security|insured", needs="-")
-KINDS = (EMAIL, IP, CARD, PHONE, IBAN, SOCIAL)
+SECRET = Kind(
+    "secret", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", _random, 0.2, r"\w*(?:tokens?|secrets?|passwords?|passwd|keys?|credentials?)",
+)
+KINDS = (EMAIL, IP, CARD, PHONE, IBAN, SOCIAL, SECRET)
 
 
 def proposals(text: Column, kind: Kind) -> Column:

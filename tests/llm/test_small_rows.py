@@ -137,6 +137,15 @@ def test_personal_data_by_checksum_and_context(documents):
     assert masked[1].text == "ssn [ssn]" and masked[2].text == texts[2]
 
 
+def test_secrets_need_context(documents):
+    """The secrets are made up for the test."""
+    secret = "1f9c654e721b4f812088970e66a6345cee33dd6a"
+    texts = [f'api_key = "{secret}"', f"commit {secret} of today", "token = aaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", f"Token:\n{secret}"]
+    found = find_personal_data(documents(texts)).orderBy("doc_id").collect()
+    assert [[(s.kind, s.start, s.end) for s in r.spans] for r in found] == [[("secret", 11, 51)], [], [], [("secret", 7, 47)]]
+    assert mask_personal_data(documents(texts)).orderBy("doc_id").first().text == 'api_key = "[secret]"'
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
