@@ -19,7 +19,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Where a local session without CHECKPOINT_CONF keeps its private folder.
 # CHECKPOINT_CONF itself is a core setting that cannot change at runtime.
 LOCAL_ROOT_CONF = "spark.pagetables.localRoot"
-_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For jobs with large shuffles and long texts: shuffle files go once their query is done,
+# and Python gets fewer rows at a time.
+LEAN = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -85,14 +90,16 @@ def delete(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Queries built and run inside leave no shuffle files behind once they are done."""
-    before = spark.conf.get(_CLEANUP_CONF)
-    spark.conf.set(_CLEANUP_CONF, "true")
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the queries that are built and run inside."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_CLEANUP_CONF, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def written(df: DataFrame, path: str) -> DataFrame:
