@@ -16,6 +16,7 @@ number, are sent to all tasks.  That keeps hot keys out of the shuffles.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,16 +27,20 @@ from pyspark.sql import functions as F
 
 from pagetables.llm.batches import slices
 from pagetables.operators.arrow import ship_package
-from pagetables.session import delete, new_run_dir, short_lived_shuffles, written
+from pagetables.operators.number_filter import filter_of, passes
+from pagetables.session import LEAN, delete, new_run_dir, settings, written
 
 # Bits of the filter that spares texts the join of words without a weight.  Its size
 # is fixed (32 MB): with a larger model it lets more through, and results stay the same.
 FILTER_BITS = 1 << 28
-_BITMAP = 1 << 15  # bits in one of Spark's bitmaps
+# Rare words and pairs are joined with their weights in so many parts, one after the other.
+# The texts are read once for each part, and a part's rows are all that is on disk.
+PARTS = 3
 # The most words, and words and pairs, whose figures are sent to all tasks (12 bytes each).
 FREQUENT_WORDS, FREQUENT_GRAMS = 1 << 17, 1 << 20
-# Text whose pairs are counted together before they are shuffled.
-COUNT_BYTES = 16 << 20
+# Text whose words are held at a time, and text whose pairs are counted together before
+# they are shuffled.  A task needs some thirty times the first.
+WORD_BYTES, COUNT_BYTES = 1 << 20, 4 << 20
 # Words of ordinary text added to each text before it is compared with the limit, as
 # the perplexity of a few words says little.
 ORDINARY_WORDS = 50
@@ -47,7 +52,7 @@ def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A text of n words has n + 1 pairs, and one without words has none.
     """
     hashes, counts = [], []
-    for piece in slices(texts):
+    for piece in slices(texts, WORD_BYTES):
         words = []
         for text in piece.to_pylist():
             own = (text or "").split()
@@ -116,7 +121,7 @@ def train(texts: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
     """
     spark = texts.sparkSession
     folder = new_run_dir(spark, "word-model")
-    with short_lived_shuffles(spark):
+    with settings(spark, LEAN):
         pairs = written(count_pairs(texts, text), f"{folder}/pairs")
         of_pair = _discounts(pairs, "n")
         # Each pair counts for its word once, and for the word before with its count.
@@ -148,22 +153,38 @@ def train(texts: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
     return weights, math.log(unknown)
 
 
-def filter_of(table: DataFrame, column: str) -> np.ndarray:
-    """A bit for each remainder of a number in the column."""
-    place = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1))
-    maps = table.groupBy(F.shiftright(place, 15).alias("map")).agg(
-        F.bitmap_construct_agg(place.bitwiseAND(F.lit(_BITMAP - 1))).alias("bits")
-    )
-    bits = np.zeros((FILTER_BITS // _BITMAP, _BITMAP // 8), np.uint8)
-    for row in maps.toArrow().to_pylist():
-        bits[row["map"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
+def _gather(batches, sent, part: int):
+    """Rows for one part of the rare words and pairs of texts, and one row about each text.
 
-
-def passes(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """Which numbers may be in the table of a filter; those that are not are told with few exceptions."""
-    place = numbers & (FILTER_BITS - 1)
-    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+    The first part also has the summed weights of the frequent ones.
+    """
+    known, often, weight_of = sent.value
+    names = ["gram", "doc", "key", "n", "sum"]
+    number = TaskContext.get().partitionId() << 40
+    for batch in batches:
+        start = 0
+        for piece in slices(batch.column(1), WORD_BYTES):
+            before, word, counts = word_pairs(piece)
+            text_of = np.repeat(np.arange(len(piece)), counts)
+            summed = np.zeros(len(piece))
+            for grams in (word, (before << 1) ^ word):
+                held = passes(known, grams)
+                if part:
+                    held &= grams % PARTS == part
+                grams, owner = grams[held], text_of[held]
+                at = np.searchsorted(often, grams)
+                found = (np.append(often, 0)[at] == grams) & (at < len(often))
+                if not part:
+                    summed += np.bincount(owner[found], weight_of[at[found]], len(piece))
+                rare = ~found & (grams % PARTS == part)
+                empty = [pa.nulls(int(rare.sum()), t) for t in (pa.int64(), pa.int64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([pa.array(grams[rare]), pa.array(owner[rare] + number), *empty], names)
+            numbers = np.arange(len(piece)) + number
+            # The number of a text serves as a gram without a weight.
+            about = [numbers, numbers, batch.column(0).slice(start, len(piece)), counts, summed]
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in about], names)
+            start += len(piece)
+            number += len(piece)
 
 
 def perplexity(texts: DataFrame, model: tuple[DataFrame, float]) -> DataFrame:
@@ -179,52 +200,27 @@ def perplexity(texts: DataFrame, model: tuple[DataFrame, float]) -> DataFrame:
     weights, unknown = model
     spark = texts.sparkSession
     ship_package(spark)
-    with short_lived_shuffles(spark):
+    folder = new_run_dir(spark, "text-weights")
+    with settings(spark, LEAN):
         frequent = _frequent(weights, "n", FREQUENT_GRAMS)
         often = weights.where(frequent).select("gram", "weight").toArrow().sort_by("gram")
         sent = spark.sparkContext.broadcast(
-            (filter_of(weights, "gram"), often["gram"].to_numpy(), often["weight"].to_numpy())
+            (filter_of(weights, "gram", FILTER_BITS), often["gram"].to_numpy(), often["weight"].to_numpy())
         )
-
-    names = ["gram", "doc", "key", "n", "sum"]
-
-    def gather(batches):
-        known, often, weight_of = sent.value
-        number = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            start = 0
-            for piece in slices(batch.column(1)):
-                before, word, counts = word_pairs(piece)
-                text_of = np.repeat(np.arange(len(piece)), counts)
-                summed = np.zeros(len(piece))
-                for grams in (word, (before << 1) ^ word):
-                    held = passes(known, grams)
-                    grams, owner = grams[held], text_of[held]
-                    at = np.searchsorted(often, grams)
-                    found = np.append(often, 0)[at] == grams
-                    found &= at < len(often)
-                    summed += np.bincount(owner[found], weight_of[at[found]], len(piece))
-                    rare = grams[~found]
-                    empty = [pa.nulls(len(rare), t) for t in (pa.int64(), pa.int64(), pa.float64())]
-                    yield pa.RecordBatch.from_arrays([pa.array(rare), pa.array(owner[~found] + number), *empty], names)
-                numbers = np.arange(len(piece)) + number
-                # A row about the text itself; its number serves as a gram without a weight.
-                about = [numbers, numbers, batch.column(0).slice(start, len(piece)), counts, summed]
-                yield pa.RecordBatch.from_arrays([pa.array(a) for a in about], names)
-                start += len(piece)
-                number += len(piece)
-
-    gathered = texts.select("key", "text").mapInArrow(gather, "gram long, doc long, key long, n long, sum double")
-    rest = weights.where(~frequent).select("gram", "weight")
-    value = F.coalesce("sum", "weight", F.lit(0.0))
-    summed = gathered.join(rest, "gram", "left").groupBy("doc").agg(
-        F.sum(value).alias("weight"), F.max("n").alias("n_predicted"), F.max("key").alias("key")
-    )
+        rare = weights.where(~frequent).select("gram", "weight")
+        for part in range(PARTS):
+            gathered = texts.select("key", "text").mapInArrow(
+                partial(_gather, sent=sent, part=part), "gram long, doc long, key long, n long, sum double"
+            )
+            of_part = rare.where(F.pmod("gram", F.lit(PARTS)) == part)
+            summed = gathered.join(of_part, "gram", "left").groupBy("doc").agg(
+                F.sum(F.coalesce("sum", "weight", F.lit(0.0))).alias("weight"), F.max("n").alias("n"), F.max("key").alias("key")
+            )
+            written(summed.groupBy("key").agg(F.max("weight").alias("weight"), F.max("n").alias("n")), f"{folder}/part={part}")
+    sent.destroy()
+    total = spark.read.parquet(folder).groupBy("key").agg(F.sum("weight").alias("weight"), F.max("n").alias("n_predicted"))
     value = F.exp(-F.col("weight") / F.col("n_predicted") - unknown)
-    value = F.when(F.col("n_predicted") > 0, value).alias("perplexity")
-    return summed.select("key", "n_predicted", value).groupBy("key").agg(
-        F.max("n_predicted").alias("n_predicted"), F.max("perplexity").alias("perplexity")
-    )
+    return total.select("key", "n_predicted", F.when(F.col("n_predicted") > 0, value).alias("perplexity"))
 
 
 def with_limits(

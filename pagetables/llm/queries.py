@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +23,8 @@ from pagetables.llm.sharding import assign_shards
 from pagetables.llm.tokens import count_tokens
 from pagetables.llm.urls import Rule, filter_urls
 from pagetables.llm.weak_supervision import judge_quality
-from pagetables.operators.arrow import ship_package
-from pagetables.session import new_run_dir, short_lived_shuffles, written
+from pagetables.operators.number_filter import rows_maybe_listed
+from pagetables.session import new_run_dir, written
 
 LICENSE_PHRASES = [
     ("under the mit license", "mit"),
@@ -106,21 +105,6 @@ def trusted_labels(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "labels").where("quality = 1 and toxic = 0").select("doc_id")
 
 
-def rows_with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is among ``ids``.
-
-    A filter of fixed size leaves out most others first, so that their texts are not shuffled.
-    """
-    hashed = F.xxhash64("doc_id")
-    ship_package(ids.sparkSession)
-    known = ids.sparkSession.sparkContext.broadcast(language_model.filter_of(ids.select(hashed.alias("id")), "id"))
-
-    def may_be_among(numbers: pa.Array) -> pa.Array:
-        return pa.array(language_model.passes(known.value, numbers.to_numpy()))
-
-    return documents.where(F.arrow_udf(may_be_among, "boolean")(hashed)).join(ids, "doc_id", "left_semi")
-
-
 def fluency(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """Id, language, text hash and perplexity of each document, its limit, and whether it is kept.
 
@@ -133,11 +117,11 @@ def fluency(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     )
     spark = documents.sparkSession
     held_out = F.col("text_key").bitwiseAND(F.lit(1)) == 1
-    half = keyed.where(~held_out)
-    model = language_model.train(rows_with_ids(half, trusted))
+    # Only the texts that may be trusted are shuffled.
+    half = rows_maybe_listed(keyed.where(~held_out), "doc_id", trusted)
+    model = language_model.train(half.join(trusted, "doc_id", "left_semi"))
     path = new_run_dir(spark, "perplexity")
-    with short_lived_shuffles(spark):
-        scored = written(keyed.drop("text").join(language_model.perplexity(keyed, model), "key"), path)
+    scored = written(keyed.drop("text").join(language_model.perplexity(keyed, model), "key"), path)
     unseen = scored.where(held_out).join(trusted, "doc_id", "left_semi")
     limited = language_model.with_limits(scored, unseen, QUANTILE, SLACK)
     fluent = F.col("perplexity").isNotNull() & F.coalesce(F.col("adjusted") <= F.col("limit"), F.lit(True))
