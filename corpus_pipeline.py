@@ -20,7 +20,7 @@ from pagetables.llm.contamination import without_matches
 from pagetables.llm.near_duplicates import without_near_duplicates
 from pagetables.llm.personal_data import mask_personal_data
 from pagetables.llm.queries import fluency, table, tokenizer_file, trusted_labels
-from pagetables.session import new_run_dir
+from pagetables.session import LEAN, new_run_dir, settings, written
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -52,12 +52,17 @@ def mask_people(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each text, and whether they decode to it."""
+    """Token ids of each text, their number and the bytes they decode to.
+
+    Written here, so that Python gets few texts at a time.
+    """
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_tokens(encode_texts(docs, ranks), ranks)
-    return decoded.select(
-        "doc_id", "tokens", F.size("tokens").alias("n_tokens"), F.octet_length("decoded").alias("n_bytes")
-    )
+    with settings(spark, LEAN):
+        decoded = decode_tokens(encode_texts(docs, ranks), ranks)
+        found = decoded.select(
+            "doc_id", "tokens", F.size("tokens").alias("n_tokens"), F.octet_length("decoded").alias("n_bytes")
+        )
+        return written(found, new_run_dir(spark, "tokens"))
 
 
 STAGES = [
