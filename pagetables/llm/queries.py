@@ -21,6 +21,7 @@ from pagetables.llm.near_duplicates import near_duplicate_classes
 from pagetables.llm.personal_data import find_personal_data
 from pagetables.llm.sharding import assign_shards
 from pagetables.llm.tokens import count_tokens
+from pagetables.llm.toxicity import toxic_words, toxicity
 from pagetables.llm.urls import Rule, filter_urls
 from pagetables.llm.weak_supervision import judge_quality
 from pagetables.operators.number_filter import rows_maybe_listed
@@ -43,6 +44,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 # Trusted documents above this quantile of perplexity are the odd ones out; the
 # slack keeps ordinary text that is a little further off.
 QUANTILE, SLACK = 0.99, 1.15
+# Trusted documents above this quantile have the most words of toxic texts close together.
+TOXIC_QUANTILE = 0.995
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -105,12 +108,20 @@ def trusted_labels(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "labels").where("quality = 1 and toxic = 0").select("doc_id")
 
 
-def fluency(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Id, language, text hash and perplexity of each document, its limit, and whether it is kept.
+def toxic_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the documents that people found toxic."""
+    return table(spark, root, "labels").where("toxic = 1").select("doc_id")
+
+
+def fluency(documents: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) -> DataFrame:
+    """Id, language, text hash, perplexity and toxicity of each document, its limits, and whether it is kept.
 
     The model is trained on one half of the trusted texts, and the other half, new to
     it, sets the limits.  Equal texts are in the same half.  Texts without words are
     not kept; when no trusted text sets a limit, all others are.
+
+    ``toxic`` holds the ids of documents known to be toxic.  Their half of the texts
+    shows which words mark such texts.  Without it, every toxicity is zero.
     """
     keyed = documents.select(
         "doc_id", "lang", F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id", "text").alias("key"), "text"
@@ -118,20 +129,24 @@ def fluency(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     held_out = F.col("text_key").bitwiseAND(F.lit(1)) == 1
     # Only the texts that may be trusted are shuffled.
-    half = rows_maybe_listed(keyed.where(~held_out), "doc_id", trusted)
-    model = language_model.train(half.join(trusted, "doc_id", "left_semi"))
+    half = lambda ids: rows_maybe_listed(keyed.where(~held_out), "doc_id", ids).join(ids, "doc_id", "left_semi")
+    model = language_model.train(half(trusted))
+    marks = toxic_words(half(toxic), half(trusted)) if toxic is not None else {}
+    rated = keyed.withColumn("toxicity", toxicity(spark, "text", marks) if marks else F.lit(0.0)).drop("text")
     path = new_run_dir(spark, "perplexity")
-    scored = written(keyed.drop("text").join(language_model.perplexity(keyed, model), "key"), path)
+    scored = written(rated.join(language_model.perplexity(keyed, model), "key"), path)
     unseen = scored.where(held_out).join(trusted, "doc_id", "left_semi")
     limited = language_model.with_limits(scored, unseen, QUANTILE, SLACK)
+    most = unseen.agg(F.percentile_approx("toxicity", F.lit(TOXIC_QUANTILE), F.lit(10_000))).first()[0]
     fluent = F.col("perplexity").isNotNull() & F.coalesce(F.col("adjusted") <= F.col("limit"), F.lit(True))
-    return limited.withColumn("kept", fluent)
+    civil = F.coalesce(F.col("toxicity") <= F.lit(most).cast("double"), F.lit(True))
+    return limited.withColumn("toxicity_limit", F.lit(most).cast("double")).withColumn("kept", fluent & civil)
 
 
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Perplexity of each document, its language's limit, and whether it is kept."""
-    judged = fluency(table(spark, root, "documents"), trusted_labels(spark, root))
-    return judged.select("doc_id", "lang", "perplexity", "adjusted", "limit", "kept")
+    """Perplexity and toxicity of each document, their limits, and whether it is kept."""
+    judged = fluency(table(spark, root, "documents"), trusted_labels(spark, root), toxic_labels(spark, root))
+    return judged.select("doc_id", "lang", "perplexity", "adjusted", "limit", "toxicity", "toxicity_limit", "kept")
 
 
 def voted_quality(spark: SparkSession, root: str) -> DataFrame:

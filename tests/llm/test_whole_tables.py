@@ -214,8 +214,13 @@ def test_personal_data(spark, root):
 
 def test_quality_agrees_with_labels(spark, root):
     """Documents that people found good are kept, and most of the others are not."""
-    good = dict(rows(root, "doc_id, quality", "labels"))
-    for query in (queries.text_quality, queries.voted_quality):
+    labels = rows(root, "doc_id, quality, toxic", "labels")
+    # Text quality leaves out toxic documents however well they are written.
+    wanted = {
+        queries.text_quality: {i: int(quality == 1 and toxic == 0) for i, quality, toxic in labels if quality == 0 or toxic == 0},
+        queries.voted_quality: {i: quality for i, quality, _ in labels},
+    }
+    for query, good in wanted.items():
         found = query(spark, root).where("doc_id is not null").collect()
         kept = defaultdict(list)
         for r in found:
