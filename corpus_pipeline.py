@@ -19,18 +19,18 @@ from pagetables.llm.bpe import decode_tokens, encode_texts
 from pagetables.llm.contamination import without_matches
 from pagetables.llm.near_duplicates import without_near_duplicates
 from pagetables.llm.personal_data import mask_personal_data
-from pagetables.llm.queries import fluency, table, tokenizer_file, trusted_labels
+from pagetables.llm.queries import fluency, table, tokenizer_file, toxic_labels, trusted_labels
 from pagetables.session import LEAN, new_run_dir, settings, written
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that a model of trusted text finds unlikely for their language.
+    """Leave out documents that a model of trusted text finds unlikely for their language, and toxic ones.
 
     Texts without words have no perplexity and go.
     """
     # Written, so that Spark knows the size of the list and shuffles texts only if it is large.
     path = new_run_dir(spark, "unlikely")
-    judged = fluency(docs, trusted_labels(spark, root))
+    judged = fluency(docs, trusted_labels(spark, root), toxic_labels(spark, root))
     judged.where("not kept").select(F.struct("doc_id", "lang", "text_key").alias("_row")).distinct().write.parquet(path)
     row = F.struct("doc_id", "lang", F.xxhash64("text").alias("text_key"))
     return docs.join(spark.read.parquet(path), row.eqNullSafe(F.col("_row")), "left_anti")
