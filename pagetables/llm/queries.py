@@ -25,7 +25,7 @@ from pagetables.llm.toxicity import toxic_words, toxicity
 from pagetables.llm.urls import Rule, filter_urls
 from pagetables.llm.weak_supervision import judge_quality
 from pagetables.operators.number_filter import rows_maybe_listed
-from pagetables.session import new_run_dir, written
+from pagetables.session import delete, new_run_dir, written
 
 LICENSE_PHRASES = [
     ("under the mit license", "mit"),
@@ -128,10 +128,18 @@ def fluency(documents: DataFrame, trusted: DataFrame, toxic: DataFrame | None =
     )
     spark = documents.sparkSession
     held_out = F.col("text_key").bitwiseAND(F.lit(1)) == 1
-    # Only the texts that may be trusted are shuffled.
-    half = lambda ids: rows_maybe_listed(keyed.where(~held_out), "doc_id", ids).join(ids, "doc_id", "left_semi")
-    model = language_model.train(half(trusted))
-    marks = toxic_words(half(toxic), half(trusted)) if toxic is not None else {}
+    marked = trusted.select("doc_id", F.lit(True).alias("good"), F.lit(False).alias("bad"))
+    if toxic is not None:
+        marked = marked.union(toxic.select("doc_id", F.lit(False), F.lit(True)))
+    marked = marked.groupBy("doc_id").agg(F.bool_or("good").alias("good"), F.bool_or("bad").alias("bad"))
+    # Only texts that may be labelled are shuffled.  They are written, as a task that both
+    # chose and read them would need twice the Python workers.
+    folder = new_run_dir(spark, "labelled-texts")
+    known = rows_maybe_listed(keyed.where(~held_out), "doc_id", marked).join(marked, "doc_id")
+    known = written(known.select("text", "good", "bad"), folder)
+    model = language_model.train(known.where("good"))
+    marks = toxic_words(known.where("bad"), known.where("good")) if toxic is not None else {}
+    delete(spark, folder)
     rated = keyed.withColumn("toxicity", toxicity(spark, "text", marks) if marks else F.lit(0.0)).drop("text")
     path = new_run_dir(spark, "perplexity")
     scored = written(rated.join(language_model.perplexity(keyed, model), "key"), path)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import deque
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,23 @@ WINDOW = 50
 LEAST_TEXTS = 5
 # The most words in the list, which all tasks hold.  The heaviest ones stay.
 MOST_WORDS = 100_000
+# Characters whose words are held at a time.
+BLOCK = 1 << 16
+
+
+def _words(text: str | None) -> Iterator[list[str]]:
+    """The words of a text, in blocks that end at a space."""
+    text, start = (text or "").lower(), 0
+    while start < len(text):
+        end = text.find(" ", start + BLOCK)
+        end = end if end > 0 else len(text)
+        yield WORD.findall(text, start, end)
+        start = end
 
 
 def _distinct_words(texts: list[str | None]) -> list[list[str]]:
     """The different words of each text, and an empty one that counts the text itself."""
-    return [["", *{m.group() for m in WORD.finditer((text or "").lower())}] for text in texts]
+    return [list({""}.union(*_words(text))) for text in texts]
 
 
 def toxic_words(toxic: DataFrame, clean: DataFrame) -> dict[str, float]:
@@ -57,15 +70,18 @@ def toxic_words(toxic: DataFrame, clean: DataFrame) -> dict[str, float]:
 def heaviest_window(text: str | None, weights: dict[str, float]) -> float:
     """The highest sum of weights over ``WINDOW`` consecutive words."""
     heaviest = total = 0.0
+    before = 0
     inside: deque[tuple[int, float]] = deque()
-    for at, found in enumerate(WORD.finditer((text or "").lower())):
-        weight = weights.get(found.group())
-        if weight:
-            inside.append((at, weight))
-            total += weight
-            while inside[0][0] <= at - WINDOW:
-                total -= inside.popleft()[1]
-            heaviest = max(heaviest, total)
+    for words in _words(text):
+        if not weights.keys().isdisjoint(words):
+            for at, word in enumerate(words, before):
+                if word in weights:
+                    inside.append((at, weights[word]))
+                    total += weights[word]
+                    while inside[0][0] <= at - WINDOW:
+                        total -= inside.popleft()[1]
+                    heaviest = max(heaviest, total)
+        before += len(words)
     return heaviest
 
 

@@ -14,7 +14,7 @@ from pagetables.llm.toxicity import WINDOW, heaviest_window, toxic_words, toxici
 def test_heaviest_window_equals_brute_force():
     rng = np.random.default_rng(3)
     weights = {"b": 1.0, "c": 2.5, "ü": 4.0}
-    for n in (0, 1, WINDOW, WINDOW + 1, 400):
+    for n in (0, 1, WINDOW, WINDOW + 1, 400, 60_000):
         words = ["abcdefghijklmnopqrstuvwxyzü"[i] for i in rng.integers(0, 27, n)]
         windows = [words[i : i + WINDOW] for i in range(max(n, 1))]
         expected = max(sum(weights.get(w, 0) for w in window) for window in windows)
