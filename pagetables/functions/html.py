@@ -181,17 +181,18 @@ class TreeBuilder:
             self._close_to((tag,))
 
 
-# One token: comment, declaration, processing instruction, end tag, start tag
-# (attribute values may hold '>' inside quotes) or a start tag with unbalanced
-# quotes, which ends at the next '>'.
+# One token: comment, declaration, processing instruction, end tag, start tag or
+# the rest of a page that ends inside a start tag.  A quote opens a value only after
+# '='; the value may hold '>', and without its closing quote the tag never ends.
 _TOKEN = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
     r"|<![^>]*(?:>|\Z)"
     r"|<\?[^>]*(?:>|\Z)"
     r"|</([A-Za-z][^\s/>]*)[^>]*>"
     r"|</>"
-    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<([A-Za-z][^\s/>]*)([^>]*)>",
+    r"|<([A-Za-z][^\s/>]*+)"
+    r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s\"'>][^\s>]*+|(?=>)))*+)>"
+    r"|<[A-Za-z].*",
     re.S,
 )
 _TAG_OPEN = re.compile(r"<[A-Za-z/!?]")
@@ -252,12 +253,12 @@ def tokenize(html: str, builder: TreeBuilder) -> None:
         if end_name is not None:
             builder.end(end_name.lower())
             continue
-        start_name = m.group(2) or m.group(4)
+        start_name = m.group(2)
         if start_name is None:
-            builder.flush()  # comment or declaration: ends the text node
+            builder.flush()  # comment, declaration or incomplete tag: ends the text node
             continue
         tag = start_name.lower()
-        builder.start(tag, m.group(3) if m.group(2) else m.group(5))
+        builder.start(tag, m.group(3))
         if tag in _RAW_END:
             close = _RAW_END[tag].search(html, pos)
             stop = close.start() if close else len(html)

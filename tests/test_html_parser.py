@@ -135,3 +135,17 @@ def test_references_in_links_and_odd_markup():
     assert elements('<a href="?a=1&currentJobId=5&region=2&amp;x=&copy;">')[0][1]["href"] == "?a=1&currentJobId=5&region=2&x=\u00a9"
     assert [t for t, _ in elements("<!--><b>x</b><!-- -->")] == ["b"]
     assert elements("<title><b>x</b></title><textarea><b></textarea>") == []
+
+
+@pytest.mark.parametrize("page,links,text", [
+    ('kept<a href="cut>off', [], "kept"),
+    ("kept<a href='cut>off<b>lost</b>", [], "kept"),
+    ('<a href="1>2">x</a>', ["1>2"], "x"),
+    ('<a href="1" 5">x</a>', ["1"], "x"),
+    ('<a href=1"2>x</a>', ['1"2'], "x"),
+    ("<a href= >x</a>", [""], "x"),
+])
+def test_quotes_hold_a_tag_open_only_as_values(page, links, text):
+    root = H.parse(page)
+    assert [el.attrs["href"] for el in H.select(root, "a[href]")] == links
+    assert root.text() == text
