@@ -140,8 +140,10 @@ def test_listings_are_shuffled_once_and_html_is_not_aggregated(spark):
         assert plan.count("Exchange hashpartitioning") == 1
         pages = read_table(spark, data_dir("sf0.01"), "detail_pages")
         attached = joins.attach_page_html(spark.createDataFrame([("u",)], "link string"), pages)
+        # Pages are chosen, and the choice written, before their HTML is joined.
+        assert "Aggregate" not in attached._jdf.queryExecution().executedPlan().toString()
         # A hash aggregation holds values of fixed width only, so never HTML.
-        plan = attached._jdf.queryExecution().executedPlan().toString()
+        plan = joins.pick_page_per_url(pages)._jdf.queryExecution().executedPlan().toString()
         assert "HashAggregate" in plan and "SortAggregate" not in plan
     finally:
         spark.conf.set(broadcast, before)
