@@ -112,10 +112,17 @@ def posting_change_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phrases(text: str, size: int = PHRASE) -> Column:
-    """The distinct sequences of so many words, as hashes; empty for a shorter text."""
+    """The distinct sequences of so many words, as hashes; empty for a shorter text.
+
+    The text is split once, into a variable, and each sequence reads only its own words, so
+    the work grows with the length of the text.
+    """
+    def of_words(words: Column) -> Column:
+        starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
+        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)])))
+
     words = F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{Nd}]+)"), 1)
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size))))
+    return F.transform(F.array(words), of_words)[0]
 
 
 def same_text_groups(texts: DataFrame, similar: float = 0.8) -> DataFrame:
@@ -126,9 +133,10 @@ def same_text_groups(texts: DataFrame, similar: float = 0.8) -> DataFrame:
     """
     folder = new_run_dir(texts.sparkSession, "same-text")
     # Texts with the same phrases are one set, whatever else differs.
-    held = texts.select("link", F.array_sort(phrases("raw_text")).alias("elements")).where(F.size("elements") > 0)
+    held = texts.select("link", F.array_sort(phrases("raw_text")).alias("elements"))
     name = F.sha2(F.array_join(F.col("elements").cast("array<string>"), ","), 256)
-    held = written(held.withColumn("set_id", name), f"{folder}/phrases")
+    # The filter comes after the write, as before it would compute the phrases once more.
+    held = written(held.withColumn("set_id", name), f"{folder}/phrases").where(F.size("elements") > 0)
     of_text = held.select("link", "set_id").distinct()
     groups = similar_groups(held.groupBy("set_id").agg(F.first("elements").alias("elements")), similar)
     # Addresses and texts are nodes of one graph.  The mark before a name sorts addresses first.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import re
+import time
 from collections import defaultdict
 
 import pytest
@@ -130,6 +131,14 @@ def test_same_text_openings(spark, scale):
     assert rows_of(openings.same_text_openings(spark, root)) == expected
 
 
+def test_phrases_of_a_long_text_take_time_in_proportion(spark):
+    words = [f"w{i}" for i in range(40_000)]
+    texts = spark.createDataFrame([(" ".join(words),), (" ".join(words[:4]),), ("A b, a B a b",)], "raw_text string")
+    begun = time.monotonic()
+    assert [r.n for r in texts.select(F.size(openings.phrases("raw_text")).alias("n")).collect()] == [39_996, 0, 2]
+    assert time.monotonic() - begun < 20
+
+
 def test_no_similar_pair_is_missed(spark):
     """Families whose members are mostly, but not all, just under the threshold."""
     sets = {f"{f}-{i:02d}": {f * 1000 + k for k in range(40) if (k * 7 + i) % 11 or k % 3} | {i} for f in range(3) for i in range(30)}
