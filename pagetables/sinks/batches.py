@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagetables.schemas import CARDS
+from pagetables.session import write_folders
 
 
 def write_runs(cards: DataFrame, path: str, fmt: str = "parquet", runs: DataFrame | None = None) -> None:
@@ -17,9 +18,8 @@ def write_runs(cards: DataFrame, path: str, fmt: str = "parquet", runs: DataFram
 
     Dynamic partition overwrite replaces exactly the runs present in
     ``cards``; a replay of a run replaces that run and leaves every other run
-    untouched.  Rows are rebalanced on ``batch_id`` first, so each run is
-    written by few tasks (few files), while adaptive execution splits a run
-    that holds a large share of the rows across several tasks.
+    untouched.  Each run is written by few tasks (few files), and many small
+    runs are spread over all tasks.
 
     ``runs`` holds the ``batch_id`` of every run that is replayed.  Each gets a
     row of nulls, which ``read_runs`` leaves out, so that a run without cards
@@ -27,14 +27,7 @@ def write_runs(cards: DataFrame, path: str, fmt: str = "parquet", runs: DataFram
     """
     if runs is not None:
         cards = cards.unionByName(runs.select("batch_id").distinct(), allowMissingColumns=True)
-    (
-        cards.hint("rebalance", "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .format(fmt)
-        .save(path)
-    )
+    write_folders(cards, path, ["batch_id"], fmt, partitionOverwriteMode="dynamic")
 
 
 def read_runs(spark: SparkSession, path: str, schema: T.StructType = CARDS) -> DataFrame:
