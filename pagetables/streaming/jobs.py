@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pagetables.operators import extract, joins, merge
 from pagetables.plans.stages import bullets_table, parse_rows, postings_table
 from pagetables.schemas import LISTING, LISTING_BATCHES, RAW_POSTINGS, SEARCH_PAGES
+from pagetables.session import write_folders
 from pagetables.sources import snapshots
 
 EPOCH = "_epoch"
@@ -48,11 +49,14 @@ def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batc
 
 
 def _write_epoch(df: DataFrame, path: str, epoch_id: int, by: list[str]) -> None:
+    rows = df.withColumn(EPOCH, F.lit(epoch_id))
+    if by:
+        write_folders(rows, path, [*by, EPOCH], partitionOverwriteMode="dynamic")
+        return
     (
-        df.withColumn(EPOCH, F.lit(epoch_id))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by, EPOCH)
+        .partitionBy(EPOCH)
         .parquet(path)
     )
 

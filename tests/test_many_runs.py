@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagetables.schemas import CARDS
 from pagetables.sinks import batches
+from pagetables.streaming import jobs
 
 
 @pytest.fixture
@@ -26,3 +27,10 @@ def test_runs_are_spread(spark, cards, tmp_path):
     batches.write_runs(cards, str(tmp_path / "runs"))
     assert batches.read_runs(spark, str(tmp_path / "runs")).count() == 40
     assert len(tasks(p.name for p in tmp_path.rglob("part-*"))) > 1
+
+
+def test_runs_of_a_micro_batch_are_spread(spark, cards, tmp_path):
+    for _ in range(2):  # the second write replaces the first
+        jobs._write_epoch(cards, str(tmp_path / "cards"), 0, ["batch_id"])
+    assert jobs.read_epochs(spark, str(tmp_path / "cards"), CARDS).count() == 40
+    assert len(tasks(p.name for p in tmp_path.rglob("part-*"))) > 1
