@@ -83,13 +83,18 @@ SLICE_ROWS = 64
 def map_rows(df: DataFrame, fn, schema: T.StructType) -> DataFrame:
     """Apply ``fn(batch) -> dict of columns`` to every Arrow batch of ``df``,
     one slice of at most ``SLICE_ROWS`` input rows at a time."""
+    return map_pieces(df, lambda piece: [fn(piece)], schema, SLICE_ROWS)
+
+
+def map_pieces(df: DataFrame, fn, schema: T.StructType, slice_rows: int) -> DataFrame:
+    """Like :func:`map_rows` for an ``fn`` that yields its result in several parts."""
     ship_package(df.sparkSession)
     target = arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                piece = batch.slice(start, SLICE_ROWS)
-                yield pa.RecordBatch.from_pydict(fn(piece), schema=target)
+            for start in range(0, batch.num_rows, slice_rows):
+                for part in fn(batch.slice(start, slice_rows)):
+                    yield pa.RecordBatch.from_pydict(part, schema=target)
 
     return df.mapInArrow(run, schema)

@@ -10,6 +10,7 @@ cut-off record and read quoted empty fields as ``''``.
 from __future__ import annotations
 
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from pagetables.functions import csvtext
 from pagetables.functions.paths import extract_file_number, file_name
-from pagetables.operators.arrow import map_rows, spread
+from pagetables.operators.arrow import map_pieces, spread
 from pagetables.schemas import CARD_FIELDS, LISTING_COLUMNS
 
 # Run files are named postings_list<N>.csv; N is the run number.
@@ -35,12 +36,18 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 _BITS = {"int": 32, "bigint": 64}
 
 
-def _records_batch(batch, fields, index_name, types):
-    paths = batch.column("file_path").to_pylist()
-    out = {"file_path": [], "rec": [], index_name: []}
-    out.update({f: [] for f in fields})
-    for path, text in zip(paths, batch.column("csv_text").to_pylist()):
-        for rec, values in enumerate(csvtext.split_records(text)):
+# Records of a file that are Python objects at a time.
+PART_RECORDS = 10_000
+
+
+def _record_parts(batch, fields, index_name, types):
+    """The records of one file, in parts of bounded size."""
+    (path,), (text,) = batch.column("file_path").to_pylist(), batch.column("csv_text").to_pylist()
+    records = enumerate(csvtext.each_record(text))
+    while part := list(islice(records, PART_RECORDS)):
+        out = {"file_path": [], "rec": [], index_name: []}
+        out.update({f: [] for f in fields})
+        for rec, values in part:
             out["file_path"].append(path)
             out["rec"].append(rec)
             out[index_name].append(csvtext.to_int(values[0]) if values else None)
@@ -49,7 +56,7 @@ def _records_batch(batch, fields, index_name, types):
                 if types[f] != "string":
                     value = csvtext.to_int(value, _BITS[types[f]])
                 out[f].append(value)
-    return out
+        yield out
 
 
 def scan_listing_csv(
@@ -75,8 +82,8 @@ def scan_listing_csv(
         + [T.StructField(f, ddl[types[f]]) for f in fields]
     )
     source = spread(files.select("file_path", "csv_text"), "file_path")
-    fn = partial(_records_batch, fields=list(fields), index_name=index_name, types=types)
-    return map_rows(source, fn, schema)
+    fn = partial(_record_parts, fields=list(fields), index_name=index_name, types=types)
+    return map_pieces(source, fn, schema, slice_rows=1)
 
 
 def scan_batch_folder(files: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Golden cases for splitting saved listing CSV text into records."""
 
+import pyarrow as pa
+
 from pagetables.functions.csvtext import split_records, to_int
+from pagetables.sources import csv
 
 
 def test_doubled_quotes_and_null_company():
@@ -47,3 +50,11 @@ def test_cut_file_gives_no_false_record():
 
 def test_malformed_integers_are_null():
     assert [to_int(v) for v in ("--5", "-", "", "9999999999", "-7", "²")] == [None, None, None, None, -7, None]
+
+
+def test_a_large_file_is_parsed_in_parts():
+    text = ",link\n" + "".join(f"{i},u{i}\n" for i in range(25_000))
+    batch = pa.RecordBatch.from_pydict({"file_path": ["f"], "csv_text": [text]})
+    parts = list(csv._record_parts(batch, ["link"], "pos", {"link": "string"}))
+    assert max(len(p["rec"]) for p in parts) <= 10_000
+    assert [r for p in parts for r in zip(p["rec"], p["link"])] == [(i, f"u{i}") for i in range(25_000)]
