@@ -397,6 +397,8 @@ def export_run_files(spark: SparkSession, root: str) -> DataFrame:
     """Each extracted run saved as a listing file, numbered after those that exist."""
     folder = session.new_run_dir(spark, "run-files")
     cards = extract.good_cards(extract.extract_cards(read_table(spark, root, "search_pages")))
+    # Written, as both the texts and the numbers of the runs need them.
+    cards = session.written(cards, f"{folder}/cards")
     saved = read_table(spark, root, "batch_files").select(file_number("file_path").alias("number"))
     first = numbering.max_or_zero(saved, "number") + 1
     files = session.written(run_file_sink.run_files(cards, first), f"{folder}/table")

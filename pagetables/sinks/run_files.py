@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from pagetables.functions.paths import format_file_name
 from pagetables.operators.numbering import number_rows
 from pagetables.schemas import CARD_FIELDS
 
+# Giving a name is a few short calls to the storage, which mostly wait.
+NAMED_AT_ONCE = 16
+
 
 def _field(name: str) -> Column:
     """A CSV field: quoted, with doubled quotes, if it holds a comma, a quote or a line break."""
@@ -37,17 +42,22 @@ def run_files(cards: DataFrame, first_number: Column) -> DataFrame:
 def write_run_files(files: DataFrame, folder: str) -> None:
     """Write each ``csv_text`` to ``folder`` under its ``file_name``; a file that exists is an error.
 
-    Spark writes the files side by side, and each is then given its name.
+    Spark writes the files side by side, and each is then given its name, many at a time.
     """
     spark = files.sparkSession
     work = f"{folder}/_unnamed"
     # The writer ends each text with the line break that is taken off here.
     text = F.expr("substring(csv_text, 1, length(csv_text) - 1)").alias("value")
-    files.select("file_name", text).write.partitionBy("file_name").text(work)
-    for name in session.list_dirs(spark, work):
+    session.write_folders(files.select("file_name", text), work, ["file_name"], "text")
+
+    def give_name(name: str) -> None:
         part = next(f for f in session.list_files(spark, f"{work}/{name}") if f.startswith("part-"))
         target = f"{folder}/{name.partition('=')[2]}"
         if session.exists(spark, target):
             raise FileExistsError(target)
         session.move(spark, f"{work}/{name}/{part}", target)
+
+    with ThreadPoolExecutor(NAMED_AT_ONCE) as pool:
+        for _ in pool.map(give_name, session.list_dirs(spark, work)):
+            pass
     session.delete(spark, work)

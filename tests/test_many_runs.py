@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from pagetables import session
 from pagetables.schemas import CARDS
-from pagetables.sinks import batches
+from pagetables.sinks import batches, run_files
 from pagetables.streaming import jobs
 
 
@@ -34,3 +36,12 @@ def test_runs_of_a_micro_batch_are_spread(spark, cards, tmp_path):
         jobs._write_epoch(cards, str(tmp_path / "cards"), 0, ["batch_id"])
     assert jobs.read_epochs(spark, str(tmp_path / "cards"), CARDS).count() == 40
     assert len(tasks(p.name for p in tmp_path.rglob("part-*"))) > 1
+
+
+def test_run_files_are_spread(spark, tmp_path, monkeypatch):
+    moved, move = [], session.move
+    monkeypatch.setattr(session, "move", lambda s, source, target: (moved.append(Path(source).name), move(s, source, target)))
+    files = spark.range(0, 40, 1, 1).select(F.format_string("list%d.csv", "id").alias("file_name"), F.lit(",link\n0,x\n").alias("csv_text"))
+    run_files.write_run_files(files, str(tmp_path / "files"))
+    assert {p.name for p in (tmp_path / "files").glob("*.csv")} == {f"list{i}.csv" for i in range(40)}
+    assert len(tasks(moved)) > 1
