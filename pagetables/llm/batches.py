@@ -14,12 +14,17 @@ from pagetables.operators.arrow import arrow_schema, arrow_type, ship_package
 
 # Text handed to a helper at a time.  One longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
+# What an id in a list takes as a Python number.
+ID_BYTES = 36
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an array of texts (or lists of ids) into runs of at most ``limit`` bytes."""
-    of = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
-    sizes = pc.fill_null(of(texts), 0).to_numpy(zero_copy_only=False)
+    if pa.types.is_list(texts.type):
+        sizes = pc.multiply(pc.list_value_length(texts).cast(pa.int64()), ID_BYTES)
+    else:
+        sizes = pc.binary_length(texts)
+    sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
     for i, size in enumerate(sizes.tolist()):
         if i > start and held + size > limit:
