@@ -103,17 +103,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def write_folders(df: DataFrame, path: str, by: list[str], fmt: str = "parquet", **options: str) -> None:
-    """Write one folder for each value of ``by[0]``, with one for each further column inside.
+    """Write one folder for each value of ``by[0]``, with one for each value of further columns inside.
 
-    Creating a file takes longer than writing a few rows to it.  So the values are dealt over
-    as many tasks as a shuffle has, not over as few as their bytes would fill.  A value with
+    Creating a file takes longer than writing a few rows to it.  So the values of
+    the last column are dealt over as many tasks as a shuffle has, not over as few as their bytes would fill.  A value with
     a large share of the rows is still split.  Tasks put their files in place themselves,
     which nobody sees before the whole write is done, if ``path`` is new or its
     partitions are overwritten dynamically.
     """
     with settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         (
-            df.hint("rebalance", by[0]).write.mode("overwrite" if options else "errorifexists").format(fmt).partitionBy(*by)
+            df.hint("rebalance", by[-1]).write.mode("overwrite" if options else "errorifexists").format(fmt).partitionBy(*by)
             .options(**{"mapreduce.fileoutputcommitter.algorithm.version": "2"}, **options).save(path)
         )
 

@@ -51,7 +51,8 @@ def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batc
 def _write_epoch(df: DataFrame, path: str, epoch_id: int, by: list[str]) -> None:
     rows = df.withColumn(EPOCH, F.lit(epoch_id))
     if by:
-        write_folders(rows, path, [*by, EPOCH], partitionOverwriteMode="dynamic")
+        # The other way round, each run would have two folders to create, one of them after the tasks.
+        write_folders(rows, path, [EPOCH, *by], partitionOverwriteMode="dynamic")
         return
     (
         rows.write.mode("overwrite")
@@ -95,12 +96,15 @@ def extract_cards_stream(
     files_per_batch: int | None = None,
 ) -> None:
     """Extract cards from arriving search pages: cards per ``batch_id`` and a
-    rejects side output, each page parsed once per micro-batch."""
+    rejects side output, each page parsed once per micro-batch.
+
+    A run has few rejects, so those of all runs share the files of a micro-batch.
+    """
 
     def fold(pages: DataFrame, epoch_id: int) -> None:
         extracted = extract.extract_cards(pages).persist()
         _write_epoch(extract.good_cards(extracted), cards, epoch_id, ["batch_id"])
-        _write_epoch(extract.rejected_cards(extracted), rejects, epoch_id, ["batch_id"])
+        _write_epoch(extract.rejected_cards(extracted), rejects, epoch_id, [])
         extracted.unpersist()
 
     _run(_source(spark, landing, SEARCH_PAGES, files_per_batch), fold, checkpoint)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetables import session
-from pagetables.schemas import CARDS
+from pagetables.schemas import CARD_REJECTS, CARDS, SEARCH_PAGES
 from pagetables.sinks import batches, run_files
 from pagetables.streaming import jobs
 
@@ -38,6 +38,21 @@ def test_runs_of_a_micro_batch_are_spread(spark, cards, tmp_path):
     assert len(tasks(p.name for p in tmp_path.rglob("part-*"))) > 1
 
 
+def test_rejects_of_a_micro_batch_share_files(spark, tmp_path):
+    # Pages made up for the test, without a results list.
+    html = {"html": F.lit("<p>made up</p>"), "url": F.lit("made up"), "captured_at": F.lit("2024-01-01")}
+    fields = [html.get(f.name, F.col("id")).cast(f.dataType).alias(f.name) for f in SEARCH_PAGES]
+    spark.range(0, 40, 1, 1).select(*fields).write.parquet(str(tmp_path / "landing/0"))
+    jobs.extract_cards_stream(spark, *(str(tmp_path / name) for name in ("landing/*", "cards", "rejects", "checkpoint")))
+    assert jobs.read_epochs(spark, str(tmp_path / "rejects"), CARD_REJECTS).select("batch_id").distinct().count() == 40
+    assert len(list((tmp_path / "rejects").rglob("part-*"))) < 20
+
+
+def test_a_micro_batch_makes_one_folder_for_each_run(spark, cards, tmp_path):
+    jobs._write_epoch(cards, str(tmp_path / "cards"), 0, ["batch_id"])
+    assert len([p for p in (tmp_path / "cards").rglob("*") if p.is_dir()]) == 41
+
+
 def test_run_files_are_spread(spark, tmp_path, monkeypatch):
     moved, move = [], session.move
     monkeypatch.setattr(session, "move", lambda s, source, target: (moved.append(Path(source).name), move(s, source, target)))
