@@ -10,7 +10,7 @@
 All outputs live under one output root::
 
     runs/                  cards per run (one folder per batch_id)
-    rejects/cards/         quarantined pages and cards per run
+    rejects/cards/v=N      quarantined pages and cards of all runs
     history/v=N            versions of the merged listing history
     raw_store/             captures appended to the raw store
     compacted/v=N          compacted raw store
@@ -122,7 +122,7 @@ def run_list_stage(spark: SparkSession, tables_root: str, layout: Layout) -> Dat
     extracted = fix(extract.extract_cards(pages), layout.work("cards"))
     cards = extract.good_cards(extracted)
     run_sink.write_runs(cards, layout.runs, runs=pages)
-    run_sink.write_runs(extract.rejected_cards(extracted), layout.card_rejects, runs=pages)
+    run_sink.write_small_runs(extract.rejected_cards(extracted), layout.card_rejects, runs=pages)
 
     # Rows can land in the table at any time, also for old runs.  Merging
     # those that the history has already changes nothing.

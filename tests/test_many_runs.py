@@ -53,6 +53,19 @@ def test_a_micro_batch_makes_one_folder_for_each_run(spark, cards, tmp_path):
     assert len([p for p in (tmp_path / "cards").rglob("*") if p.is_dir()]) == 41
 
 
+def test_small_runs_share_files_and_are_replaced(spark, tmp_path):
+    path = str(tmp_path / "rejects")
+    runs = [None, *range(39)]
+    rejects = spark.createDataFrame([(i, run, None, "no list") for i, run in enumerate(runs)], CARD_REJECTS).coalesce(2)
+    for _ in range(2):  # the second write replaces the first
+        batches.write_small_runs(rejects, path, runs=rejects)
+        assert batches.read_runs(spark, path, CARD_REJECTS).count() == 40
+    assert len(list((tmp_path / "rejects/v=000001").glob("part-*"))) <= 2
+    batches.write_small_runs(rejects.where("false"), path, runs=rejects.where("batch_id = 7 or batch_id is null"))
+    left = {r.batch_id for r in batches.read_runs(spark, path, CARD_REJECTS).collect()}
+    assert left == set(runs) - {7, None}
+
+
 def test_run_files_are_spread(spark, tmp_path, monkeypatch):
     moved, move = [], session.move
     monkeypatch.setattr(session, "move", lambda s, source, target: (moved.append(Path(source).name), move(s, source, target)))
