@@ -20,6 +20,7 @@ from pagetables.llm.contamination import without_matches
 from pagetables.llm.near_duplicates import without_near_duplicates
 from pagetables.llm.personal_data import mask_personal_data
 from pagetables.llm.queries import fluency, table, tokenizer_file, toxic_labels, trusted_labels
+from pagetables.operators.number_filter import rows_not_listed
 from pagetables.session import LEAN, new_run_dir, settings, written
 
 
@@ -28,12 +29,12 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Texts without words have no perplexity and go.
     """
-    # Written, so that Spark knows the size of the list and shuffles texts only if it is large.
+    # Written, as it is read twice: for the filter that spares most texts a shuffle, and for the join.
     path = new_run_dir(spark, "unlikely")
     judged = fluency(docs, trusted_labels(spark, root), toxic_labels(spark, root))
     judged.where("not kept").select(F.struct("doc_id", "lang", "text_key").alias("_row")).distinct().write.parquet(path)
-    row = F.struct("doc_id", "lang", F.xxhash64("text").alias("text_key"))
-    return docs.join(spark.read.parquet(path), row.eqNullSafe(F.col("_row")), "left_anti")
+    keyed = docs.withColumn("_key", F.struct("doc_id", "lang", F.xxhash64("text").alias("text_key")))
+    return rows_not_listed(keyed, "_key", spark.read.parquet(path), "_row").drop("_key")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetables.operators.arrow import ship_package
@@ -37,9 +37,9 @@ def passes(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
-def rows_maybe_listed(df: DataFrame, column: str, listed: DataFrame, listed_column: str | None = None) -> DataFrame:
-    """The rows of ``df`` whose ``column`` is in ``listed``, and a few others."""
-    spark = df.sparkSession
+def maybe_listed(column: str, listed: DataFrame, listed_column: str | None = None) -> Column:
+    """Whether ``column`` is in ``listed``; true for a few other values, too."""
+    spark = listed.sparkSession
     ship_package(spark)
     ids = listed.select(F.xxhash64(listed_column or column).alias("id"))
     known = spark.sparkContext.broadcast(filter_of(ids, "id"))
@@ -47,4 +47,20 @@ def rows_maybe_listed(df: DataFrame, column: str, listed: DataFrame, listed_colu
     def test(numbers: pa.Array) -> pa.Array:
         return pa.array(passes(known.value, numbers.to_numpy()))
 
-    return df.where(F.arrow_udf(test, "boolean")(F.xxhash64(column)))
+    return F.arrow_udf(test, "boolean")(F.xxhash64(column))
+
+
+def rows_maybe_listed(df: DataFrame, column: str, listed: DataFrame, listed_column: str | None = None) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in ``listed``, and a few others."""
+    return df.where(maybe_listed(column, listed, listed_column))
+
+
+def rows_not_listed(df: DataFrame, column: str, listed: DataFrame, listed_column: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is not in ``listed``; null equals null.
+
+    Most of them pass the filter's test and stay where they are.  Only the others are
+    joined with the list.
+    """
+    tested = df.withColumn("_maybe", maybe_listed(column, listed, listed_column))
+    unsure = tested.where("_maybe").join(listed, F.col(column).eqNullSafe(F.col(listed_column)), "left_anti")
+    return tested.where("not _maybe").union(unsure).drop("_maybe")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetables.functions.html import extract_description
-from pagetables.operators.number_filter import rows_maybe_listed
+from pagetables.operators.number_filter import rows_maybe_listed, rows_not_listed
 from pagetables.plans.repair import repair_store
 from table_helpers import data_dir, duck
 
@@ -33,3 +33,12 @@ def test_filter_keeps_listed_rows_and_few_others(spark):
     kept = rows_maybe_listed(rows, "id", listed)
     assert kept.join(listed, "id", "left_semi").count() == 200 and kept.count() < 220
     assert rows_maybe_listed(rows, "id", listed.where(F.lit(False))).count() == 0
+
+
+def test_rows_not_listed(spark):
+    rows = spark.range(2000).union(spark.createDataFrame([(None,), (5,), (10,)], "id long"))
+    listed = spark.range(0, 2000, 10).withColumnRenamed("id", "other")
+    left = [r.id for r in rows_not_listed(rows, "id", listed, "other").collect()]
+    assert sorted(left, key=lambda i: (i is None, i)) == sorted([*(i for i in range(2000) if i % 10), 5]) + [None]
+    with_null = listed.union(spark.createDataFrame([(None,)], "other long"))
+    assert None not in [r.id for r in rows_not_listed(rows, "id", with_null, "other").collect()]
