@@ -193,3 +193,9 @@ def test_compacted_files_follow_bytes(spark, tmp_path):
     parts = store.compact(spark, str(tmp_path / "parts"), file_bytes=size // 3)
     assert len(whole.inputFiles()) == 1 and len(parts.inputFiles()) in (3, 4)
     assert whole.count() == parts.count() == rows.count()
+
+
+def test_a_whole_run_makes_no_folder_for_the_rejects_of_each_run(spark):
+    layout = _layout(spark, "t-rejects")
+    stages.run_end_to_end(spark, data_dir("sf0.001"), layout.root)
+    assert session.list_dirs(spark, layout.card_rejects) == ["v=000001"]
