@@ -14,7 +14,7 @@ from pagetables.operators.arrow import arrow_schema, arrow_type, ship_package
 
 # Text handed to a helper at a time.  One longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
-# What an id in a list takes as a Python number.
+# What an id in a list takes, with its token and their places.
 ID_BYTES = 36
 
 

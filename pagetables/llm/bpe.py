@@ -1,71 +1,72 @@
 """Byte-level BPE encoding and decoding by a local rank file.
 
-The rank file holds one base64 token and its rank a line.  Texts are split
-before they are encoded, at places that no match of the split pattern spans
-(white space after a visible character, see :mod:`pagetables.llm.tokens`), so
-a long text never meets the pattern as a whole.
+The rank file holds one base64 token and its rank a line.  Ids stay in arrays:
+as Python numbers they would take far more time and room than the encoding.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-from itertools import chain
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagetables.llm.batches import text_column
-from pagetables.llm.tokens import REMEMBERED, SEGMENT, WHITE_SPACE
+from pagetables.llm.batches import slices, text_column
+from pagetables.llm.tokens import WHITE_SPACE
+from pagetables.operators.arrow import ship_package
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern's look-ahead overflows the stack on longer runs of white space.
 # Such a run is one match but for its last character, so it is encoded directly.
 LONG_SPACE = 10_000
-_BLANKS = re.compile(f"[{WHITE_SPACE}]*")
+_LONG_BLANK = re.compile(f"(?<![{WHITE_SPACE}])[{WHITE_SPACE}]{{{LONG_SPACE + 1},}}")
+
+
+def _ranked(ranks: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file and their ids."""
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
 class ByteBpe:
     def __init__(self, ranks: bytes, pattern: str = PATTERN):
         import tiktoken
 
-        pairs = (line.split() for line in ranks.splitlines() if line)
         self.encoding = tiktoken.Encoding(
-            "ranks", pat_str=pattern,
-            mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
-            special_tokens={},
+            "ranks", pat_str=pattern, mergeable_ranks=_ranked(ranks), special_tokens={}
         )
-        self.known: dict[str, list[int]] = {}
-
-    def _segment(self, segment: str) -> list[int]:
-        blank = _BLANKS.match(segment).end()
-        if blank <= LONG_SPACE:
-            return self.encoding.encode_ordinary(segment)
-        run = blank - (blank < len(segment))
-        head = self.encoding._encode_single_piece(segment[:run])
-        return head + self.encoding.encode_ordinary(segment[run:])
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Token ids of the text; none for a null or empty one."""
-        segments = SEGMENT.findall(text or "")
-        new = set(segments).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set(segments)
-        self.known.update((s, self._segment(s)) for s in new)
-        return list(chain.from_iterable(map(self.known.__getitem__, segments)))
+        text, start, ids = text or "", 0, []
+        for blank in _LONG_BLANK.finditer(text) if len(text) > LONG_SPACE else ():
+            ids += self.encoding.encode_ordinary(text[start:blank.start()])
+            start = blank.end() - (blank.end() < len(text))
+            ids += self.encoding._encode_single_piece(text[blank.start():start])
+        return np.array(ids + self.encoding.encode_ordinary(text[start:]), np.int32)
 
-    def decode(self, ids: list[int] | None) -> bytes:
-        """The raw bytes of the ids; they need not be valid UTF-8."""
-        return self.encoding.decode_bytes(ids or [])
 
+def token_bytes(ranks: bytes) -> pa.Array:
+    """The bytes of each token, at the place of its id."""
+    tokens = {rank: token for token, rank in _ranked(ranks).items()}
+    return pa.array([tokens.get(i) for i in range(max(tokens, default=-1) + 1)], pa.binary())
 
-def _codec(spark, rank_file: str, pattern: str):
-    with open(rank_file, "rb") as f:
-        ranks = spark.sparkContext.broadcast(f.read())
-    return lambda: ByteBpe(ranks.value, pattern)
+
+def joined_tokens(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The raw bytes of each list of ids; they need not be valid UTF-8.  A null list has none."""
+    parts = tokens.take(ids.flatten())
+    if parts.null_count:
+        raise KeyError("an id without a token")
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), dtype=np.int32)
+    lists = pa.ListArray.from_arrays(np.append(np.int32(0), ends), parts)
+    return pc.binary_join(lists, b"")
 
 
 def encode_texts(
@@ -74,10 +75,11 @@ def encode_texts(
 ) -> DataFrame:
     """Per row: id and ``tokens``, the ids of the whole text (empty for null)."""
     spark = documents.sparkSession
-    codec = _codec(spark, rank_file, pattern)
+    with open(rank_file, "rb") as f:
+        ranks = spark.sparkContext.broadcast(f.read())
 
     def make():
-        bpe = codec()
+        bpe = ByteBpe(ranks.value, pattern)
         return lambda texts: [bpe.encode(t) for t in texts]
 
     tokens = text_column(spark, text, make, T.ArrayType(T.IntegerType()))
@@ -85,12 +87,15 @@ def encode_texts(
 
 
 def decode_tokens(encoded: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame:
-    """Add ``decoded``, the bytes that the ids in ``tokens`` stand for."""
+    """Add ``decoded``, the bytes that the ids in ``tokens`` stand for, whatever the pattern was."""
     spark = encoded.sparkSession
-    codec = _codec(spark, rank_file, pattern)
+    ship_package(spark)
+    with open(rank_file, "rb") as f:
+        ranks = spark.sparkContext.broadcast(f.read())
 
-    def make():
-        bpe = codec()
-        return lambda rows: [bpe.decode(ids) for ids in rows]
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = token_bytes(ranks.value)
+        for batch in batches:
+            yield pa.concat_arrays([joined_tokens(ids, tokens) for ids in slices(batch)])
 
-    return encoded.withColumn("decoded", text_column(spark, "tokens", make, T.BinaryType()))
+    return encoded.withColumn("decoded", F.arrow_udf(run, T.BinaryType())("tokens"))

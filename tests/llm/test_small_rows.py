@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from pagetables.llm import queries
-from pagetables.llm.bpe import decode_tokens, encode_texts
+from pagetables.llm.bpe import ByteBpe, decode_tokens, encode_texts, joined_tokens, token_bytes
 from pagetables.operators.components import connected_components
 from pagetables.llm.contamination import benchmark_matches, without_matches
 from pagetables.llm.language_model import perplexity, train
@@ -51,6 +51,19 @@ def test_huge_text_is_spliced_right():
         assert small.count(text) == whole.count(text)
 
 
+def test_ids_stay_in_arrays():
+    """Four bytes for each id, and the same ids whatever stands around long white space."""
+    with open(RANKS, "rb") as f:
+        ranks = f.read()
+    bpe, tokens = ByteBpe(ranks), token_bytes(ranks)
+    texts = [None, "", "it's  é　ü\n", "q" + " " * 20_001 + "y z" + "\n" * 10_001]
+    found = [bpe.encode(text) for text in texts]
+    assert [ids.nbytes for ids in found] == [4 * len(ids) for ids in found]
+    assert found[2].tolist() == bpe.encoding.encode_ordinary(texts[2])
+    lists = pa.array([*found, None], pa.list_(pa.int32()))
+    assert joined_tokens(lists, tokens).to_pylist() == [(text or "").encode() for text in [*texts, None]]
+
+
 def test_similar_notice_is_found_and_others_are_not(documents):
     notice = "This file is released, under the terms of the MIT License."
     found = scan_licenses(documents([notice, "the license was released", "mit der under"]), []).orderBy("doc_id")
