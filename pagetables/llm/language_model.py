@@ -33,8 +33,8 @@ from pagetables.session import LEAN, delete, new_run_dir, settings, written
 # Bits of the filter that spares texts the join of words without a weight.  Its size
 # is fixed (32 MB): with a larger model it lets more through, and results stay the same.
 FILTER_BITS = 1 << 28
-# Rare words and pairs are joined with their weights in so many parts, one after the other.
-# The texts are read once for each part, and a part's rows are all that is on disk.
+# The rare words and pairs of so many parts of the texts are joined with their weights, one
+# part after the other.  A part's rows are all that is on disk, and each text is split once.
 PARTS = 3
 # The most words, and words and pairs, whose figures are sent to all tasks (12 bytes each).
 FREQUENT_WORDS, FREQUENT_GRAMS = 1 << 17, 1 << 20
@@ -60,11 +60,22 @@ def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                 words += own
                 words.append("")
             counts.append(len(own) + 1 if own else 0)
-        hashes.append(pd.util.hash_array(np.array(words, object)).view(np.int64))
+        hashes.append(pd.util.hash_array(np.array(words, object), categorize=False).view(np.int64))
     word = np.concatenate(hashes)
     return np.roll(word, 1), word, np.array(counts, np.int64)
 
 
+def _places(often: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each gram stands in a sorted array, and whether it does.
+
+    Sorted grams are found several times faster, as neighbours look at the same places.
+    """
+    order = np.argsort(grams)
+    at = np.empty(len(grams), np.int64)
+    at[order] = np.searchsorted(often, grams[order])
+    return at, (np.append(often, 0)[at] == grams) & (at < len(often))
+
+
 def count_pairs(texts: DataFrame, text: str = "text") -> DataFrame:
     """``before``, ``word`` and ``n``, how often the pair stands in the texts."""
     ship_package(texts.sparkSession)
@@ -153,10 +164,10 @@ def train(texts: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
     return weights, math.log(unknown)
 
 
-def _gather(batches, sent, part: int):
-    """Rows for one part of the rare words and pairs of texts, and one row about each text.
+def _gather(batches, sent):
+    """Rows for the rare words and pairs of texts, and one row about each text.
 
-    The first part also has the summed weights of the frequent ones.
+    That one has the summed weights of the frequent ones.
     """
     known, often, weight_of = sent.value
     names = ["gram", "doc", "key", "n", "sum"]
@@ -169,14 +180,10 @@ def _gather(batches, sent, part: int):
             summed = np.zeros(len(piece))
             for grams in (word, (before << 1) ^ word):
                 held = passes(known, grams)
-                if part:
-                    held &= grams % PARTS == part
                 grams, owner = grams[held], text_of[held]
-                at = np.searchsorted(often, grams)
-                found = (np.append(often, 0)[at] == grams) & (at < len(often))
-                if not part:
-                    summed += np.bincount(owner[found], weight_of[at[found]], len(piece))
-                rare = ~found & (grams % PARTS == part)
+                at, found = _places(often, grams)
+                summed += np.bincount(owner[found], weight_of[at[found]], len(piece))
+                rare = ~found
                 empty = [pa.nulls(int(rare.sum()), t) for t in (pa.int64(), pa.int64(), pa.float64())]
                 yield pa.RecordBatch.from_arrays([pa.array(grams[rare]), pa.array(owner[rare] + number), *empty], names)
             numbers = np.arange(len(piece)) + number
@@ -209,17 +216,18 @@ def perplexity(texts: DataFrame, model: tuple[DataFrame, float]) -> DataFrame:
         )
         rare = weights.where(~frequent).select("gram", "weight")
         for part in range(PARTS):
-            gathered = texts.select("key", "text").mapInArrow(
-                partial(_gather, sent=sent, part=part), "gram long, doc long, key long, n long, sum double"
+            # All rows with one key are in one part.
+            of_part = texts.where(F.pmod(F.xxhash64("key"), F.lit(PARTS)) == part)
+            gathered = of_part.select("key", "text").mapInArrow(
+                partial(_gather, sent=sent), "gram long, doc long, key long, n long, sum double"
             )
-            of_part = rare.where(F.pmod("gram", F.lit(PARTS)) == part)
-            summed = gathered.join(of_part, "gram", "left").groupBy("doc").agg(
+            summed = gathered.join(rare, "gram", "left").groupBy("doc").agg(
                 F.sum(F.coalesce("sum", "weight", F.lit(0.0))).alias("weight"), F.max("n").alias("n"), F.max("key").alias("key")
             )
             written(summed.groupBy("key").agg(F.max("weight").alias("weight"), F.max("n").alias("n")), f"{folder}/part={part}")
     sent.destroy()
-    total = spark.read.parquet(folder).groupBy("key").agg(F.sum("weight").alias("weight"), F.max("n").alias("n_predicted"))
     value = F.exp(-F.col("weight") / F.col("n_predicted") - unknown)
+    total = spark.read.parquet(folder).withColumnRenamed("n", "n_predicted")
     return total.select("key", "n_predicted", F.when(F.col("n_predicted") > 0, value).alias("perplexity"))
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pagetables.llm import queries
 from pagetables.llm.bpe import ByteBpe, decode_tokens, encode_texts, joined_tokens, token_bytes
@@ -129,6 +130,19 @@ def test_perplexity_equals_brute_force(spark, documents):
         assert row.perplexity is None if len(circle) == 1 else np.isclose(row.perplexity, np.exp(-np.mean(logs)))
 
 
+def test_perplexity_reads_each_text_once(spark, documents):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text: pa.Array) -> pa.Array:
+        read.add(len(text))
+        return text
+
+    keyed = documents(["a b", "b c", None] * 20).select(
+        F.col("doc_id").alias("key"), F.arrow_udf(counted, "string")("text").alias("text")
+    )
+    assert perplexity(keyed, train(documents(["a b c"]))).count() == read.value == 60
+
+
 @pytest.mark.parametrize("trusted", [[], [0, 1, 2]])
 def test_fluency_of_odd_rows(spark, documents, trusted):
     """Without trusted text there is no limit, and only texts without words go."""
