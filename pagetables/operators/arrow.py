@@ -64,15 +64,16 @@ def arrow_schema(schema: T.StructType) -> pa.Schema:
     return pa.schema([pa.field(f.name, arrow_type(f.dataType)) for f in schema.fields])
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when it arrives as a single split.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows over all cores before they are parsed.
 
-    One core would parse that split alone.  What is shuffled is never more than
-    one split, whatever the size of the cluster.
+    Pages compress so well that thousands of them fill one row group of a Parquet
+    file, which a single task reads, while Spark's other splits of that file stay empty.
+    Parsing a page takes far longer than shuffling it.  All columns are hashed, so rows
+    with equal or missing ids spread as well.
     """
-    if df.rdd.getNumPartitions() == 1:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
-    return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(df.rdd.getNumPartitions(), cores), *df.columns)
 
 
 # Input rows handed to the helper at a time; bounds the Python objects alive

@@ -55,7 +55,7 @@ def extract_cards(
     results list.  Columns: ``keep``, ``pos``, the raw card fields and
     ``error`` (null for a good card)."""
     keep = list(keep)
-    source = spread(pages.select(*keep, html), keep[0])
+    source = spread(pages.select(*keep, html))
     schema = T.StructType(_fields(pages, keep) + _CARD_FIELDS.fields)
     return map_rows(source, partial(_cards_batch, keep=keep, html=html), schema)
 
@@ -102,7 +102,7 @@ def extract_descriptions(
     """Per page: ``keep``, ``error`` (``no_html`` / ``no_description`` or null),
     the description text and the lines of each bullet list inside it."""
     keep = list(keep)
-    source = spread(postings.select(*keep, html), keep[0])
+    source = spread(postings.select(*keep, html))
     schema = T.StructType(_fields(postings, keep) + _DESCRIPTION_FIELDS.fields)
     return map_rows(source, partial(_description_batch, keep=keep, html=html), schema)
 
@@ -129,7 +129,7 @@ def extract_items(postings: DataFrame, keep: tuple[str, ...], html: str = "posti
     """Per page: ``keep`` and ``items``, the text of each bullet point in its description
     without the lists inside it; null for a page without a description."""
     keep = list(keep)
-    source = spread(postings.select(*keep, html), keep[0])
+    source = spread(postings.select(*keep, html))
     schema = T.StructType(_fields(postings, keep) + struct("items ARRAY<STRING>").fields)
     return map_rows(source, partial(_items_batch, keep=keep, html=html), schema)
 
@@ -168,7 +168,7 @@ def select_elements(
     order as ``(tag, attrs, texts)``; a null page gives null arrays.  Each page
     is parsed once for all selectors."""
     keep = list(keep)
-    source = spread(pages.select(*keep, html), keep[0])
+    source = spread(pages.select(*keep, html))
     schema = T.StructType(
         _fields(pages, keep) + [T.StructField(n, MATCH) for n in selectors]
     )
@@ -193,7 +193,7 @@ def count_elements(
     """Per page, the number of elements matching each selector (null for a
     null page); one parse per page, and no match data leaves Python."""
     keep = list(keep)
-    source = spread(pages.select(*keep, html), keep[0])
+    source = spread(pages.select(*keep, html))
     schema = T.StructType(
         _fields(pages, keep) + [T.StructField(n, T.IntegerType()) for n in selectors]
     )
@@ -238,6 +238,6 @@ def count_description_lists(
     """Per page: whether it has a description container, and the ``ul`` and
     ``ol`` elements inside that container."""
     keep = list(keep)
-    source = spread(postings.select(*keep, html), keep[0])
+    source = spread(postings.select(*keep, html))
     schema = T.StructType(_fields(postings, keep) + _LIST_COUNT_FIELDS.fields)
     return map_rows(source, partial(_count_lists_batch, keep=keep, html=html), schema)

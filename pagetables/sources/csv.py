@@ -81,7 +81,7 @@ def scan_listing_csv(
         ]
         + [T.StructField(f, ddl[types[f]]) for f in fields]
     )
-    source = spread(files.select("file_path", "csv_text"), "file_path")
+    source = spread(files.select("file_path", "csv_text"))
     fn = partial(_record_parts, fields=list(fields), index_name=index_name, types=types)
     return map_pieces(source, fn, schema, slice_rows=1)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from table_helpers import rows_of
 from pagetables.operators import dedup, joins, numbering
+from pagetables.operators.arrow import spread
 from pagetables.schemas import LISTING
 
 KEY = ["job_title", "company_name", "location", "listing_date"]
@@ -121,3 +122,14 @@ def test_dropped_rows_by_row_identity(spark):
     assert Counter(tuple(r) for r in dropped.collect()) == want
     plan = dropped._jdf.queryExecution().executedPlan().toString()
     assert "ReplicateRows" not in plan and "Generate" not in plan
+
+
+def test_pages_of_one_split_are_dealt_over_all_cores(spark):
+    """Also when there are other, empty splits, and when all pages lack an id."""
+    pages = spark.range(0, 80, 1, 4).where("id < 20").select(
+        F.lit(None).cast("long").alias("page_id"), F.col("id").cast("string").alias("html")
+    )
+    assert pages.select(F.spark_partition_id()).distinct().count() == 1
+    dealt = spread(pages)
+    assert dealt.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert sorted(int(r.html) for r in dealt.collect()) == list(range(20))
