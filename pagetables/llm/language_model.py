@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from pagetables.llm.batches import slices
 from pagetables.operators.arrow import ship_package
-from pagetables.operators.number_filter import filter_of, passes
+from pagetables.operators.number_filter import filter_of, filter_size, passes
 from pagetables.session import LEAN, delete, new_run_dir, settings, written
 
-# Bits of the filter that spares texts the join of words without a weight.  Its size
-# is fixed (32 MB): with a larger model it lets more through, and results stay the same.
+# The most bits of the filter that spares texts the join of words without a weight (32 MB).
+# With a larger model it lets more through, and results stay the same.
 FILTER_BITS = 1 << 28
 # The rare words and pairs of so many parts of the texts are joined with their weights, one
 # part after the other.  A part's rows are all that is on disk, and each text is split once.
@@ -104,8 +104,8 @@ def _taken(count: str, discounts: tuple[float, float, float]) -> Column:
     return F.when(F.col(count) == 1, one).when(F.col(count) == 2, two).otherwise(more)
 
 
-def _frequent(table: DataFrame, count: str, most: int) -> Column:
-    """True for the rows with the highest counts, ``most`` at the most."""
+def _frequent(table: DataFrame, count: str, most: int) -> tuple[Column, int]:
+    """True for the rows with the highest counts, ``most`` at the most; and the number of all rows."""
     level = F.floor(F.log2(count) * 8)
     sizes = table.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
     lowest, held = float("inf"), 0
@@ -114,7 +114,7 @@ def _frequent(table: DataFrame, count: str, most: int) -> Column:
         if held > most:
             break
         lowest = row["level"]
-    return level >= lowest
+    return level >= lowest, sum(row["count"] for row in sizes)
 
 
 def _with_word(pairs: DataFrame, key: str, words: DataFrame, frequent: Column) -> DataFrame:
@@ -149,7 +149,7 @@ def train(texts: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
         p = (F.col("met") - _taken("met", of_word)) / (total or 1) + unknown
         # ``kept`` is what the counts after a word leave to words it was not seen with.
         words = counts.select("word", "times", "kept", p.alias("p"))
-        frequent = _frequent(counts, "times", FREQUENT_WORDS)
+        frequent, _ = _frequent(counts, "times", FREQUENT_WORDS)
         seen = _with_word(pairs, "before", words.drop("p"), frequent).drop("times")
         seen = _with_word(seen, "word", words.drop("kept"), frequent)
         weight = F.log1p((F.col("n") - _taken("n", of_pair)) / F.col("kept") / F.col("p"))
@@ -209,11 +209,11 @@ def perplexity(texts: DataFrame, model: tuple[DataFrame, float]) -> DataFrame:
     ship_package(spark)
     folder = new_run_dir(spark, "text-weights")
     with settings(spark, LEAN):
-        frequent = _frequent(weights, "n", FREQUENT_GRAMS)
+        frequent, grams = _frequent(weights, "n", FREQUENT_GRAMS)
         often = weights.where(frequent).select("gram", "weight").toArrow().sort_by("gram")
-        sent = spark.sparkContext.broadcast(
-            (filter_of(weights, "gram", FILTER_BITS), often["gram"].to_numpy(), often["weight"].to_numpy())
-        )
+        known = filter_of(weights, "gram", filter_size(grams, FILTER_BITS))
+        sent = spark.sparkContext.broadcast((known, often["gram"].to_numpy(), often["weight"].to_numpy()))
+        del known, often
         rare = weights.where(~frequent).select("gram", "weight")
         for part in range(PARTS):
             # All rows with one key are in one part.

@@ -143,7 +143,8 @@ def fluency(documents: DataFrame, trusted: DataFrame, toxic: DataFrame | None =
     rated = keyed.withColumn("toxicity", toxicity(spark, "text", marks) if marks else F.lit(0.0)).drop("text")
     path = new_run_dir(spark, "perplexity")
     scored = written(rated.join(language_model.perplexity(keyed, model), "key"), path)
-    unseen = scored.where(held_out).join(trusted, "doc_id", "left_semi")
+    # Written, as each limit reads it again.
+    unseen = written(scored.where(held_out).join(trusted, "doc_id", "left_semi"), new_run_dir(spark, "unseen"))
     limited = language_model.with_limits(scored, unseen, QUANTILE, SLACK)
     most = unseen.agg(F.percentile_approx("toxicity", F.lit(TOXIC_QUANTILE), F.lit(10_000))).first()[0]
     fluent = F.col("perplexity").isNotNull() & F.coalesce(F.col("adjusted") <= F.col("limit"), F.lit(True))

@@ -1,4 +1,4 @@
-"""A filter of fixed size that tells which rows may have a listed number.
+"""A filter of bounded size that tells which rows may have a listed number.
 
 Joining a wide table with a list shuffles the whole table when the list is too long to
 be broadcast.  This filter leaves out most rows without a match before the shuffle.  It
@@ -17,6 +17,16 @@ from pagetables.operators.arrow import ship_package
 # Bits of the filter (4 MB).  A longer list lets more rows through.
 FILTER_BITS = 1 << 25
 _BITMAP = 1 << 15  # bits in one of Spark's bitmaps
+# With so many bits for each listed number, at most one other number in 64 gets through.
+_BITS_EACH = 64
+
+
+def filter_size(numbers: int, most: int = FILTER_BITS) -> int:
+    """Bits of a filter for so many numbers, a power of two; ``most`` for a long list.
+
+    The filter passes through the memory of the driver, so a short list gets a small one.
+    """
+    return min(most, max(_BITMAP, 1 << (numbers * _BITS_EACH - 1).bit_length()))
 
 
 def filter_of(table: DataFrame, column: str, size: int = FILTER_BITS) -> np.ndarray:
@@ -26,8 +36,10 @@ def filter_of(table: DataFrame, column: str, size: int = FILTER_BITS) -> np.ndar
         F.bitmap_construct_agg(place.bitwiseAND(F.lit(_BITMAP - 1))).alias("bits")
     )
     bits = np.zeros((size // _BITMAP, _BITMAP // 8), np.uint8)
-    for row in maps.toArrow().to_pylist():
-        bits[row["map"]] = np.frombuffer(row["bits"], np.uint8)
+    for batch in maps.toArrow().to_batches():
+        # Buffers are views, so the bitmaps are not held a third time.
+        for place, own in zip(batch.column("map").to_pylist(), batch.column("bits")):
+            bits[place] = np.frombuffer(own.as_buffer(), np.uint8)
     return bits.ravel()
 
 

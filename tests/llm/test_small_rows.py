@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pagetables.llm import queries
 from pagetables.llm.bpe import ByteBpe, decode_tokens, encode_texts, joined_tokens, token_bytes
 from pagetables.operators.components import connected_components
+from pagetables.operators.number_filter import filter_of, filter_size, passes
 from pagetables.llm.contamination import benchmark_matches, without_matches
 from pagetables.llm.language_model import perplexity, train
 from pagetables.llm.licenses import scan_licenses
@@ -143,6 +144,24 @@ def test_perplexity_reads_each_text_once(spark, documents):
     assert perplexity(keyed, train(documents(["a b c"]))).count() == read.value == 60
 
 
+def test_small_model_sends_little(spark, documents, monkeypatch):
+    """All that tasks get passes through the memory of the driver."""
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(
+        spark.sparkContext, "broadcast", lambda value: sent.append(sum(a.nbytes for a in value)) or broadcast(value)
+    )
+    keyed = documents(["a b", "b c"]).withColumnRenamed("doc_id", "key")
+    assert perplexity(keyed, train(documents(["a b c"]))).count() == 2
+    assert sent and max(sent) < 1 << 20
+
+
+@pytest.mark.parametrize("count", [1, 1000, 50_000])
+def test_filter_fits_its_list(spark, count):
+    listed, others = np.random.default_rng(2).integers(-(2**63), 2**63 - 1, (2, count))
+    known = filter_of(spark.createDataFrame(pa.table({"n": listed})), "n", filter_size(count))
+    assert passes(known, listed).all() and passes(known, others).mean() < 0.03
+
+
 @pytest.mark.parametrize("trusted", [[], [0, 1, 2]])
 def test_fluency_of_odd_rows(spark, documents, trusted):
     """Without trusted text there is no limit, and only texts without words go."""
